@@ -56,3 +56,21 @@ def with_halo(df: DataFrame, ts: str, chunk_s: int, halo_s: int) -> DataFrame:
             .select("*", F.posexplode("_chunks").alias("_pos", "_chunk"))
             .withColumn("_own", F.col("_pos") == 0)
             .drop("_chunks", "_pos"))
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], chunk: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds `out` = the last non-null `value` at or before each row of its key, in `order`.
+
+    Rows are windowed per (key, chunk); a chunk's leading rows take the last
+    non-null value of the nearest earlier chunk that has one, found with a
+    window over the small table of chunks.
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))
+    summary = (df.filter(F.col(value).isNotNull()).groupBy(*keys, chunk)
+               .agg(F.max_by(F.col(value), F.col(order)).alias("_last")))
+    chunks = df.select(*keys, chunk).distinct().join(summary, [*keys, chunk], "left")
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).select(*keys, chunk, "_carry")
+    return (local.join(carry, [*keys, chunk], "left")
+            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))

@@ -65,3 +65,20 @@ def trip_lookup_coverage(positions: DataFrame, trips: DataFrame, zone: str = HEL
         F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).cast("long").alias("resolved_positions"),
         F.coalesce(F.sum(F.when(~F.col("_hit"), F.col("_n"))), F.lit(0)).cast("long").alias("unresolved_positions"),
     )
+
+
+def cache_lookups(positions: DataFrame, trips: DataFrame, ttl_minutes: int = 20, zone: str = HELSINKI) -> DataFrame:
+    """(trip key, first_use, last_use, uses, resolved, final_lat, final_lon) per cache entry life.
+
+    An entry lives while its key is used at least every `ttl_minutes`; the first
+    use of each life is a lookup (a miss when the trip is unknown), the other
+    uses are cache hits.
+    """
+    keyed = with_trip_key(positions.dropDuplicates(["seq"]), "event_time", zone)
+    lives = (keyed.groupBy(*TRIP_KEY, F.session_window("event_time", f"{ttl_minutes} minutes").alias("life"))
+             .agg(F.min("event_time").alias("first_use"), F.max("event_time").alias("last_use"),
+                  F.count(F.lit(1)).alias("uses")))
+    resolved = lives.join(broadcast_if_small(final_stops(trips)), on=TRIP_KEY, how="left")
+    return resolved.select(*TRIP_KEY, "first_use", "last_use", "uses",
+                           (F.col("uses") - 1).alias("cache_hits"),
+                           F.col("final_lat").isNotNull().alias("resolved"), "final_lat", "final_lon")

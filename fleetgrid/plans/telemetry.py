@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetgrid.functions.columns import vehicle_id
 from fleetgrid.functions.geocell import DEFAULT_RESOLUTION, cell_boundary, cell_centre, cell_neighbours, geocell
@@ -116,3 +117,29 @@ def emergency_stops(spark: SparkSession, base_dir: str) -> DataFrame:
 def emergency_stops_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """The strict pattern: every row between cruising and stopping brakes."""
     return patterns.emergency_stops(_positions(spark, base_dir), strict=True)
+
+
+def late_row_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of 3 s tumbling windows accepted or too late under 4 s lateness."""
+    from fleetgrid.operators.late import label_late_rows
+    return label_late_rows(_positions(spark, base_dir)).select("seq", "window_start", "too_late")
+
+
+def envelope_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions packed into the JSON topic envelope among other topics, then unpacked."""
+    from fleetgrid.sources import envelope
+    from fleetgrid.sources.tables import VEHICLE_POSITIONS
+    positions = _positions(spark, base_dir).dropDuplicates(["seq"])
+    arrivals = read_table(spark, base_dir, "stop_arrivals").dropDuplicates(["seq"])
+    log = envelope.pack(positions, "input.vehicle-position").unionByName(envelope.pack(arrivals, "input.arrival"))
+    details = [f for f in VEHICLE_POSITIONS.fields if f.name not in ("seq", "event_time", "ingestion_time")]
+    return envelope.unpack(log, "input.vehicle-position", T.StructType(details))
+
+
+def trip_lookup_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups a trip cache with a 20 min idle expiry makes, one row per cache entry life.
+
+    A key is looked up when first used or when unused for 20 minutes; each such
+    life is a session window of the key's uses. Misses are remembered too.
+    """
+    return trips.cache_lookups(_positions(spark, base_dir), read_table(spark, base_dir, "trip_stops"))
