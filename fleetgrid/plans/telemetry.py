@@ -143,3 +143,91 @@ def trip_lookup_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     life is a session window of the key's uses. Misses are remembered too.
     """
     return trips.cache_lookups(_positions(spark, base_dir), read_table(spark, base_dir, "trip_stops"))
+
+
+# Reference SQL (DuckDB dialect) over the same tables, stating what a query returns.
+
+VEHICLE_IDS_SQL = """
+SELECT DISTINCT vehicle.operator AS operator, vehicle.number AS number,
+       (CAST(vehicle.operator AS BIGINT) << 32) | (CAST(vehicle.number AS BIGINT) & 4294967295) AS vehicle_id
+FROM vehicle_positions
+"""
+
+ARRIVAL_DELAYS_SQL = """
+SELECT DISTINCT seq,
+       CAST(trunc((epoch_ms(date_trunc('minute', event_time)) - epoch_ms(scheduled_arrival)) / 60000.0) AS BIGINT)
+         AS delay_minutes
+FROM stop_arrivals
+"""
+
+TRIP_KEYS_SQL = """
+WITH p AS (
+  SELECT DISTINCT seq, route, timezone('Europe/Helsinki', event_time) AS loc FROM vehicle_positions
+), k AS (
+  SELECT seq, route.id AS route_id, CASE WHEN route.direction THEN 1 ELSE 0 END AS direction,
+         TRY_CAST(route.operating_day AS DATE) AS operating_day,
+         CASE WHEN regexp_full_match(route.departure_time, '[0-9]{1,2}:[0-9]{2}')
+              THEN CAST(split_part(route.departure_time, ':', 1) AS INTEGER) * 3600
+                   + CAST(split_part(route.departure_time, ':', 2) AS INTEGER) * 60 END AS dep,
+         CAST(loc AS DATE) AS local_day,
+         (epoch_us(loc) - epoch_us(date_trunc('day', loc))) / 1e6 AS local_second
+  FROM p
+)
+SELECT seq, route_id, direction, operating_day,
+       CASE WHEN local_day <> operating_day AND dep < local_second THEN dep + 86400 ELSE dep END AS departure_seconds
+FROM k
+"""
+
+FINAL_STOPS_SQL = """
+SELECT DISTINCT route_id, direction, operating_day, departure_seconds,
+       stops[len(stops)].lat AS final_lat, stops[len(stops)].lon AS final_lon
+FROM trip_stops WHERE len(stops) > 0
+"""
+
+POSITIONS_WITH_FINAL_STOP_SQL = f"""
+WITH keys AS ({TRIP_KEYS_SQL}), stops AS ({FINAL_STOPS_SQL})
+SELECT k.seq, k.route_id, k.direction, k.operating_day, k.departure_seconds, s.final_lat, s.final_lon
+FROM keys k JOIN stops s USING (route_id, direction, operating_day, departure_seconds)
+"""
+
+TRIP_LOOKUP_COVERAGE_SQL = f"""
+WITH keys AS ({TRIP_KEYS_SQL}), stops AS ({FINAL_STOPS_SQL}),
+per_key AS (
+  SELECT k.route_id, k.direction, k.operating_day, k.departure_seconds, count(*) AS n,
+         bool_or(s.route_id IS NOT NULL) AS hit
+  FROM keys k LEFT JOIN stops s
+    ON k.route_id = s.route_id AND k.direction = s.direction AND k.operating_day = s.operating_day
+   AND k.departure_seconds = s.departure_seconds
+  GROUP BY ALL
+)
+SELECT count(*) AS trip_keys, count(*) FILTER (WHERE hit) AS resolved_keys,
+       count(*) FILTER (WHERE NOT hit) AS unresolved_keys,
+       coalesce(sum(n) FILTER (WHERE hit), 0) AS resolved_positions,
+       coalesce(sum(n) FILTER (WHERE NOT hit), 0) AS unresolved_positions
+FROM per_key
+"""
+
+LATEST_POSITION_PER_WINDOW_SQL = """
+WITH p AS (
+  SELECT DISTINCT seq, event_time, vehicle.operator AS operator, vehicle.number AS number, latitude, longitude,
+         epoch_us(event_time) AS us
+  FROM vehicle_positions
+), w AS (
+  SELECT *, unnest(generate_series(us // 5000000 + 1, us // 5000000 + 6)) * 5000000 AS end_us FROM p
+)
+SELECT make_timestamp(end_us) AS window_end, operator, number, seq, event_time, latitude, longitude
+FROM w
+QUALIFY row_number() OVER (PARTITION BY end_us, operator, number ORDER BY us DESC, seq DESC) = 1
+"""
+
+LATE_ROW_SPLIT_SQL = """
+WITH d AS (SELECT DISTINCT seq, event_time FROM vehicle_positions),
+m AS (
+  SELECT seq, epoch_us(event_time) AS us,
+         max(epoch_us(event_time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM d
+)
+SELECT seq, make_timestamp((us // 3000000) * 3000000) AS window_start,
+       coalesce((us // 3000000) * 3000000 + 3000000 - 1000 + 4000000 <= seen, false) AS too_late
+FROM m
+"""
