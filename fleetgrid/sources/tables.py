@@ -119,4 +119,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    # a table stored as one file: watch its folder for that file name
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

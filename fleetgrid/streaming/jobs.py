@@ -1 +1,415 @@
-"""Streaming jobs (filled in below)."""
+"""The analytics as streaming jobs, each restartable from its job folder.
+
+Each job reads its topic table as a stream with a declared schema, labels rows
+with the exact lateness gate of `runner`, recomputes what the micro-batch
+touched and appends versioned results. The `*_job(spark, base_dir)` functions
+run a job to the end of the available input (availableNow) and return the
+final rows; `start_*` variants keep a job running on a processing-time trigger.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetgrid.functions.columns import delay_minutes
+from fleetgrid.functions.geocell import geocell
+from fleetgrid.operators import analytics, latency, patterns, pooling, profiling, transitions, trips
+from fleetgrid.sources import feed as feedsrc
+from fleetgrid.sources.tables import read_table, stream_table
+from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
+
+WATERMARK_DELAY_S = 1
+
+
+def _ts_lit(value: dt.datetime, seconds: float = 0.0) -> Column:
+    return F.lit(value + dt.timedelta(seconds=seconds)).cast("timestamp")
+
+
+def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
+                  delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
+    """Rows exploded to the sliding windows they still count for.
+
+    A row misses window [end - size, end) when end - 1 ms + lateness is not
+    after the greatest earlier event time minus the watermark delay.
+    """
+    from fleetgrid.operators.windows import window_ends_of
+    exploded = rows.withColumn("window_end", F.explode(window_ends_of(F.col(ts), size_s, slide_s)))
+    deadline_us = F.unix_micros("window_end") - 1000 + lateness_s * 1_000_000
+    seen_us = F.unix_micros("_seen") - delay_s * 1_000_000
+    return exploded.filter(F.col("_seen").isNull() | (deadline_us > seen_us))
+
+
+def _touched(ctx: BatchContext, size_s: int, ts: str = "event_time") -> tuple[DataFrame, Column]:
+    """Staged rows that can hold a window touched by this batch, and that window filter."""
+    rows = ctx.staged().filter((F.col(ts) >= _ts_lit(ctx.lo, -size_s)) & (F.col(ts) < _ts_lit(ctx.hi, size_s)))
+    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(ctx.hi, size_s))
+    return rows, in_range
+
+
+def _run(spark, base_dir, table, job, step, version_key, schema_df, ts="event_time", prepare=None,
+         max_files_per_trigger=None):
+    folder = job_folder(spark, job, os.path.abspath(base_dir))
+    stream = stream_table(spark, base_dir, table, max_files_per_trigger)
+    if prepare is not None:
+        stream = prepare(stream)
+    run_gated(spark, stream, folder, step, ts=ts)
+    return final_results(spark, folder, version_key, schema_df.schema)
+
+
+# --- windowed aggregations -----------------------------------------------------------------------
+
+def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_s=0) -> DataFrame:
+    rows, in_range = _touched(ctx, size_s)
+    rows = rows.dropDuplicates(["seq"]).select(
+        "seq", "event_time", "_seen", F.col("vehicle.operator").alias("operator"),
+        F.col("vehicle.number").alias("number"), "latitude", "longitude")
+    windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
+    latest = windows.groupBy("window_end", "operator", "number").agg(
+        F.max_by(F.struct("latitude", "longitude"), F.struct("event_time", "seq")).alias("p"))
+    return (latest.withColumn("geocell", geocell("p.latitude", "p.longitude"))
+            .groupBy("window_end", "geocell").agg(F.count(F.lit(1)).alias("vehicle_count")))
+
+
+def delay_distribution_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
+    rows, in_range = _touched(ctx, size_s)
+    rows = (rows.filter(F.col("scheduled_arrival").isNotNull()).dropDuplicates(["seq"])
+            .select("event_time", "_seen", geocell("latitude", "longitude").alias("geocell"),
+                    delay_minutes("event_time", "scheduled_arrival").alias("delay")))
+    windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
+    hist = windows.groupBy("window_end", "geocell", "delay").agg(F.count(F.lit(1)).alias("n"))
+    grouped = hist.groupBy("window_end", "geocell").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("delay").alias("value"), "n"))).alias("h"),
+        F.sum("n").alias("total"))
+    return grouped.select("window_end", "geocell",
+                          *[analytics.nearest_rank(F.col("h"), F.col("total"), p).alias(f"p{p}") for p in (50, 90, 99)])
+
+
+def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, lateness_s=0):
+    stops = trips.final_stop_cells(trip_table)
+
+    def step(ctx: BatchContext) -> DataFrame:
+        rows, in_range = _touched(ctx, size_s)
+        rows = rows.dropDuplicates(["seq"]).select(
+            "seq", "event_time", "_seen", "route", F.col("vehicle.operator").alias("operator"),
+            F.col("vehicle.number").alias("number"))
+        windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
+        latest = windows.groupBy("window_end", "operator", "number").agg(
+            F.max_by(F.col("route"), F.struct("event_time", "seq")).alias("route"))
+        keyed = trips.with_trip_key(latest, F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"))
+        joined = keyed.join(stops, on=trips.TRIP_KEY, how="inner")
+        return joined.groupBy("window_end", "geocell").agg(F.count(F.lit(1)).alias("vehicle_count"))
+    return step
+
+
+def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
+    """Transitions follow every staged row of a vehicle in time order (late rows too), so each
+    vehicle's last cell carries over batches and restarts through the staged rows."""
+    staged = ctx.staged().dropDuplicates(["seq"])
+    moves = transitions.cell_changes(staged).filter(F.col("distance") == 1)
+    labelled = moves.join(staged.select("seq", "_seen"), "seq")
+    touched = labelled.filter((F.col("event_time") >= _ts_lit(ctx.lo, -size_s)) &
+                              (F.col("event_time") < _ts_lit(ctx.hi, size_s)))
+    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(ctx.hi, size_s))
+    windows = gated_windows(touched, size_s, slide_s, lateness_s).filter(in_range)
+    edges = windows.groupBy("window_end", "from_cell", "to_cell").agg(F.count(F.lit(1)).alias("n"))
+    best = edges.groupBy("window_end", "from_cell").agg(
+        F.max_by(F.struct("to_cell", "n"), F.struct(F.col("n"), -F.col("to_cell"))).alias("b"))
+    return best.select("window_end", "from_cell", F.col("b.to_cell").alias("to_cell"),
+                       F.col("b.n").cast("long").alias("transition_count"))
+
+
+def vehicle_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: vehicles per cell in 30 s windows by 5 s, no allowed lateness."""
+    from fleetgrid.plans.telemetry import vehicle_distribution
+    return _run(spark, base_dir, "vehicle_positions", "vehicle_distribution", vehicle_distribution_step,
+                ["window_end"], vehicle_distribution(spark, base_dir).limit(0))
+
+
+def delay_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: delay percentiles per cell in 5 min windows by 5 s, 5 s allowed lateness."""
+    from fleetgrid.plans.telemetry import delay_distribution
+    return _run(spark, base_dir, "stop_arrivals", "delay_distribution", delay_distribution_step,
+                ["window_end"], delay_distribution(spark, base_dir).limit(0))
+
+
+def delay_distribution_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every delay window the stream job wrote (the refinements the map gets)."""
+    from fleetgrid.streaming.runner import all_results
+    delay_distribution_job(spark, base_dir)
+    folder = job_folder(spark, "delay_distribution", os.path.abspath(base_dir))
+    from fleetgrid.plans.telemetry import delay_distribution
+    return all_results(spark, folder, delay_distribution(spark, base_dir).limit(0).schema)
+
+
+def final_stop_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: vehicles per final-stop cell, trips looked up in the trip dimension."""
+    from fleetgrid.plans.telemetry import final_stop_distribution
+    step = final_stop_distribution_step(read_table(spark, base_dir, "trip_stops"))
+    return _run(spark, base_dir, "vehicle_positions", "final_stop_distribution", step,
+                ["window_end"], final_stop_distribution(spark, base_dir).limit(0))
+
+
+def flow_direction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: most travelled edge per origin cell in 5 min windows by 5 s."""
+    from fleetgrid.plans.telemetry import flow_direction
+    return _run(spark, base_dir, "vehicle_positions", "flow_direction", flow_direction_step,
+                ["window_end"], flow_direction(spark, base_dir).limit(0))
+
+
+# --- per-vehicle patterns ------------------------------------------------------------------------
+
+def _on_time(rows: DataFrame, delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
+    """Rows not older than the greatest earlier event time minus the watermark delay."""
+    return rows.filter(F.col("_seen").isNull() |
+                       (F.unix_micros(ts) >= F.unix_micros("_seen") - delay_s * 1_000_000))
+
+
+def emergency_stop_step(strict: bool) -> Callable[[BatchContext], DataFrame]:
+    def step(ctx: BatchContext) -> DataFrame:
+        touched = ctx.rows.select(F.col("vehicle.operator").alias("o"), F.col("vehicle.number").alias("n")).distinct()
+        staged = _on_time(ctx.staged())
+        mine = staged.join(touched, (staged["vehicle.operator"] == touched["o"]) &
+                           (staged["vehicle.number"] == touched["n"]), "left_semi")
+        return patterns.emergency_stops(mine, strict=strict)
+    return step
+
+
+def emergency_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: emergency stops (rows between may be anything), late rows dropped first."""
+    from fleetgrid.plans.telemetry import emergency_stops
+    return _run(spark, base_dir, "vehicle_positions", "emergency_stop", emergency_stop_step(False),
+                ["operator", "number"], emergency_stops(spark, base_dir).limit(0))
+
+
+def emergency_stop_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: the strict pattern, late rows dropped first."""
+    from fleetgrid.plans.telemetry import emergency_stops_strict
+    return _run(spark, base_dir, "vehicle_positions", "emergency_stop_sql", emergency_stop_step(True),
+                ["operator", "number"], emergency_stops_strict(spark, base_dir).limit(0))
+
+
+# --- ride pooling --------------------------------------------------------------------------------
+
+def ride_pooling_step(ctx: BatchContext) -> DataFrame:
+    touched = ctx.rows.filter(F.col("destination").isNotNull()).select("destination").distinct()
+    kept = _on_time(ctx.staged()).join(touched, "destination", "left_semi")
+    return pooling.pool_orders(kept.drop("_seen"))
+
+
+def ride_pooling_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: pickups per destination, late orders dropped; also written as JSON messages."""
+    from fleetgrid.plans.orders import ride_pooling
+    result = _run(spark, base_dir, "ride_orders", "ride_pooling", ride_pooling_step, ["destination"],
+                  ride_pooling(spark, base_dir).limit(0))
+    folder = job_folder(spark, "ride_pooling", os.path.abspath(base_dir))
+    pooling.pickup_messages(result).write.mode("overwrite").json(os.path.join(folder, "pickup_messages"))
+    return result
+
+
+# --- latency tracking ----------------------------------------------------------------------------
+
+def latency_step(ctx: BatchContext) -> DataFrame:
+    """Pairs whose first result arrived in this batch; earlier pairs are never rewritten."""
+    bounds = ctx.rows.agg(F.min("seq").alias("a"), F.max("seq").alias("b")).first()
+    matches = latency.probe_matches(ctx.staged().drop("_seen"))
+    new = matches.filter(F.col("egress_seq").between(bounds["a"], bounds["b"]))
+    rows = latency.tracking_rows(new)
+    (rows.select("job", "ingress_ingestion_timestamp", "ingress_consumption_timestamp",
+                 "egress_ingestion_timestamp", "egress_consumption_timestamp")
+     .write.mode("overwrite").option("header", "true")
+     .csv(os.path.join(ctx.folder, "csv", f"batch_id={ctx.batch_id}")))
+    return rows
+
+
+def latency_tracking_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: the tracker's rows (four stamps and latencies) per probe and job, also as CSV."""
+    from fleetgrid.plans.latency import probe_matches
+    schema_df = latency.tracking_rows(probe_matches(spark, base_dir)).limit(0)
+    return _run(spark, base_dir, "probe_log", "latency_tracking", latency_step, ["ingress_seq", "job"], schema_df,
+                ts="_ts", prepare=lambda s: s.withColumn("_ts", F.timestamp_millis("received_ms")))
+
+
+# --- event counts --------------------------------------------------------------------------------
+
+def _count_rows(stream: DataFrame) -> DataFrame:
+    levels = feedsrc.topic_levels(F.col("topic"))
+    ev = F.try_element_at(levels, F.lit(6))
+    mode = F.try_element_at(levels, F.lit(7))
+    rows = stream.filter(F.col("topic").startswith(feedsrc.ONGOING_PREFIX) & ev.isin("arr", "dep") &
+                         mode.isin("bus", "tram") & (F.size(levels) >= 15)).withColumn("mode", mode)
+    parsed = feedsrc.parse_payload(rows)
+    return (parsed.select("seq", F.col("_key").alias("event_type"), "mode",
+                          F.try_to_timestamp(F.col("_e.tst")).alias("ts"))
+            .filter(F.col("ts").isNotNull() & F.col("event_type").isNotNull()))
+
+
+def event_count_step(on_lines: Callable[[int, DataFrame], None] | None = None, sizes=(5, 10, 30), delay_s=2):
+    def step(ctx: BatchContext) -> DataFrame:
+        rows = ctx.staged().filter((F.col("ts") >= _ts_lit(ctx.lo, -max(sizes))) &
+                                   (F.col("ts") < _ts_lit(ctx.hi, max(sizes))))
+        sized = rows.withColumn("size_s", F.explode(F.array(*[F.lit(s) for s in sizes])))
+        start_us = F.floor(F.unix_micros("ts") / (F.col("size_s") * 1_000_000)) * F.col("size_s") * 1_000_000
+        end_us = start_us + F.col("size_s") * 1_000_000
+        kept = sized.filter(F.col("_seen").isNull() | (end_us - 1000 > F.unix_micros("_seen") - delay_s * 1_000_000))
+        lo_us = F.unix_micros(_ts_lit(ctx.lo))
+        touched = kept.filter(end_us > lo_us).withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
+        counts = touched.groupBy("size_s", "window_start", "event_type", "mode").agg(
+            F.count(F.lit(1)).alias("message_count"))
+        counts = counts.select(
+            F.col("size_s").cast("int").alias("size_s"), "window_start",
+            F.timestamp_micros(F.unix_micros("window_start") + F.col("size_s").cast("long") * 1_000_000)
+            .alias("window_end"), "event_type", "mode", "message_count")
+        result = profiling.count_descriptions(counts)
+        if on_lines is not None:
+            on_lines(ctx.batch_id, result)
+        return result
+    return step
+
+
+def publish(df: DataFrame, handler: Callable[[list], None]) -> None:
+    """Deliver rows to an external callback, one call per partition, from the executors."""
+    df.foreachPartition(lambda rows: handler([r.asDict() for r in rows]))
+
+
+def event_count_job(spark: SparkSession, base_dir: str,
+                    callback: Callable[[list], None] | None = None, console: bool = False) -> DataFrame:
+    """Stream job: counts per type and mode in tumbling 5, 10, 30 s windows with a text line.
+
+    The 10 s lines go to the console and the 30 s lines to `callback` when given.
+    """
+    def lines(batch_id: int, result: DataFrame) -> None:
+        if console:
+            result.filter(F.col("size_s") == 10).select("description").show(truncate=False)
+        if callback is not None:
+            publish(result.filter(F.col("size_s") == 30).select("description"), callback)
+
+    from fleetgrid.plans.recorded_feed import event_counts
+    schema_df = profiling.count_descriptions(event_counts(spark, base_dir)).limit(0)
+    return _run(spark, base_dir, "feed_messages", "event_counts", event_count_step(lines),
+                ["size_s", "window_start"], schema_df, ts="ts", prepare=_count_rows)
+
+
+# --- raw feed archive and replay -----------------------------------------------------------------
+
+def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: archive every raw message with its receipt time, partitioned by receipt date.
+
+    The Parquet file sink and its checkpoint make the archive exactly once
+    across stops and restarts.
+    """
+    folder = job_folder(spark, "feed_archive", os.path.abspath(base_dir))
+    archive = os.path.join(folder, "archive")
+    headers = trips.broadcast_if_small(read_table(spark, base_dir, "recordings"))
+    stream = stream_table(spark, base_dir, "feed_messages")
+    rows = (stream.join(headers, "recording_id")
+            .withColumn("received_at", feedsrc.receipt_time(F.col("start_time"), F.col("offset_s")))
+            .withColumn("receipt_date", F.to_date("received_at"))
+            .select("seq", "recording_id", "received_at", "receipt_date", "topic", "qos", "retain", "payload"))
+    query = (rows.writeStream.format("parquet").partitionBy("receipt_date")
+             .option("path", archive).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(archive).select("seq", "recording_id", "received_at", "receipt_date", "topic",
+                                              "qos", "retain", "payload")
+
+
+def feed_replay_job(spark: SparkSession, base_dir: str, skip: int = 0, slice_rows: int = 50_000) -> DataFrame:
+    """Stream job: replay the archive in receipt order after skipping `skip` messages.
+
+    Messages are ranked by (received_at, seq) without a single-task window, cut
+    into consecutive slices written one after another, and streamed one slice
+    per micro-batch, so no batch holds a message ranked before an earlier one.
+    """
+    from fleetgrid.operators.ordering import with_global_rank
+    archive = feed_archive_job(spark, base_dir)
+    folder = job_folder(spark, f"feed_replay_skip{skip}", os.path.abspath(base_dir))
+    slices = os.path.join(folder, "slices")
+    ranked = with_global_rank(archive, ["received_at", "seq"], "_rank",
+                              F.floor(F.unix_seconds("received_at") / 60))
+    replay = (ranked.filter(F.col("_rank") > skip)
+              .select("seq", (F.col("_rank") - skip).alias("replay_index"), "received_at", "topic", "payload"))
+    replay = replay.withColumn("_slice", F.floor((F.col("replay_index") - 1) / slice_rows).cast("long"))
+    replay.write.mode("overwrite").partitionBy("_slice").parquet(os.path.join(folder, "ranked"))
+    try:
+        done = {r[0] for r in spark.read.parquet(slices).select("slice").distinct().collect()}
+    except AnalysisException:
+        done = set()
+    ranked_back = spark.read.parquet(os.path.join(folder, "ranked"))
+    n_slices = ranked_back.agg(F.max("_slice")).first()[0]
+    for s in range(0 if n_slices is None else n_slices + 1):
+        if s not in done:
+            (ranked_back.filter(F.col("_slice") == s).drop("_slice").coalesce(1)
+             .write.mode("overwrite").parquet(os.path.join(slices, f"slice={s:09d}")))
+    out = os.path.join(folder, "replayed")
+    stream = (spark.readStream.schema(ranked_back.drop("_slice").schema).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(slices))
+    query = (stream.writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(out).select("seq", "replay_index", "received_at", "topic", "payload")
+
+
+# --- ingestion -----------------------------------------------------------------------------------
+
+def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: recorded raw feed to typed topic tables and a rejects table.
+
+    Each micro-batch writes input.vehicle-position, input.arrival and
+    input.departure tables in their topic schemas, plus rejected messages with
+    a reason, into folders keyed by batch id, so a replayed batch rewrites the
+    same files.
+    """
+    folder = job_folder(spark, "ingestion", os.path.abspath(base_dir))
+    headers = trips.broadcast_if_small(read_table(spark, base_dir, "recordings"))
+    stream = stream_table(spark, base_dir, "feed_messages")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        timed = feedsrc.with_receipt_times(feedsrc.subscribed(batch), headers)
+        classified = feedsrc.classify(timed).persist()
+        kept = feedsrc.typed_topic_rows(feedsrc.normalized(classified))
+        out = os.path.join(folder, "topics")
+        feedsrc.to_typed_positions(feedsrc.positions(kept, keep=["received_at"])).write.mode("overwrite") \
+            .parquet(os.path.join(out, "input.vehicle-position", f"batch_id={batch_id}"))
+        for topic, kind in (("input.arrival", "ars"), ("input.departure", "dep")):
+            feedsrc.to_typed_stop_events(feedsrc.stop_events(kept, kind, keep=["received_at"])).write \
+                .mode("overwrite").parquet(os.path.join(out, topic, f"batch_id={batch_id}"))
+        kept.select("seq", "topic", "event_time", "received_at", "vehicle_type", "operator", "number",
+                    "latitude", "longitude").write.mode("overwrite") \
+            .parquet(os.path.join(folder, "ingested", f"batch_id={batch_id}"))
+        feedsrc.rejects(classified).write.mode("overwrite").parquet(os.path.join(folder, "rejects",
+                                                                                 f"batch_id={batch_id}"))
+        classified.unpersist()
+
+    query = (stream.writeStream.foreachBatch(handle)
+             .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(folder, "ingested")).drop("batch_id")
+
+
+# --- one entry point for all analytics -----------------------------------------------------------
+
+ANALYTICS_JOBS = {
+    "vehicle-distribution": vehicle_distribution_job,
+    "delay-distribution": delay_distribution_job,
+    "flow-direction": flow_direction_job,
+    "final-stop-distribution": final_stop_distribution_job,
+    "emergency-stop-streaming": emergency_stop_job,
+    "emergency-stop-table": emergency_stop_sql_job,
+}
+
+
+def analytics_entry_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run every analytics stream job from one call; each resumes from its own job folder.
+
+    Returns one row per job with the number of final result rows.
+    """
+    rows = []
+    for name, job in ANALYTICS_JOBS.items():
+        rows.append((name, job(spark, base_dir).count()))
+    return spark.createDataFrame(rows, "job string, result_rows long")
