@@ -8,12 +8,11 @@ A gap of max_wait or more between consecutive orders of a destination always
 closes the open pickup, so such gaps cut a destination's orders into
 independent segments. Segments are found with native window functions (per
 destination and hour, stitched across hours), and only each small segment is
-folded in Python with applyInPandas.
+folded, inside the JVM, with an array aggregate.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,30 +36,39 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return first.select("id", "o.seq", "o.event_time", "o.name", "o.destination")
 
 
-def _pool_segment(max_riders: int, max_wait_us: int):
-    def pool(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["event_time", "seq"], kind="stable")
-        out, group, t0 = [], [], None
-        wait = pd.Timedelta(microseconds=max_wait_us)
-        dest = pdf["destination"].iloc[0]
-
-        def close(at):
-            out.append((group[0][0], dest, at, len(group), [{"id": i, "name": n} for i, n in group]))
-
-        for ts, oid, name in zip(pdf["event_time"], pdf["id"], pdf["name"]):
-            if group and ts >= t0 + wait:
-                close(t0 + wait)
-                group = []
-            if not group:
-                t0 = ts
-            group.append((oid, name))
-            if len(group) == max_riders:
-                close(ts)
-                group = []
-        if group:
-            close(t0 + wait)
-        return pd.DataFrame(out, columns=[f.name for f in PICKUP_SCHEMA.fields])
-    return pool
+def _fold_segment(orders, max_riders: int, max_wait_us: int):
+    """Greedy pooling of one segment's orders, sorted by (time, seq), as an array fold.
+
+    The fold state holds the closed pickups, the open pickup's orders and its
+    opening time; it runs inside the JVM on each (small) segment.
+    """
+    pickup_t = T.StructType([T.StructField("first_order_id", T.StringType()),
+                             T.StructField("pickup_us", T.LongType()),
+                             T.StructField("orders", T.ArrayType(ORDER_TYPE))])
+    empty_orders = F.array().cast(T.ArrayType(ORDER_TYPE))
+    init = F.struct(F.array().cast(T.ArrayType(pickup_t)).alias("out"), empty_orders.alias("cur"),
+                    F.lit(0).cast("long").alias("t0"))
+
+    def close(acc, at):
+        return F.concat(acc["out"], F.array(F.struct(
+            acc["cur"][0]["id"].alias("first_order_id"), at.cast("long").alias("pickup_us"),
+            acc["cur"].alias("orders"))))
+
+    def step(acc, x):
+        expired = (F.size(acc["cur"]) > 0) & (x["us"] >= acc["t0"] + max_wait_us)
+        a1 = F.when(expired, F.struct(close(acc, acc["t0"] + max_wait_us).alias("out"), empty_orders.alias("cur"),
+                                      acc["t0"].alias("t0"))).otherwise(acc)
+        a2 = F.struct(a1["out"].alias("out"),
+                      F.concat(a1["cur"], F.array(F.struct(x["id"].alias("id"), x["name"].alias("name")))).alias("cur"),
+                      F.when(F.size(a1["cur"]) == 0, x["us"]).otherwise(a1["t0"]).alias("t0"))
+        return F.when(F.size(a2["cur"]) == max_riders,
+                      F.struct(close(a2, x["us"]).alias("out"), empty_orders.alias("cur"), a2["t0"].alias("t0"))
+                      ).otherwise(a2)
+
+    def finish(acc):
+        return F.when(F.size(acc["cur"]) > 0, close(acc, acc["t0"] + max_wait_us)).otherwise(acc["out"])
+
+    return F.aggregate(orders, init, step, finish)
 
 
 def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
@@ -73,9 +81,15 @@ def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
         F.struct("event_time", "seq")))
     opens = opens.withColumn("_chunk", time_chunk("event_time", chunk_s)).withColumn("_ord", F.struct("event_time", "seq"))
     segmented = carry_forward(opens, ["destination"], "_chunk", "_ord", "_open", "_segment")
-    return (segmented.select("destination", "_segment", "seq", "event_time", "id", "name")
-            .groupBy("destination", "_segment")
-            .applyInPandas(_pool_segment(max_riders, int(max_wait_s * 1_000_000)), PICKUP_SCHEMA))
+    grouped = (segmented.groupBy("destination", "_segment")
+               .agg(F.array_sort(F.collect_list(F.struct(F.unix_micros("event_time").alias("us"), "seq", "id", "name")))
+                    .alias("_orders")))
+    pickups = grouped.select("destination", F.explode(
+        _fold_segment(F.col("_orders"), max_riders, int(max_wait_s * 1_000_000))).alias("p"))
+    return pickups.select(
+        F.col("p.first_order_id").alias("first_order_id"), "destination",
+        F.timestamp_micros(F.col("p.pickup_us")).alias("pickup_time"),
+        F.size("p.orders").cast("int").alias("rider_count"), F.col("p.orders").alias("orders"))
 
 
 def pickup_messages(pickups: DataFrame) -> DataFrame:
