@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_S = 3600
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on `keys` where null keys match each other (rows of a null-keyed group stay together)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def time_chunk(ts_col: str, chunk_s: int):
     return F.floor(F.unix_micros(F.col(ts_col)) / (chunk_s * 1_000_000)).cast("long")
 
@@ -36,9 +43,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value:
     carry = (last_of_chunk
              .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")))
              .select(*keys, "_chunk", "_carry"))
-    firsts = (local.filter(F.col("_first")).drop(out)
-              .join(carry, on=[*keys, "_chunk"], how="left")
-              .withColumnRenamed("_carry", out))
+    firsts = join_on(local.filter(F.col("_first")).drop(out), carry, [*keys, "_chunk"], "left") \
+        .withColumnRenamed("_carry", out)
     rest = local.filter(~F.col("_first"))
     return rest.unionByName(firsts).drop("_chunk", "_first")
 
@@ -69,8 +75,29 @@ def carry_forward(df: DataFrame, keys: Sequence[str], chunk: str, order: str, va
     local = df.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))
     summary = (df.filter(F.col(value).isNotNull()).groupBy(*keys, chunk)
                .agg(F.max_by(F.col(value), F.col(order)).alias("_last")))
-    chunks = df.select(*keys, chunk).distinct().join(summary, [*keys, chunk], "left")
+    chunks = join_on(df.select(*keys, chunk).distinct(), summary, [*keys, chunk], "left")
     earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).select(*keys, chunk, "_carry")
-    return (local.join(carry, [*keys, chunk], "left")
+    return (join_on(local, carry, [*keys, chunk], "left")
             .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+              chunk: str) -> DataFrame:
+    """Adds `out` = `value` of the next row of the same key in `order` (null for the last).
+
+    Rows are windowed per (key, chunk); the last row of a chunk takes the first
+    value of the nearest later non-empty chunk of its key.
+    """
+    w = Window.partitionBy(*keys, chunk).orderBy(*[F.col(c) for c in order])
+    local = (df.withColumn(out, F.lead(F.col(value)).over(w))
+             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    first_of_chunk = (df.groupBy(*keys, chunk)
+                      .agg(F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_first")))
+    carry = (first_of_chunk
+             .withColumn("_carry", F.lead("_first").over(Window.partitionBy(*keys).orderBy(chunk)))
+             .select(*keys, chunk, "_carry"))
+    lasts = join_on(local.filter(F.col("_last")).drop(out), carry, [*keys, chunk], "left") \
+        .withColumnRenamed("_carry", out)
+    rest = local.filter(~F.col("_last"))
+    return rest.unionByName(lasts).drop("_last")

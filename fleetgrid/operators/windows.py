@@ -35,9 +35,38 @@ def latest_per_window(df: DataFrame, keys: Sequence[str], ts: str, seq: str,
                       values: Sequence[str], size_s: int, slide_s: int) -> DataFrame:
     """Per (window_end, keys): the values of the row with the greatest (ts, seq).
 
+    Rows are first reduced to the latest row per key and pane. A pane's row is
+    then the window's latest for exactly the window ends from the pane's end up
+    to the next non-empty pane of the key (or the window size), so each pane
+    expands to those windows only and no second aggregation is needed.
     Rows whose key has a null each stay on their own (keyed by their seq).
     Result columns: window_end, keys..., ts, seq, values...
     """
+    from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, with_next
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    carried = [ts, seq] + [v for v in values if v not in (ts, seq)]
+    row = F.struct(*[F.col(c) for c in carried])
+    order = F.struct(F.col(ts), F.col(seq))
+    panes = (df.select(*keys, *carried)
+             .withColumn("_solo", F.when(null_key, F.col(seq)))
+             .withColumn("_pane", pane_start(F.col(ts), slide_s))
+             .groupBy("_pane", "_solo", *keys)
+             .agg(F.max_by(row, order).alias("_row"))
+             .withColumn("_chunk", F.floor(F.unix_seconds("_pane") / DEFAULT_CHUNK_S)))
+    group = ["_solo", *keys]
+    linked = with_next(panes, group, ["_pane"], "_pane", "_next", "_chunk")
+    start_s = F.unix_seconds("_pane")
+    last_end = F.least(F.coalesce(F.unix_seconds("_next"), start_s + size_s), start_s + size_s)
+    ends = F.transform(F.sequence(start_s + slide_s, last_end, F.lit(slide_s)), lambda e: F.timestamp_seconds(e))
+    return linked.select(F.explode(ends).alias("window_end"), *keys,
+                         *[F.col("_row." + c).alias(c) for c in carried])
+
+
+def latest_per_window_by_expansion(df: DataFrame, keys: Sequence[str], ts: str, seq: str,
+                                   values: Sequence[str], size_s: int, slide_s: int) -> DataFrame:
+    """The same result as latest_per_window, by expanding every pane to all its windows."""
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()

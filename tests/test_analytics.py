@@ -136,3 +136,16 @@ def test_final_stop_lookup_takes_last_stop_and_drops_misses(spark):
                  ("4550", 1, dt.date(2019, 6, 28), 43020, None)]
     out = trips.positions_with_final_stop(pos, B.trips(spark, trip_rows)).collect()
     assert [(r.seq, r.final_lat, r.final_lon) for r in out] == [(1, 42.0, 42.0)]
+
+
+def test_validity_interval_rewrite_equals_full_expansion(spark, data_root):
+    import os
+    from fleetgrid.operators.windows import latest_per_window_by_expansion
+    from fleetgrid.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        flat = analytics.flat_positions(read_table(spark, os.path.join(data_root, scale), "vehicle_positions"))
+        for size in (30, 300):
+            a = latest_per_window(flat, ["operator", "number"], "event_time", "seq", ["route", "latitude"], size, 5)
+            b = latest_per_window_by_expansion(flat, ["operator", "number"], "event_time", "seq",
+                                               ["route", "latitude"], size, 5)
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
