@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_S = 3600
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on `keys` where null keys match each other (rows of a null-keyed group stay together)."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def time_chunk(ts_col: str, chunk_s: int):
     return F.floor(F.unix_micros(F.col(ts_col)) / (chunk_s * 1_000_000)).cast("long")
 
@@ -32,21 +25,22 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value:
     """Adds `out` = `value` of the previous row of the same key in (ts, seq) order.
 
     Rows are windowed per (key, chunk); the first row of a chunk takes the last
-    value of the nearest earlier non-empty chunk of its key.
+    value of the nearest earlier non-empty chunk of its key, from a small
+    per-chunk table joined back. Keys are compared as one struct, so null keys
+    form a group of their own.
     """
-    chunked = df.withColumn("_chunk", time_chunk(ts, chunk_s))
-    w = Window.partitionBy(*keys, "_chunk").orderBy(F.col(ts), F.col(seq))
-    local = (chunked.withColumn(out, F.lag(F.col(value)).over(w))
-             .withColumn("_first", F.row_number().over(w) == 1))
-    last_of_chunk = (chunked.groupBy(*keys, "_chunk")
-                     .agg(F.max_by(F.col(value), F.struct(F.col(ts), F.col(seq))).alias("_last")))
+    keyed = df.withColumn("_k", F.struct(*keys)).withColumn("_chunk", time_chunk(ts, chunk_s))
+    w = Window.partitionBy("_k", "_chunk").orderBy(F.col(ts), F.col(seq))
+    local = (keyed.withColumn("_lag", F.lag(F.col(value)).over(w))
+             .withColumn("_first", F.row_number().over(w) == 1)
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    last_of_chunk = local.filter(F.col("_is_last")).select("_k", "_chunk", F.col(value).alias("_last"))
     carry = (last_of_chunk
-             .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk")))
-             .select(*keys, "_chunk", "_carry"))
-    firsts = join_on(local.filter(F.col("_first")).drop(out), carry, [*keys, "_chunk"], "left") \
-        .withColumnRenamed("_carry", out)
-    rest = local.filter(~F.col("_first"))
-    return rest.unionByName(firsts).drop("_chunk", "_first")
+             .withColumn("_carry", F.lag("_last").over(Window.partitionBy("_k").orderBy("_chunk")))
+             .select("_k", "_chunk", "_carry"))
+    return (local.join(carry, ["_k", "_chunk"], "left")
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
+            .drop("_k", "_chunk", "_lag", "_first", "_is_last", "_carry"))
 
 
 def with_halo(df: DataFrame, ts: str, chunk_s: int, halo_s: int) -> DataFrame:
@@ -69,17 +63,19 @@ def carry_forward(df: DataFrame, keys: Sequence[str], chunk: str, order: str, va
 
     Rows are windowed per (key, chunk); a chunk's leading rows take the last
     non-null value of the nearest earlier chunk that has one, found with a
-    window over the small table of chunks.
+    window over the small table of chunks and joined back.
     """
-    w = Window.partitionBy(*keys, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    local = df.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))
-    summary = (df.filter(F.col(value).isNotNull()).groupBy(*keys, chunk)
-               .agg(F.max_by(F.col(value), F.col(order)).alias("_last")))
-    chunks = join_on(df.select(*keys, chunk).distinct(), summary, [*keys, chunk], "left")
-    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).select(*keys, chunk, "_carry")
-    return (join_on(local, carry, [*keys, chunk], "left")
-            .withColumn(out, F.coalesce(F.col(out), F.col("_carry"))).drop("_carry"))
+    keyed = df.withColumn("_k", F.struct(*keys))
+    ordered = Window.partitionBy("_k", chunk).orderBy(order)
+    local = (keyed.withColumn("_own", F.last(F.col(value), ignorenulls=True).over(
+                 ordered.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(ordered).isNull()))
+    chunks = local.filter(F.col("_is_last")).select("_k", chunk, F.col("_own").alias("_last"))
+    earlier = Window.partitionBy("_k").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).select("_k", chunk, "_carry")
+    return (local.join(carry, ["_k", chunk], "left")
+            .withColumn(out, F.coalesce(F.col("_own"), F.col("_carry")))
+            .drop("_k", "_own", "_is_last", "_carry"))
 
 
 def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
@@ -89,15 +85,14 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     Rows are windowed per (key, chunk); the last row of a chunk takes the first
     value of the nearest later non-empty chunk of its key.
     """
-    w = Window.partitionBy(*keys, chunk).orderBy(*[F.col(c) for c in order])
-    local = (df.withColumn(out, F.lead(F.col(value)).over(w))
-             .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
-    first_of_chunk = (df.groupBy(*keys, chunk)
-                      .agg(F.min_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("_first")))
+    keyed = df.withColumn("_k", F.struct(*keys))
+    w = Window.partitionBy("_k", chunk).orderBy(*[F.col(c) for c in order])
+    local = (keyed.withColumn("_lead", F.lead(F.col(value)).over(w))
+             .withColumn("_is_first", F.lag(F.lit(1)).over(w).isNull()))
+    first_of_chunk = local.filter(F.col("_is_first")).select("_k", chunk, F.col(value).alias("_first"))
     carry = (first_of_chunk
-             .withColumn("_carry", F.lead("_first").over(Window.partitionBy(*keys).orderBy(chunk)))
-             .select(*keys, chunk, "_carry"))
-    lasts = join_on(local.filter(F.col("_last")).drop(out), carry, [*keys, chunk], "left") \
-        .withColumnRenamed("_carry", out)
-    rest = local.filter(~F.col("_last"))
-    return rest.unionByName(lasts).drop("_last")
+             .withColumn("_carry", F.lead("_first").over(Window.partitionBy("_k").orderBy(chunk)))
+             .select("_k", chunk, "_carry"))
+    return (local.join(carry, ["_k", chunk], "left")
+            .withColumn(out, F.coalesce(F.col("_lead"), F.col("_carry")))
+            .drop("_k", "_lead", "_is_first", "_carry"))
