@@ -44,7 +44,8 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
                .filter(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
                .withColumn("_ms", F.unix_millis("event_time")))
     ahead = Window.partitionBy(*part).orderBy("_ms").rangeBetween(0, within_ms - 1)
-    row = F.struct("seq", "event_time", "_ms", "speed", "acceleration", "latitude", "longitude")
+    # (_ms, seq) lead the struct so the native struct order is (event_time, seq)
+    row = F.struct("_ms", "seq", "event_time", "speed", "acceleration", "latitude", "longitude")
     with_next = (deduped
                  .withColumn("_next_acc", F.lead("acceleration").over(ordered))
                  .withColumn("_next_seq", F.lead("seq").over(ordered)))
@@ -52,9 +53,7 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
     cands = (with_next.withColumn("_ahead", F.collect_list(row).over(ahead))
              .filter(F.col("_own") & (F.col("speed") >= cruise) & (F.col("_next_acc") < 0)))
     cands = cands.withColumn("_ahead", F.filter(
-        F.array_sort(F.col("_ahead"), lambda a, b: F.when(
-            (a["_ms"] < b["_ms"]) | ((a["_ms"] == b["_ms"]) & (a["seq"] < b["seq"])), -1)
-            .when((a["_ms"] == b["_ms"]) & (a["seq"] == b["seq"]), 0).otherwise(1)),
+        F.array_sort(F.col("_ahead")),
         lambda r: (r["_ms"] > F.col("_ms")) | ((r["_ms"] == F.col("_ms")) & (r["seq"] >= F.col("seq")))))
     # positions p (1-based) in _ahead: p = 1 is row i
     idx = F.filter(F.sequence(F.lit(1), F.greatest(F.size("_ahead"), F.lit(1))), lambda p: p >= 3)
