@@ -56,3 +56,9 @@ def layer_extent(view: DataFrame, layer: str, metric: str, ts: str = "window_end
     return view.agg(F.lit(layer).alias("layer"), F.lit(metric).alias("metric"),
                     F.min(metric).cast("double").alias("min_value"), F.max(metric).cast("double").alias("max_value"),
                     F.max(ts).alias("latest_time"), F.count(F.lit(1)).alias("entries"))
+
+
+def edge_geometry(flows: DataFrame) -> DataFrame:
+    """Flow results with the two end points (cell centres) of each edge."""
+    from fleetgrid.functions.geocell import cell_centre
+    return flows.withColumn("from_centre", cell_centre("from_cell")).withColumn("to_centre", cell_centre("to_cell"))

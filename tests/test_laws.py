@@ -142,3 +142,21 @@ def test_map_filters(spark, data_root):
     newest = telemetry.vehicle_distribution(spark, base).agg(F.max("window_end")).first()[0]
     assert live.filter(F.col("window_end") <= F.lit(newest - dt.timedelta(seconds=10))).count() == 0
     assert live.count() == live.select("geocell").distinct().count() > 0
+
+
+def test_result_probe_tags_only_near_the_origin(spark):
+    from fleetgrid.operators.probes import PROBE_ORIGIN, tag_result_probes
+    near = int(hexgrid.latlng_to_cell(np.array([PROBE_ORIGIN[0] + 0.01]), np.array([PROBE_ORIGIN[1]]), 9)[0])
+    city = int(hexgrid.latlng_to_cell(np.array([60.17]), np.array([24.94]), 9)[0])
+    df = spark.createDataFrame([(near,), (city,)], "geocell long")
+    got = {r.geocell: r.probe_cell for r in tag_result_probes(df).collect()}
+    assert got == {near: near, city: None}
+
+
+def test_edge_geometry_end_points(spark):
+    from fleetgrid.operators.serving import edge_geometry
+    a = int(hexgrid.latlng_to_cell(np.array([60.17]), np.array([24.94]), 9)[0])
+    b = int(hexgrid.cell_neighbours(np.array([a]))[0][0])
+    row = edge_geometry(spark.createDataFrame([(a, b)], "from_cell long, to_cell long")).first()
+    lat, lon = hexgrid.cell_to_latlng(np.array([a, b]))
+    assert abs(row.from_centre.lat - lat[0]) < 1e-12 and abs(row.to_centre.lon - lon[1]) < 1e-12
