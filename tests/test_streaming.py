@@ -93,3 +93,50 @@ def test_replay_is_in_receipt_order(spark, data_root):
     keys = [(r.received_at, r.seq) for r in rows]
     assert keys == sorted(keys)
     assert [r.replay_index for r in rows] == list(range(1, len(rows) + 1))
+
+
+def _split_and_run(spark, data_root, name, job):
+    work = tempfile.mkdtemp(prefix="fleetgrid-stream-test-")
+    base = os.path.join(work, "tables")
+    folder, chunks = _split_table(spark, os.path.join(data_root, "sf0.01"), name, base, 3)
+    _write_chunk(spark, folder, name, chunks[0], 0)
+    job(spark, base).count()
+    for n in (1, 2):
+        _write_chunk(spark, folder, name, chunks[n], n)
+    return base, job(spark, base)
+
+
+def test_delay_distribution_job_equals_exact_model(spark, data_root):
+    import numpy as np
+    from fleetgrid.functions import hexgrid
+    base, result = _split_and_run(spark, data_root, "stop_arrivals", jobs.delay_distribution_job)
+    rows = read_table(spark, base, "stop_arrivals").select(
+        "seq", F.unix_millis("event_time").alias("ms"), F.unix_millis("scheduled_arrival").alias("sched_ms"),
+        "latitude", "longitude").toPandas()
+    rows["cell"] = hexgrid.latlng_to_cell(rows["latitude"].to_numpy(np.float64), rows["longitude"].to_numpy(np.float64), 9)
+    expected = models.gated_delay_distribution(rows)
+    got = {(int(r.w), r.geocell): (r.p50, r.p90, r.p99) for r in result.select(
+        F.unix_millis("window_end").alias("w"), "geocell", "p50", "p90", "p99").collect()}
+    assert got == expected
+
+
+def test_ride_pooling_job_equals_exact_model(spark, data_root):
+    base, result = _split_and_run(spark, data_root, "ride_orders", jobs.ride_pooling_job)
+    pdf = read_table(spark, base, "ride_orders").select(
+        "seq", F.unix_micros("event_time").alias("ms"), "id", "destination").toPandas()
+    kept = models.gated_orders(pdf, delay_ms=1_000_000)
+    expected = sorted((f, d, p, tuple(ids)) for f, d, p, ids in models.ride_pooling(kept, max_wait_ms=5_000_000))
+    got = sorted((r.first_order_id, r.destination, r.p, tuple(o.id for o in r.orders))
+                 for r in result.select("*", F.unix_micros("pickup_time").alias("p")).collect())
+    assert got == expected
+
+
+def test_event_count_job_after_restart_equals_one_run(spark, data_root):
+    base, result = _split_and_run(spark, data_root, "feed_messages", jobs.event_count_job)
+    once = tempfile.mkdtemp(prefix="fleetgrid-stream-once-")
+    import shutil
+    shutil.copytree(os.path.join(base, "feed_messages.parquet"), os.path.join(once, "feed_messages.parquet"))
+    single = jobs.event_count_job(spark, once)
+    key = ["size_s", "window_start", "event_type", "mode", "message_count"]
+    assert result.count() > 0
+    assert sorted(map(tuple, result.select(*key).collect())) == sorted(map(tuple, single.select(*key).collect()))
