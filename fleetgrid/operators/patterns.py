@@ -28,7 +28,8 @@ OUTPUT = ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latit
 
 
 def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.0, within_s: int = 10,
-                    strict: bool = False, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+                    strict: bool = False, chunk_s: int = DEFAULT_CHUNK_S, keep_start: bool = False) -> DataFrame:
+    """One row per match (see the module notes); `keep_start` adds `_start_ms`, the start row's time."""
     within_ms = within_s * 1000
     rows = positions.select(
         "seq", "event_time",
@@ -74,10 +75,10 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
                .select(*part, F.col("seq").alias("_i_seq"), F.col("_ms").alias("_i_ms"),
                        F.col("speed").alias("_i_speed"), "vehicle_type", "_j",
                        F.array_min(F.transform("_between", lambda r: r["acceleration"])).alias("max_deceleration")))
-    return non_overlapping(matched)
+    return non_overlapping(matched, keep_start)
 
 
-def non_overlapping(matched: DataFrame) -> DataFrame:
+def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
     """Greedy choice of matches per vehicle: earliest start first, then after its end.
 
     Candidates are grouped into islands of mutually reachable overlaps (a new
@@ -104,7 +105,8 @@ def non_overlapping(matched: DataFrame) -> DataFrame:
         .otherwise(acc),
         lambda acc: acc["kept"]))
     kept = folded.select(*veh, F.explode("_kept").alias("m"))
-    return kept.select(
+    extra = [F.col("m._i_ms").alias("_start_ms")] if keep_start else []
+    return kept.select(*extra,
         F.col("m._j.seq").alias("stop_seq"), "operator", "number",
         F.col("m.vehicle_type").alias("vehicle_type"),
         F.col("m._j.event_time").alias("event_time"),

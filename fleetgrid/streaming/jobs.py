@@ -170,28 +170,59 @@ def _on_time(rows: DataFrame, delay_s: int = WATERMARK_DELAY_S, ts: str = "event
                        (F.unix_micros(ts) >= F.unix_micros("_seen") - delay_s * 1_000_000))
 
 
-def emergency_stop_step(strict: bool) -> Callable[[BatchContext], DataFrame]:
+def emergency_stop_step(strict: bool, within_s: int = 10) -> Callable[[BatchContext], DataFrame]:
+    """Matches of the vehicles in a batch, recomputed only from a restart point.
+
+    Kept rows are never more than the watermark delay behind the newest time
+    of earlier batches, so matches that start more than delay + span before it
+    are final. At t0 = that cutoff - span the greedy matcher is either free or
+    inside one final match; it restarts there (or after that match), and the
+    vehicle's earlier final matches are carried over from the previous results.
+    """
+    keys = ["operator", "number"]
+
     def step(ctx: BatchContext) -> DataFrame:
-        touched = ctx.rows.select(F.col("vehicle.operator").alias("o"), F.col("vehicle.number").alias("n")).distinct()
-        staged = _on_time(ctx.staged())
-        mine = staged.join(touched, (staged["vehicle.operator"] == touched["o"]) &
-                           (staged["vehicle.number"] == touched["n"]), "left_semi")
-        return patterns.emergency_stops(mine, strict=strict)
+        touched = ctx.rows.select(F.col("vehicle.operator").alias("operator"),
+                                  F.col("vehicle.number").alias("number")).distinct()
+        staged = _on_time(ctx.staged()).withColumns({"operator": F.col("vehicle.operator"),
+                                                      "number": F.col("vehicle.number")})
+        mine = staged.join(touched, keys, "left_semi")
+        previous = ctx.previous_results(keys)
+        if ctx.prior_max_us is None or previous is None:
+            return patterns.emergency_stops(mine.drop("operator", "number"), strict=strict, keep_start=True)
+        cutoff_ms = (ctx.prior_max_us - (WATERMARK_DELAY_S + within_s + 1) * 1_000_000) // 1000
+        t0_ms = cutoff_ms - within_s * 1000
+        prev = previous.join(touched, keys, "left_semi")
+        covering = (prev.filter((F.col("_start_ms") < t0_ms) & (F.unix_millis("event_time") >= t0_ms))
+                    .groupBy(*keys).agg(F.max(F.struct(F.col("event_time"), F.col("stop_seq"))).alias("_after")))
+        resume = touched.join(covering, keys, "left")
+        rows = mine.join(resume, keys, "left").filter(
+            F.when(F.col("_after").isNull(), F.unix_millis("event_time") >= t0_ms)
+            .otherwise(F.struct(F.col("event_time"), F.col("seq")) > F.col("_after")))
+        fresh = patterns.emergency_stops(rows.drop("operator", "number", "_after"), strict=strict, keep_start=True)
+        kept = prev.join(resume, keys, "left").filter(
+            F.when(F.col("_after").isNull(), F.col("_start_ms") < t0_ms)
+            .otherwise(F.struct(F.col("event_time"), F.col("stop_seq")) <= F.col("_after"))).drop("_after")
+        return kept.unionByName(fresh)
     return step
 
 
+def _public(df: DataFrame) -> DataFrame:
+    return df.select(*patterns.OUTPUT)
+
+
 def emergency_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: emergency stops (rows between may be anything), late rows dropped first."""
     from fleetgrid.plans.telemetry import emergency_stops
-    return _run(spark, base_dir, "vehicle_positions", "emergency_stop", emergency_stop_step(False),
-                ["operator", "number"], emergency_stops(spark, base_dir).limit(0))
+    return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop", emergency_stop_step(False),
+                        ["operator", "number"], emergency_stops(spark, base_dir).limit(0)))
 
 
 def emergency_stop_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the strict pattern, late rows dropped first."""
     from fleetgrid.plans.telemetry import emergency_stops_strict
-    return _run(spark, base_dir, "vehicle_positions", "emergency_stop_sql", emergency_stop_step(True),
-                ["operator", "number"], emergency_stops_strict(spark, base_dir).limit(0))
+    return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop_sql", emergency_stop_step(True),
+                        ["operator", "number"], emergency_stops_strict(spark, base_dir).limit(0)))
 
 
 # --- ride pooling --------------------------------------------------------------------------------

@@ -44,11 +44,23 @@ class BatchContext:
     rows: DataFrame          # this batch's labelled rows
     lo: object               # smallest event time in the batch
     hi: object               # greatest event time in the batch
+    prior_max_us: int | None = None  # greatest event time of earlier batches (epoch us)
 
     def staged(self) -> DataFrame:
         """Every labelled row staged so far, this batch included."""
         return self.spark.read.parquet(os.path.join(self.folder, "staged"))
 
+    def previous_results(self, version_key: list[str]) -> DataFrame | None:
+        """The latest result rows per key written by earlier batches, or None before any."""
+        try:
+            res = self.spark.read.parquet(os.path.join(self.folder, "results"))
+        except AnalysisException:
+            return None
+        res = res.filter(F.col("batch_id") < self.batch_id)
+        latest = Window.partitionBy(*version_key)
+        return (res.withColumn("_latest", F.max("batch_id").over(latest))
+                .filter(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id"))
+
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
@@ -91,7 +103,7 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
         labelled.write.mode("overwrite").parquet(staged_dir)
         rows = spark.read.parquet(staged_dir)
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
-        ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"])
+        ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior)
         result = step(ctx)
         if result is not None:
             result.write.mode("overwrite").parquet(os.path.join(folder, "results", f"batch_id={batch_id}"))

@@ -140,3 +140,14 @@ def test_event_count_job_after_restart_equals_one_run(spark, data_root):
     key = ["size_s", "window_start", "event_type", "mode", "message_count"]
     assert result.count() > 0
     assert sorted(map(tuple, result.select(*key).collect())) == sorted(map(tuple, single.select(*key).collect()))
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_emergency_stop_jobs_across_a_restart_equal_exact_model(spark, data_root, strict):
+    job = jobs.emergency_stop_sql_job if strict else jobs.emergency_stop_job
+    base, result = _split_and_run(spark, data_root, "vehicle_positions", job)
+    got = {(r.stop_seq, round(float(r.speed_diff), 4), round(float(r.max_deceleration), 4)) for r in result.collect()}
+    kept = models.drop_late(_positions_frame(spark, base))
+    assert got == models.emergency_stops(kept, strict=strict) and got
+    assert result.columns == ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latitude",
+                              "longitude", "speed_diff", "max_deceleration"]
