@@ -425,6 +425,30 @@ def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- one entry point for all analytics -----------------------------------------------------------
 
+LIVE_JOBS = {
+    # name: (input table, job folder, step factory)
+    "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda base: vehicle_distribution_step),
+    "delay-distribution": ("stop_arrivals", "delay_distribution", lambda base: delay_distribution_step),
+    "flow-direction": ("vehicle_positions", "flow_direction", lambda base: flow_direction_step),
+    "emergency-stop-streaming": ("vehicle_positions", "emergency_stop", lambda base: emergency_stop_step(False)),
+    "emergency-stop-table": ("vehicle_positions", "emergency_stop_sql", lambda base: emergency_stop_step(True)),
+}
+
+
+def start_analytics(spark: SparkSession, base_dir: str, every_s: int = 5, max_files_per_trigger: int = 1) -> list:
+    """Start the analytics stream jobs on a processing-time trigger and return the running queries.
+
+    They share job folders with the `*_job` functions, so a restart resumes from
+    the same checkpoints, gate state and results.
+    """
+    from fleetgrid.streaming.runner import run_gated
+    queries = []
+    for name, (table, folder_name, make_step) in LIVE_JOBS.items():
+        folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
+        stream = stream_table(spark, base_dir, table, max_files_per_trigger)
+        queries.append(run_gated(spark, stream, folder, make_step(base_dir), until_done=False, every_s=every_s))
+    return queries
+
 ANALYTICS_JOBS = {
     "vehicle-distribution": vehicle_distribution_job,
     "delay-distribution": delay_distribution_job,

@@ -91,7 +91,7 @@ def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str
 
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
-              order: str = "seq", max_files_per_trigger: int | None = None, until_done: bool = True):
+              order: str = "seq", until_done: bool = True, every_s: int = 5):
     """Start (and by default finish, with availableNow) a gated stream job."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +112,7 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
 
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", os.path.join(folder, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="5 seconds")
+    writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime=f"{every_s} seconds")
     query = writer.start()
     if until_done:
         query.awaitTermination()

@@ -151,3 +151,25 @@ def test_emergency_stop_jobs_across_a_restart_equal_exact_model(spark, data_root
     assert got == models.emergency_stops(kept, strict=strict) and got
     assert result.columns == ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latitude",
                               "longitude", "speed_diff", "max_deceleration"]
+
+
+def test_live_analytics_start_and_stop(spark, data_root):
+    import time
+    work = tempfile.mkdtemp(prefix="fleetgrid-live-")
+    base = os.path.join(work, "tables")
+    folder, chunks = _split_table(spark, os.path.join(data_root, "sf0.001"), "vehicle_positions", base, 2)
+    _write_chunk(spark, folder, "vehicle_positions", chunks[0], 0)
+    os.makedirs(os.path.join(base, "stop_arrivals.parquet"), exist_ok=True)
+    src = read_table(spark, os.path.join(data_root, "sf0.001"), "stop_arrivals")
+    src.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "stop_arrivals.parquet"))
+    queries = jobs.start_analytics(spark, base, every_s=1)
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and any(q.lastProgress is None for q in queries):
+            time.sleep(1)
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    # the finished job sees what the live run staged and completes the rest
+    assert jobs.vehicle_distribution_job(spark, base).count() > 0
