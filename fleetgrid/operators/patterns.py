@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, with_halo
+from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, carry_forward, with_halo, with_prior_max
 
 OUTPUT = ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latitude", "longitude",
           "speed_diff", "max_deceleration"]
@@ -82,17 +82,21 @@ def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
     """Greedy choice of matches per vehicle: earliest start first, then after its end.
 
     Candidates are grouped into islands of mutually reachable overlaps (a new
-    island starts when a start lies after every earlier end), and each island is
-    folded in order with an array aggregate.
+    island starts when a start lies after every earlier end), found per
+    (vehicle, hour) and stitched across hours, and each island is folded in order
+    with an array aggregate.
     """
     veh = ["operator", "number"]
     start = F.struct(F.col("_i_ms"), F.col("_i_seq"))
     end = F.struct(F.col("_j._ms").alias("_i_ms"), F.col("_j.seq").alias("_i_seq"))
-    w = Window.partitionBy(*veh).orderBy("_i_ms", "_i_seq")
-    islands = (matched.withColumn("_end", end)
-               .withColumn("_prev_max_end", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("_new", (F.col("_prev_max_end").isNull() | (start > F.col("_prev_max_end"))).cast("int"))
-               .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    chunked = (matched.withColumn("_end", end).withColumn("_start", start)
+               .withColumn("_mchunk", F.floor(F.col("_i_ms") / (DEFAULT_CHUNK_S * 1000))))
+    # an island starts where a start lies after every earlier end of the vehicle
+    prior = with_prior_max(chunked, veh, "_mchunk", ["_i_ms", "_i_seq"], "_end", "_prev_max_end")
+    flagged = prior.withColumn("_new_start", F.when(
+        F.col("_prev_max_end").isNull() | (F.col("_start") > F.col("_prev_max_end")), F.col("_start")))
+    islands = carry_forward(flagged.withColumn("_ord", F.col("_start")), veh, "_mchunk", "_ord", "_new_start",
+                            "_island")
     grouped = islands.groupBy(*veh, "_island").agg(F.array_sort(F.collect_list(F.struct(
         F.col("_i_ms"), F.col("_i_seq"), F.col("_end"), F.col("_i_speed"), F.col("vehicle_type"),
         F.col("_j"), F.col("max_deceleration")))).alias("_c"))

@@ -96,3 +96,23 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: s
     return (local.join(carry, ["_k", chunk], "left")
             .withColumn(out, F.coalesce(F.col("_lead"), F.col("_carry")))
             .drop("_k", "_lead", "_is_first", "_carry"))
+
+
+def with_prior_max(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: str,
+                   out: str) -> DataFrame:
+    """Adds `out` = the greatest `value` over earlier rows of the same key in `order` (null for the first).
+
+    Computed per (key, chunk) and completed with the maxima of the key's earlier
+    chunks, taken from a small per-chunk table.
+    """
+    keyed = df.withColumn("_k", F.struct(*keys))
+    ordered = Window.partitionBy("_k", chunk).orderBy(*[F.col(c) for c in order])
+    local = (keyed.withColumn("_local", F.max(F.col(value)).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_chunk_max", F.max(F.col(value)).over(Window.partitionBy("_k", chunk)))
+             .withColumn("_is_first", F.lag(F.lit(1)).over(ordered).isNull()))
+    chunks = local.filter(F.col("_is_first")).select("_k", chunk, "_chunk_max")
+    earlier = Window.partitionBy("_k").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunks.withColumn("_prefix", F.max("_chunk_max").over(earlier)).select("_k", chunk, "_prefix")
+    return (local.join(prefix, ["_k", chunk], "left")
+            .withColumn(out, F.greatest(F.col("_local"), F.col("_prefix")))
+            .drop("_k", "_local", "_chunk_max", "_is_first", "_prefix"))

@@ -131,3 +131,8 @@ def test_late_split_example(spark):
     # windows are epoch-aligned: shift the rows onto a 3 s boundary
     rows = {r.seq: r.too_late for r in label_late_rows(pos).collect()}
     assert [s for s, late in sorted(rows.items()) if late] == [10]
+
+
+def test_overlapping_candidates_across_an_hour_boundary_keep_only_the_first(spark):
+    rows = [(12, 0, 3598), (11, -1, 3599), (12, -1, 3600.5), (5, -2, 3601), (0, 0, 3601.5)]
+    assert _stops(spark, rows, False) == [(5, 12.0, -2.0)]
