@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgrid.session import checkpoint_root
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, carry_forward, with_halo, with_prior_max
 
 OUTPUT = ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latitude", "longitude",
@@ -75,7 +76,10 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
                .select(*part, F.col("seq").alias("_i_seq"), F.col("_ms").alias("_i_ms"),
                        F.col("speed").alias("_i_speed"), "vehicle_type", "_j",
                        F.array_min(F.transform("_between", lambda r: r["acceleration"])).alias("max_deceleration")))
-    return non_overlapping(matched, keep_start)
+    # the matches feed several branches below; a reliable checkpoint in the shared
+    # checkpoint folder keeps the candidate search from running once per branch
+    checkpoint_root(positions.sparkSession)
+    return non_overlapping(matched.checkpoint(eager=True), keep_start)
 
 
 def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
