@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.geocell import DEFAULT_RESOLUTION, cell_distance, geocell
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, with_previous
+from fleetgrid.session import checkpoint_root
 
 VEHICLE_KEYS = ["operator", "number"]
 
@@ -21,13 +22,19 @@ def position_cells(positions: DataFrame, resolution: int = DEFAULT_RESOLUTION) -
 
 
 def cell_changes(positions: DataFrame, resolution: int = DEFAULT_RESOLUTION,
-                 chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+                 chunk_s: int = DEFAULT_CHUNK_S, materialize: bool = True) -> DataFrame:
     """Consecutive positions of a vehicle, in (event_time, seq) order, whose cells differ.
 
     Identical repeated rows never change the cell, so they need no removal here.
+    With `materialize`, the narrow per-row cell table is written once to the
+    shared checkpoint folder, since the previous-row lookup reads it twice and
+    the cell function should not run twice per row.
     Columns: seq, operator, number, event_time, from_cell, to_cell, distance.
     """
     cells = position_cells(positions, resolution)
+    if materialize:
+        checkpoint_root(positions.sparkSession)
+        cells = cells.checkpoint(eager=True)
     paired = with_previous(cells, VEHICLE_KEYS, "event_time", "seq", "geocell", "from_cell", chunk_s)
     changed = paired.filter(F.col("from_cell").isNotNull() & (F.col("from_cell") != F.col("geocell")))
     return changed.select("seq", "operator", "number", "event_time", "from_cell",

@@ -42,7 +42,8 @@ def latest_per_window(df: DataFrame, keys: Sequence[str], ts: str, seq: str,
     Rows whose key has a null each stay on their own (keyed by their seq).
     Result columns: window_end, keys..., ts, seq, values...
     """
-    from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, with_next
+    from fleetgrid.operators.sequences import DEFAULT_CHUNK_S
+    from pyspark.sql import Window
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
@@ -53,11 +54,15 @@ def latest_per_window(df: DataFrame, keys: Sequence[str], ts: str, seq: str,
              .withColumn("_solo", F.when(null_key, F.col(seq)))
              .withColumn("_pane", pane_start(F.col(ts), slide_s))
              .groupBy("_pane", "_solo", *keys)
-             .agg(F.max_by(row, order).alias("_row"))
-             .withColumn("_chunk", F.floor(F.unix_seconds("_pane") / DEFAULT_CHUNK_S)))
-    group = ["_solo", *keys]
-    linked = with_next(panes, group, ["_pane"], "_pane", "_next", "_chunk")
+             .agg(F.max_by(row, order).alias("_row")))
+    # a pane's next pane matters only within `size_s`, so each hour's first
+    # `size_s` of panes are also copied to the previous hour as look-ahead rows
     start_s = F.unix_seconds("_pane")
+    chunk = F.floor(start_s / DEFAULT_CHUNK_S)
+    chunks = F.when(start_s - chunk * DEFAULT_CHUNK_S < size_s, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
+    spread = panes.select("*", F.posexplode(chunks).alias("_copy", "_chunk"))
+    w = Window.partitionBy(F.struct("_solo", *keys), "_chunk").orderBy("_pane")
+    linked = (spread.withColumn("_next", F.lead("_pane").over(w)).filter(F.col("_copy") == 0))
     last_end = F.least(F.coalesce(F.unix_seconds("_next"), start_s + size_s), start_s + size_s)
     ends = F.transform(F.sequence(start_s + slide_s, last_end, F.lit(slide_s)), lambda e: F.timestamp_seconds(e))
     return linked.select(F.explode(ends).alias("window_end"), *keys,

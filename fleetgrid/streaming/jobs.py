@@ -111,7 +111,7 @@ def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5)
     """Transitions follow every staged row of a vehicle in time order (late rows too), so each
     vehicle's last cell carries over batches and restarts through the staged rows."""
     staged = ctx.staged().dropDuplicates(["seq"])
-    moves = transitions.cell_changes(staged).filter(F.col("distance") == 1)
+    moves = transitions.cell_changes(staged, materialize=False).filter(F.col("distance") == 1)
     labelled = moves.join(staged.select("seq", "_seen"), "seq")
     touched = labelled.filter((F.col("event_time") >= _ts_lit(ctx.lo, -size_s)) &
                               (F.col("event_time") < _ts_lit(ctx.hi, size_s)))
