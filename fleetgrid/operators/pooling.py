@@ -42,27 +42,30 @@ def _fold_segment(orders, max_riders: int, max_wait_us: int):
     The fold state holds the closed pickups, the open pickup's orders and its
     opening time; it runs inside the JVM on each (small) segment.
     """
+    member_t = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
+                             T.StructField("us", T.LongType()), T.StructField("seq", T.LongType())])
     pickup_t = T.StructType([T.StructField("first_order_id", T.StringType()),
                              T.StructField("pickup_us", T.LongType()),
-                             T.StructField("orders", T.ArrayType(ORDER_TYPE))])
-    empty_orders = F.array().cast(T.ArrayType(ORDER_TYPE))
-    init = F.struct(F.array().cast(T.ArrayType(pickup_t)).alias("out"), empty_orders.alias("cur"),
+                             T.StructField("orders", T.ArrayType(member_t)),
+                             T.StructField("t0_us", T.LongType())])
+    empty = F.array().cast(T.ArrayType(member_t))
+    init = F.struct(F.array().cast(T.ArrayType(pickup_t)).alias("out"), empty.alias("cur"),
                     F.lit(0).cast("long").alias("t0"))
 
     def close(acc, at):
         return F.concat(acc["out"], F.array(F.struct(
             acc["cur"][0]["id"].alias("first_order_id"), at.cast("long").alias("pickup_us"),
-            acc["cur"].alias("orders"))))
+            acc["cur"].alias("orders"), acc["t0"].alias("t0_us"))))
 
     def step(acc, x):
         expired = (F.size(acc["cur"]) > 0) & (x["us"] >= acc["t0"] + max_wait_us)
-        a1 = F.when(expired, F.struct(close(acc, acc["t0"] + max_wait_us).alias("out"), empty_orders.alias("cur"),
+        a1 = F.when(expired, F.struct(close(acc, acc["t0"] + max_wait_us).alias("out"), empty.alias("cur"),
                                       acc["t0"].alias("t0"))).otherwise(acc)
-        a2 = F.struct(a1["out"].alias("out"),
-                      F.concat(a1["cur"], F.array(F.struct(x["id"].alias("id"), x["name"].alias("name")))).alias("cur"),
+        member = F.struct(x["id"].alias("id"), x["name"].alias("name"), x["us"].alias("us"), x["seq"].alias("seq"))
+        a2 = F.struct(a1["out"].alias("out"), F.concat(a1["cur"], F.array(member)).alias("cur"),
                       F.when(F.size(a1["cur"]) == 0, x["us"]).otherwise(a1["t0"]).alias("t0"))
         return F.when(F.size(a2["cur"]) == max_riders,
-                      F.struct(close(a2, x["us"]).alias("out"), empty_orders.alias("cur"), a2["t0"].alias("t0"))
+                      F.struct(close(a2, x["us"]).alias("out"), empty.alias("cur"), a2["t0"].alias("t0"))
                       ).otherwise(a2)
 
     def finish(acc):
@@ -72,9 +75,13 @@ def _fold_segment(orders, max_riders: int, max_wait_us: int):
 
 
 def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
-                chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
-    """(first_order_id, destination, pickup_time, rider_count, orders) per pickup."""
-    rows = distinct_orders(orders)
+                chunk_s: int = DEFAULT_CHUNK_S, keep_state: bool = False, deduped: bool = False) -> DataFrame:
+    """(first_order_id, destination, pickup_time, rider_count, orders) per pickup.
+
+    `keep_state` adds each pickup's opening time and last order (`_t0_us`,
+    `_last_us`, `_last_seq`), from which a stream can tell final pickups.
+    """
+    rows = orders if deduped else distinct_orders(orders)
     prev = with_previous(rows, ["destination"], "event_time", "seq", "event_time", "_prev", chunk_s)
     opens = prev.withColumn("_open", F.when(
         F.col("_prev").isNull() | (F.col("event_time") >= F.col("_prev") + F.make_dt_interval(secs=F.lit(max_wait_s))),
@@ -86,10 +93,15 @@ def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
                     .alias("_orders")))
     pickups = grouped.select("destination", F.explode(
         _fold_segment(F.col("_orders"), max_riders, int(max_wait_s * 1_000_000))).alias("p"))
+    state = [F.col("p.t0_us").alias("_t0_us"),
+             F.element_at(F.col("p.orders"), -1)["us"].alias("_last_us"),
+             F.element_at(F.col("p.orders"), -1)["seq"].alias("_last_seq")] if keep_state else []
     return pickups.select(
         F.col("p.first_order_id").alias("first_order_id"), "destination",
         F.timestamp_micros(F.col("p.pickup_us")).alias("pickup_time"),
-        F.size("p.orders").cast("int").alias("rider_count"), F.col("p.orders").alias("orders"))
+        F.size("p.orders").cast("int").alias("rider_count"),
+        F.transform("p.orders", lambda o: F.struct(o["id"].alias("id"), o["name"].alias("name"))).alias("orders"),
+        *state)
 
 
 def pickup_messages(pickups: DataFrame) -> DataFrame:
