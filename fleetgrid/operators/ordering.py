@@ -2,7 +2,9 @@
 
 A window with no partition runs in one task. Here a table is cut into ranges
 of its ordering column; each range is computed in parallel and a small table of
-per-range summaries, scanned once, supplies what came before each range.
+per-range summaries (one row per range), scanned once in order, supplies what
+came before each range. That table is joined back without a forced broadcast,
+so Spark broadcasts it only when its measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ def with_running_max_before(df: DataFrame, order: str, value: str, out: str, buc
         "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
     w = Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
     local = b.withColumn("_local", F.max(value).over(w))
-    return (local.join(F.broadcast(prefix.select("_bucket", "_before")), "_bucket")
+    # one row per bucket: Spark broadcasts it when its measured size allows
+    return (local.join(prefix.select("_bucket", "_before"), "_bucket")
             .withColumn(out, F.greatest("_local", "_before")).drop("_bucket", "_local", "_before"))
 
 
@@ -43,6 +46,6 @@ def with_global_rank(df: DataFrame, order: list[str], out: str, bucket: Column)
                               F.lit(0)))
     w = Window.partitionBy("_bucket").orderBy(*order)
     return (b.withColumn("_rn", F.row_number().over(w))
-            .join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
+            .join(offsets.select("_bucket", "_offset"), "_bucket")
             .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("long"))
             .drop("_bucket", "_rn", "_offset"))
