@@ -107,16 +107,33 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
     return step
 
 
-def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
-    """Transitions follow every staged row of a vehicle in time order (late rows too), so each
-    vehicle's last cell carries over batches and restarts through the staged rows."""
-    staged = ctx.staged().dropDuplicates(["seq"])
-    moves = transitions.cell_changes(staged, materialize=False).filter(F.col("distance") == 1)
-    labelled = moves.join(staged.select("seq", "_seen"), "seq")
-    touched = labelled.filter((F.col("event_time") >= _ts_lit(ctx.lo, -size_s)) &
-                              (F.col("event_time") < _ts_lit(ctx.hi, size_s)))
-    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(ctx.hi, size_s))
-    windows = gated_windows(touched, size_s, slide_s, lateness_s).filter(in_range)
+def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5, lookback_s=3600) -> DataFrame:
+    """Transitions follow every staged row of a vehicle in time order, late rows too.
+
+    A batch's rows change only their own transitions and those of the rows right
+    after them, so the windows from the batch's earliest time to the newest staged
+    time (plus a window) are recomputed. Their transitions come from staged rows
+    in that range and an hour before it, plus each vehicle's last earlier row,
+    found by an aggregate over older staged rows; each vehicle's last cell thus
+    carries over batches and restarts.
+    """
+    staged = ctx.staged()
+    newest = staged.agg(F.max("event_time")).first()[0]
+    start = _ts_lit(ctx.lo, -size_s - lookback_s)
+    recent = staged.filter((F.col("event_time") >= start) & (F.col("event_time") < _ts_lit(newest, size_s)))
+    recent = recent.dropDuplicates(["seq"]).withColumn("_context", F.lit(False))
+    vehicles = recent.select(F.col("vehicle.operator").alias("o"), F.col("vehicle.number").alias("n")).distinct()
+    older = staged.filter(F.col("event_time") < start)
+    older = older.join(vehicles, (older["vehicle.operator"] == vehicles["o"]) &
+                       (older["vehicle.number"] == vehicles["n"]), "left_semi")
+    last_older = (older.groupBy("vehicle").agg(F.max_by(F.struct(*[c for c in older.columns if c != "vehicle"]),
+                                                        F.struct("event_time", "seq")).alias("r"))
+                  .select("vehicle", "r.*").withColumn("_context", F.lit(True)))
+    rows = recent.unionByName(last_older.select(*recent.columns))
+    moves = (transitions.cell_changes(rows, materialize=False).filter(F.col("distance") == 1)
+             .join(rows.filter(~F.col("_context")).select("seq", "_seen"), "seq"))
+    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(newest, size_s))
+    windows = gated_windows(moves, size_s, slide_s, lateness_s).filter(in_range)
     edges = windows.groupBy("window_end", "from_cell", "to_cell").agg(F.count(F.lit(1)).alias("n"))
     best = edges.groupBy("window_end", "from_cell").agg(
         F.max_by(F.struct("to_cell", "n"), F.struct(F.col("n"), -F.col("to_cell"))).alias("b"))

@@ -173,3 +173,26 @@ def test_live_analytics_start_and_stop(spark, data_root):
             q.stop()
     # the finished job sees what the live run staged and completes the rest
     assert jobs.vehicle_distribution_job(spark, base).count() > 0
+
+
+def test_flow_direction_job_across_a_restart_equals_one_run(spark, data_root):
+    import shutil
+    base, result = _split_and_run(spark, data_root, "vehicle_positions", jobs.flow_direction_job)
+    once = tempfile.mkdtemp(prefix="fleetgrid-stream-once-")
+    shutil.copytree(os.path.join(base, "vehicle_positions.parquet"), os.path.join(once, "vehicle_positions.parquet"))
+    single = jobs.flow_direction_job(spark, once)
+    cols = ["window_end", "from_cell", "to_cell", "transition_count"]
+    assert sorted(map(tuple, result.select(*cols).collect())) == sorted(map(tuple, single.select(*cols).collect()))
+    assert result.count() > 0
+
+
+def test_flow_direction_batch_and_stream_equal_the_model(spark, data_root):
+    from fleetgrid.plans import telemetry
+    base, result = _split_and_run(spark, data_root, "vehicle_positions", jobs.flow_direction_job)
+    rows = _positions_frame(spark, base)
+
+    def as_dict(df):
+        return {(int(r.w), r.from_cell): (r.to_cell, r.transition_count) for r in df.select(
+            F.unix_millis("window_end").alias("w"), "from_cell", "to_cell", "transition_count").collect()}
+    assert as_dict(result) == models.flow_direction(rows, lateness_ms=5000)
+    assert as_dict(telemetry.flow_direction(spark, base)) == models.flow_direction(rows)
