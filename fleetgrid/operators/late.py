@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.ordering import with_running_max_before
+from fleetgrid.operators.ordering import sqrt_bucket, with_running_max_before
 
-SEQ_BUCKET = 1_000_000
 
 
 def label_late_rows(rows: DataFrame, size_s: int = 3, lateness_s: int = 4, delay_s: int = 0) -> DataFrame:
     """(seq, window_start, too_late, and the row's columns) once per distinct seq."""
     distinct = rows.dropDuplicates(["seq"])
-    seen = with_running_max_before(distinct, "seq", "event_time", "_seen", F.floor(F.col("seq") / SEQ_BUCKET))
+    seen = with_running_max_before(distinct, "seq", "event_time", "_seen", sqrt_bucket(rows, "seq"))
     start_us = F.floor(F.unix_micros("event_time") / (size_s * 1_000_000)) * size_s * 1_000_000
     end_us = start_us + size_s * 1_000_000
     cutoff_us = end_us - 1000 + (lateness_s + delay_s) * 1_000_000

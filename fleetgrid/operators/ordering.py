@@ -18,6 +18,16 @@ def join_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
+def sqrt_bucket(df: DataFrame, col: str, min_size: int = 4096) -> Column:
+    """Ranges of `col` about sqrt(span) wide: each range's window and the scan over
+    the ranges then hold about the same number of rows."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return F.lit(0)
+    size = max(min_size, int((hi - lo + 1) ** 0.5))
+    return F.floor((F.col(col) - F.lit(lo)) / size)
+
+
 def with_running_max_before(df: DataFrame, order: str, value: str, out: str, bucket: Column) -> DataFrame:
     """`out` = the greatest `value` among rows with a smaller `order` (null for the first).
 

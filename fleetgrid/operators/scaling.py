@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.ordering import with_global_rank, with_running_max_before
+from fleetgrid.operators.ordering import sqrt_bucket, with_global_rank, with_running_max_before
 
-SEQ_BUCKET = 1_000_000
 
 
 def scale_feed(events: DataFrame, factor: int = 4, skip: int = 0, jitter_ms: int = 99) -> DataFrame:
-    bucket = F.floor(F.col("seq") / SEQ_BUCKET)
+    bucket = sqrt_bucket(events, "seq")
     ranked = with_global_rank(events, ["seq"], "_rank", bucket)
-    seen = with_running_max_before(ranked, "seq", "event_time", "_seen_max", F.floor(F.col("seq") / SEQ_BUCKET))
+    seen = with_running_max_before(ranked, "seq", "event_time", "_seen_max", bucket)
     newest = F.greatest(F.col("_seen_max"), F.col("event_time"))
     copies = seen.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(factor - 1))))
     copies = copies.filter(F.col("_rank") > F.col("copy") * skip)

@@ -66,7 +66,8 @@ def _run(spark, base_dir, table, job, step, version_key, schema_df, ts="event_ti
 
 def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_s=0) -> DataFrame:
     rows, in_range = _touched(ctx, size_s)
-    rows = rows.dropDuplicates(["seq"]).select(
+    # identical repeated rows cannot change a vehicle's latest row, so they stay
+    rows = rows.select(
         "seq", "event_time", "_seen", F.col("vehicle.operator").alias("operator"),
         F.col("vehicle.number").alias("number"), "latitude", "longitude")
     windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
@@ -95,7 +96,7 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
 
     def step(ctx: BatchContext) -> DataFrame:
         rows, in_range = _touched(ctx, size_s)
-        rows = rows.dropDuplicates(["seq"]).select(
+        rows = rows.select(
             "seq", "event_time", "_seen", "route", F.col("vehicle.operator").alias("operator"),
             F.col("vehicle.number").alias("number"))
         windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)

@@ -30,10 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fleetgrid.operators.ordering import with_running_max_before
+from fleetgrid.operators.ordering import sqrt_bucket, with_running_max_before
 from fleetgrid.session import checkpoint_path
 
-SEQ_BUCKET = 1_000_000
 
 
 @dataclass
@@ -84,7 +83,7 @@ def _save_max(spark: SparkSession, folder: str, batch_id: int, max_us) -> None:
 
 def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str = "seq") -> DataFrame:
     """Adds `_seen`: the greatest `ts` among rows with a smaller `order`, earlier batches included."""
-    labelled = with_running_max_before(rows, order, ts, "_seen_local", F.floor(F.col(order) / SEQ_BUCKET))
+    labelled = with_running_max_before(rows, order, ts, "_seen_local", sqrt_bucket(rows, order))
     prior = F.lit(None).cast("timestamp") if prior_max_us is None else F.timestamp_micros(F.lit(int(prior_max_us)))
     return labelled.withColumn("_seen", F.greatest(F.col("_seen_local"), prior)).drop("_seen_local")
 
@@ -95,12 +94,17 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
     """Start (and by default finish, with availableNow) a gated stream job."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        prior = _prior_max(spark, folder, batch_id)
-        labelled = label_rows(batch, prior, ts, order)
-        staged_dir = os.path.join(folder, "staged", f"batch_id={batch_id}")
-        labelled.write.mode("overwrite").parquet(staged_dir)
+        # the batch is read by several actions below; keep it for this call only
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            prior = _prior_max(spark, folder, batch_id)
+            labelled = label_rows(batch, prior, ts, order)
+            staged_dir = os.path.join(folder, "staged", f"batch_id={batch_id}")
+            labelled.write.mode("overwrite").parquet(staged_dir)
+        finally:
+            batch.unpersist()
         rows = spark.read.parquet(staged_dir)
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
         ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior)
