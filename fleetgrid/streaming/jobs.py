@@ -400,36 +400,49 @@ def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_replay_job(spark: SparkSession, base_dir: str, skip: int = 0, slice_rows: int = 50_000) -> DataFrame:
     """Stream job: replay the archive in receipt order after skipping `skip` messages.
 
-    Messages are ranked by (received_at, seq) without a single-task window, cut
-    into consecutive slices written one after another, and streamed one slice
-    per micro-batch, so no batch holds a message ranked before an earlier one.
+    Messages are ranked by (received_at, seq) without a single-task window and
+    stored once, partitioned into consecutive slices of `slice_rows`. A
+    deterministic micro-batch source then drives the replay: micro-batch k emits
+    slice k, so no batch holds a message ranked before one of an earlier batch,
+    and the checkpoint resumes at the next unreplayed slice.
     """
+    import time
     from fleetgrid.operators.ordering import with_global_rank
     archive = feed_archive_job(spark, base_dir)
-    folder = job_folder(spark, f"feed_replay_skip{skip}", os.path.abspath(base_dir))
-    slices = os.path.join(folder, "slices")
-    ranked = with_global_rank(archive, ["received_at", "seq"], "_rank",
-                              F.floor(F.unix_seconds("received_at") / 60))
-    replay = (ranked.filter(F.col("_rank") > skip)
-              .select("seq", (F.col("_rank") - skip).alias("replay_index"), "received_at", "topic", "payload"))
-    replay = replay.withColumn("_slice", F.floor((F.col("replay_index") - 1) / slice_rows).cast("long"))
-    replay.write.mode("overwrite").partitionBy("_slice").parquet(os.path.join(folder, "ranked"))
+    folder = job_folder(spark, f"feed_replay_skip{skip}_slice{slice_rows}", os.path.abspath(base_dir))
+    ranked_dir = os.path.join(folder, "ranked")
+    out = os.path.join(folder, "replayed")
     try:
-        done = {r[0] for r in spark.read.parquet(slices).select("slice").distinct().collect()}
+        ranked = spark.read.parquet(ranked_dir)
     except AnalysisException:
-        done = set()
-    ranked_back = spark.read.parquet(os.path.join(folder, "ranked"))
-    n_slices = ranked_back.agg(F.max("_slice")).first()[0]
-    for s in range(0 if n_slices is None else n_slices + 1):
-        if s not in done:
-            (ranked_back.filter(F.col("_slice") == s).drop("_slice").coalesce(1)
-             .write.mode("overwrite").parquet(os.path.join(slices, f"slice={s:09d}")))
-    out = os.path.join(folder, "replayed")
-    stream = (spark.readStream.schema(ranked_back.drop("_slice").schema).option("maxFilesPerTrigger", "1")
-              .option("recursiveFileLookup", "true").parquet(slices))
-    query = (stream.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
+        order = with_global_rank(archive, ["received_at", "seq"], "_rank",
+                                 F.floor(F.unix_seconds("received_at") / 60))
+        replay = (order.filter(F.col("_rank") > skip)
+                  .select("seq", (F.col("_rank") - skip).alias("replay_index"), "received_at", "topic", "payload")
+                  .withColumn("_slice", F.floor((F.col("replay_index") - 1) / slice_rows).cast("long")))
+        replay.write.mode("overwrite").partitionBy("_slice").parquet(ranked_dir)
+        ranked = spark.read.parquet(ranked_dir)
+    last_slice = ranked.agg(F.max("_slice")).first()[0]
+    if last_slice is None:
+        return ranked.drop("_slice").limit(0)
+
+    def emit(_: DataFrame, batch_id: int) -> None:
+        if batch_id <= last_slice:
+            (ranked.filter(F.col("_slice") == batch_id).drop("_slice")
+             .write.mode("overwrite").parquet(os.path.join(out, f"slice={batch_id:09d}")))
+
+    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+             .option("numPartitions", 1).load())
+    query = (ticks.writeStream.foreachBatch(emit).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+             .trigger(processingTime="0 seconds").start())
+    try:
+        while query.isActive:
+            progress = query.lastProgress
+            if progress is not None and progress["batchId"] >= last_slice:
+                break
+            time.sleep(0.2)
+    finally:
+        query.stop()
     return spark.read.parquet(out).select("seq", "replay_index", "received_at", "topic", "payload")
 
 

@@ -196,3 +196,12 @@ def test_flow_direction_batch_and_stream_equal_the_model(spark, data_root):
             F.unix_millis("window_end").alias("w"), "from_cell", "to_cell", "transition_count").collect()}
     assert as_dict(result) == models.flow_direction(rows, lateness_ms=5000)
     assert as_dict(telemetry.flow_direction(spark, base)) == models.flow_direction(rows)
+
+
+def test_replay_in_many_batches_keeps_order_and_skips_a_prefix(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    rows = jobs.feed_replay_job(spark, base, skip=7, slice_rows=1000).orderBy("replay_index").collect()
+    total = read_table(spark, base, "feed_messages").count()
+    assert [r.replay_index for r in rows] == list(range(1, total - 7 + 1))
+    keys = [(r.received_at, r.seq) for r in rows]
+    assert keys == sorted(keys)
