@@ -373,6 +373,32 @@ def event_count_job(spark: SparkSession, base_dir: str,
                 ["size_s", "window_start"], schema_df, ts="ts", prepare=_count_rows)
 
 
+# --- late rows -----------------------------------------------------------------------------------
+
+def late_split_step(size_s: int = 3, lateness_s: int = 4):
+    """Label a batch's rows against their tumbling window and write the accepted and the
+    too-late rows to two separate tables."""
+    def step(ctx: BatchContext) -> DataFrame:
+        rows = ctx.rows.dropDuplicates(["seq"])
+        start_us = F.floor(F.unix_micros("event_time") / (size_s * 1_000_000)) * size_s * 1_000_000
+        cutoff_us = start_us + size_s * 1_000_000 - 1000 + lateness_s * 1_000_000
+        labelled = (rows.withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
+                    .withColumn("too_late", F.coalesce(cutoff_us <= F.unix_micros("_seen"), F.lit(False))))
+        for name, flag in (("accepted", False), ("too_late", True)):
+            (labelled.filter(F.col("too_late") == flag).drop("_seen", "too_late").write.mode("overwrite")
+             .parquet(os.path.join(ctx.folder, name, f"batch_id={ctx.batch_id}")))
+        return labelled.select("seq", "window_start", "too_late")
+    return step
+
+
+def late_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: positions split into rows accepted by their 3 s window and rows too late
+    for it (4 s lateness), in two tables; returns every row's verdict."""
+    from fleetgrid.plans.telemetry import late_row_split
+    return _run(spark, base_dir, "vehicle_positions", "late_split", late_split_step(), ["seq"],
+                late_row_split(spark, base_dir).limit(0))
+
+
 # --- raw feed archive and replay -----------------------------------------------------------------
 
 def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -205,3 +205,11 @@ def test_replay_in_many_batches_keeps_order_and_skips_a_prefix(spark, data_root)
     assert [r.replay_index for r in rows] == list(range(1, total - 7 + 1))
     keys = [(r.received_at, r.seq) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_late_split_job_across_a_restart_equals_batch_labels(spark, data_root):
+    from fleetgrid.plans import telemetry
+    base, result = _split_and_run(spark, data_root, "vehicle_positions", jobs.late_split_job)
+    got = {(r.seq, r.too_late) for r in result.collect()}
+    expected = {(r.seq, r.too_late) for r in telemetry.late_row_split(spark, base).collect()}
+    assert got == expected and any(late for _, late in got)
