@@ -213,3 +213,24 @@ def test_late_split_job_across_a_restart_equals_batch_labels(spark, data_root):
     got = {(r.seq, r.too_late) for r in result.collect()}
     expected = {(r.seq, r.too_late) for r in telemetry.late_row_split(spark, base).collect()}
     assert got == expected and any(late for _, late in got)
+
+
+def _write_lines(folder):
+    def handler(rows):
+        import uuid
+        if rows:
+            with open(os.path.join(folder, f"{uuid.uuid4().hex}.txt"), "w") as fh:
+                fh.write("\n".join(r["description"] for r in rows))
+    return handler
+
+
+def test_event_count_job_sends_30_s_lines_to_the_callback(spark, data_root):
+    import shutil
+    out = tempfile.mkdtemp(prefix="fleetgrid-callback-")
+    base = tempfile.mkdtemp(prefix="fleetgrid-counts-")
+    shutil.copy(os.path.join(data_root, "sf0.001", "feed_messages.parquet"), os.path.join(base, "feed_messages.parquet"))
+    shutil.copy(os.path.join(data_root, "sf0.001", "recordings.parquet"), os.path.join(base, "recordings.parquet"))
+    result = jobs.event_count_job(spark, base, callback=_write_lines(out), console=True)
+    sent = [line for f in os.listdir(out) for line in open(os.path.join(out, f)).read().splitlines()]
+    expected = [r.description for r in result.filter("size_s = 30").collect()]
+    assert sorted(sent) == sorted(expected) and sent
