@@ -234,3 +234,21 @@ def test_event_count_job_sends_30_s_lines_to_the_callback(spark, data_root):
     sent = [line for f in os.listdir(out) for line in open(os.path.join(out, f)).read().splitlines()]
     expected = [r.description for r in result.filter("size_s = 30").collect()]
     assert sorted(sent) == sorted(expected) and sent
+
+
+def test_ingestion_job_writes_typed_topics_and_rejects(spark, data_root):
+    from fleetgrid.plans import recorded_feed
+    from fleetgrid.sources.tables import STOP_EVENTS, VEHICLE_POSITIONS
+    from fleetgrid.streaming.runner import job_folder
+    base = os.path.join(data_root, "sf0.01")
+    ingested = jobs.ingestion_job(spark, base)
+    folder = job_folder(spark, "ingestion", os.path.abspath(base))
+    topics = os.path.join(folder, "topics")
+    positions = spark.read.parquet(os.path.join(topics, "input.vehicle-position")).drop("batch_id")
+    arrivals = spark.read.parquet(os.path.join(topics, "input.arrival")).drop("batch_id")
+    assert positions.schema.simpleString() == VEHICLE_POSITIONS.simpleString()
+    assert arrivals.schema.simpleString() == STOP_EVENTS.simpleString()
+    assert {r.seq for r in positions.collect()} == {r.seq for r in recorded_feed.parsed_positions(spark, base).collect()}
+    rejects = spark.read.parquet(os.path.join(folder, "rejects")).drop("batch_id")
+    assert {tuple(r) for r in rejects.collect()} == {tuple(r) for r in recorded_feed.feed_rejects(spark, base).collect()}
+    assert ingested.count() == recorded_feed.ingest_recorded_feed(spark, base).count()
