@@ -4,20 +4,28 @@ Per destination, in (event_time, seq) order, a pickup opens at its first
 order's time t0 and takes later orders before t0 + max_wait. It closes at its
 max_riders-th order (pickup at that order's time) or at t0 + max_wait.
 
-A gap of max_wait or more between consecutive orders of a destination always
-closes the open pickup, so such gaps cut a destination's orders into
-independent segments. Segments are found with native window functions (per
-destination and hour, stitched across hours), and only each small segment is
-folded, inside the JVM, with an array aggregate.
+Which orders open a pickup is a left-to-right scan, but each order alone fixes
+how far the next opener lies if it opens one: one row more for every one of
+the next max_riders - 1 orders that is still inside its wait. These steps come
+from native lead windows (per destination and hour, stitched across hours).
+The scan is then split into blocks of at most `block_rows` orders: each block
+works out its openers for every possible entry state (how many of its leading
+rows still belong to a pickup opened before it) in an Arrow-batched pandas
+function, one small table of block transitions links the blocks in order, and
+a join picks each block's real outcome. No destination, hour or gap-free run
+of orders is ever folded in one task; a pickup then groups at most max_riders
+rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, carry_forward, time_chunk, with_previous
+from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, time_chunk
 
 ORDER_TYPE = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
 PICKUP_SCHEMA = T.StructType([
@@ -36,71 +44,133 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return first.select("id", "o.seq", "o.event_time", "o.name", "o.destination")
 
 
-def _fold_segment(orders, max_riders: int, max_wait_us: int):
-    """Greedy pooling of one segment's orders, sorted by (time, seq), as an array fold.
+def _block_openers(max_riders: int):
+    """Opener flags `_o{e}` of each row for every entry state e of its block.
 
-    The fold state holds the closed pickups, the open pickup's orders and its
-    opening time; it runs inside the JVM on each (small) segment.
+    Entry state d means the block's first d rows still belong to a pickup opened
+    in an earlier block; an opener with step s makes the next s - 1 rows
+    members. Batches arrive sorted by block and order, so the scan state is
+    carried from batch to batch and no block is ever held whole.
     """
-    member_t = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType()),
-                             T.StructField("us", T.LongType()), T.StructField("seq", T.LongType())])
-    pickup_t = T.StructType([T.StructField("first_order_id", T.StringType()),
-                             T.StructField("pickup_us", T.LongType()),
-                             T.StructField("orders", T.ArrayType(member_t)),
-                             T.StructField("t0_us", T.LongType())])
-    empty = F.array().cast(T.ArrayType(member_t))
-    init = F.struct(F.array().cast(T.ArrayType(pickup_t)).alias("out"), empty.alias("cur"),
-                    F.lit(0).cast("long").alias("t0"))
-
-    def close(acc, at):
-        return F.concat(acc["out"], F.array(F.struct(
-            acc["cur"][0]["id"].alias("first_order_id"), at.cast("long").alias("pickup_us"),
-            acc["cur"].alias("orders"), acc["t0"].alias("t0_us"))))
-
-    def step(acc, x):
-        expired = (F.size(acc["cur"]) > 0) & (x["us"] >= acc["t0"] + max_wait_us)
-        a1 = F.when(expired, F.struct(close(acc, acc["t0"] + max_wait_us).alias("out"), empty.alias("cur"),
-                                      acc["t0"].alias("t0"))).otherwise(acc)
-        member = F.struct(x["id"].alias("id"), x["name"].alias("name"), x["us"].alias("us"), x["seq"].alias("seq"))
-        a2 = F.struct(a1["out"].alias("out"), F.concat(a1["cur"], F.array(member)).alias("cur"),
-                      F.when(F.size(a1["cur"]) == 0, x["us"]).otherwise(a1["t0"]).alias("t0"))
-        return F.when(F.size(a2["cur"]) == max_riders,
-                      F.struct(close(a2, x["us"]).alias("out"), empty.alias("cur"), a2["t0"].alias("t0"))
-                      ).otherwise(a2)
-
-    def finish(acc):
-        return F.when(F.size(acc["cur"]) > 0, close(acc, acc["t0"] + max_wait_us)).otherwise(acc["out"])
-
-    return F.aggregate(orders, init, step, finish)
+    def run(batches):
+        key, states = None, [0] * max_riders
+        for pdf in batches:
+            flags = np.zeros((len(pdf), max_riders), dtype=bool)
+            blocks = zip(pdf["destination"], pdf["_chunk"], pdf["_sub"])
+            for i, (block, step) in enumerate(zip(blocks, pdf["_step"].to_numpy())):
+                if block != key:
+                    key, states = block, list(range(max_riders))
+                for e in range(max_riders):
+                    if states[e] == 0:
+                        flags[i, e] = True
+                        states[e] = int(step) - 1
+                    else:
+                        states[e] -= 1
+            for e in range(max_riders):
+                pdf[f"_o{e}"] = flags[:, e]
+            yield pdf
+    return run
+
+
+def _block_entries(max_riders: int):
+    """Entry state of each block, following a destination's blocks in order from state 0."""
+    def run(batches):
+        dest, d = None, 0
+        for pdf in batches:
+            entries = np.zeros(len(pdf), dtype=np.int32)
+            moves = pdf[[f"_x{e}" for e in range(max_riders)]].to_numpy()
+            for i, destination in enumerate(pdf["destination"]):
+                if destination != dest:
+                    dest, d = destination, 0
+                entries[i] = d
+                d = int(moves[i, d])
+            yield pd.DataFrame({"destination": pdf["destination"], "_chunk": pdf["_chunk"],
+                                "_sub": pdf["_sub"], "_entry": entries})
+    return run
+
+
+def _with_following(rows: DataFrame, count: int) -> DataFrame:
+    """Adds `_f1`.. `_f{count}`: the next `count` orders of the destination as (us, seq, id, name).
+
+    Rows are windowed per (destination, hour chunk). Orders past the end of a
+    chunk come from the first rows of the next `count` non-empty chunks, kept
+    in a table with one small row per chunk.
+    """
+    member = F.struct("us", "seq", "id", "name")
+    within = Window.partitionBy("destination", "_chunk").orderBy("us", "seq")
+    local = rows.withColumn("_rn", F.row_number().over(within))
+    for k in range(1, count + 1):
+        local = local.withColumn(f"_l{k}", F.lead(member, k).over(within))
+    heads = (local.filter(F.col("_rn") <= count)
+             .groupBy("destination", "_chunk")
+             .agg(F.array_sort(F.collect_list(F.struct("_rn", member.alias("m")))).alias("_h")))
+    later = Window.partitionBy("destination").orderBy("_chunk")
+    spill = heads.select("destination", "_chunk", F.slice(F.flatten(F.array(
+        *[F.coalesce(F.lead("_h", k).over(later), F.array().cast(heads.schema["_h"].dataType))
+          for k in range(1, count + 1)])), 1, count).alias("_spill"))
+    joined = local.join(spill, ["destination", "_chunk"], "left")
+    # a row with m following rows left in its chunk reads the rest from the later chunks
+    left_in_chunk = sum(F.when(F.col(f"_l{k}").isNotNull(), 1).otherwise(0) for k in range(1, count + 1))
+    for k in range(1, count + 1):
+        joined = joined.withColumn(f"_f{k}", F.coalesce(
+            F.col(f"_l{k}"), F.try_element_at("_spill", F.lit(k) - left_in_chunk)["m"]))
+    return joined.drop("_spill", *[f"_l{k}" for k in range(1, count + 1)])
 
 
 def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
-                chunk_s: int = DEFAULT_CHUNK_S, keep_state: bool = False, deduped: bool = False) -> DataFrame:
+                chunk_s: int = DEFAULT_CHUNK_S, keep_state: bool = False, deduped: bool = False,
+                block_rows: int = 65_536) -> DataFrame:
     """(first_order_id, destination, pickup_time, rider_count, orders) per pickup.
 
     `keep_state` adds each pickup's opening time and last order (`_t0_us`,
     `_last_us`, `_last_seq`), from which a stream can tell final pickups.
     """
-    rows = orders if deduped else distinct_orders(orders)
-    prev = with_previous(rows, ["destination"], "event_time", "seq", "event_time", "_prev", chunk_s)
-    opens = prev.withColumn("_open", F.when(
-        F.col("_prev").isNull() | (F.col("event_time") >= F.col("_prev") + F.make_dt_interval(secs=F.lit(max_wait_s))),
-        F.struct("event_time", "seq")))
-    opens = opens.withColumn("_chunk", time_chunk("event_time", chunk_s)).withColumn("_ord", F.struct("event_time", "seq"))
-    segmented = carry_forward(opens, ["destination"], "_chunk", "_ord", "_open", "_segment")
-    grouped = (segmented.groupBy("destination", "_segment")
-               .agg(F.array_sort(F.collect_list(F.struct(F.unix_micros("event_time").alias("us"), "seq", "id", "name")))
-                    .alias("_orders")))
-    pickups = grouped.select("destination", F.explode(
-        _fold_segment(F.col("_orders"), max_riders, int(max_wait_s * 1_000_000))).alias("p"))
-    state = [F.col("p.t0_us").alias("_t0_us"),
-             F.element_at(F.col("p.orders"), -1)["us"].alias("_last_us"),
-             F.element_at(F.col("p.orders"), -1)["seq"].alias("_last_seq")] if keep_state else []
+    wait_us = int(max_wait_s * 1_000_000)
+    ahead_n = max_riders - 1
+    rows = (orders if deduped else distinct_orders(orders)).select(
+        "destination", "id", "name", "seq", F.unix_micros("event_time").alias("us"),
+        time_chunk("event_time", chunk_s).alias("_chunk"))
+    rows = _with_following(rows, ahead_n)
+    # orders are time-sorted, so the following ones inside the wait form a prefix: count it
+    inside = [F.coalesce(F.col(f"_f{k}")["us"] < F.col("us") + wait_us, F.lit(False)) for k in range(1, max_riders)]
+    step = F.lit(1) + sum(F.when(c, 1).otherwise(0) for c in inside) if inside else F.lit(1)
+    flat = [F.col(f"_f{k}")[c].alias(f"_f{k}_{c}") for k in range(1, max_riders) for c in ("us", "seq", "id", "name")]
+    blocked = rows.select("destination", "_chunk", F.floor((F.col("_rn") - 1) / block_rows).cast("long").alias("_sub"),
+                          "_rn", "us", "seq", "id", "name", step.cast("int").alias("_step"), *flat)
+    block = ["destination", "_chunk", "_sub"]
+    flag_fields = [T.StructField(f"_o{e}", T.BooleanType()) for e in range(max_riders)]
+    flagged = (blocked.repartition(*block).sortWithinPartitions(*block, "us", "seq")
+               .mapInPandas(_block_openers(max_riders), T.StructType(blocked.schema.fields + flag_fields)))
+    # a block's exit state under entry e: how far its last opener's pickup reaches past the block
+    at = F.col("_rn") - F.col("_sub") * block_rows
+    moves = flagged.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), *[
+        F.max(F.when(F.col(f"_o{e}"), at + F.col("_step") - 1)).alias(f"_r{e}") for e in range(max_riders)])
+    moves = moves.select(*block, *[
+        F.when(F.col(f"_r{e}").isNull(), F.lit(e) - F.col("_n"))
+         .otherwise(F.greatest(F.col(f"_r{e}") - F.col("_n"), F.lit(0))).cast("int").alias(f"_x{e}")
+        for e in range(max_riders)])
+    entry_schema = T.StructType([T.StructField("destination", T.StringType()),
+                                 T.StructField("_chunk", T.LongType()), T.StructField("_sub", T.LongType()),
+                                 T.StructField("_entry", T.IntegerType())])
+    entries = (moves.repartition("destination").sortWithinPartitions(*block)
+               .mapInPandas(_block_entries(max_riders), entry_schema))
+    chosen = F.col("_o0")
+    for e in range(1, max_riders):
+        chosen = F.when(F.col("_entry") == e, F.col(f"_o{e}")).otherwise(chosen)
+    openers = flagged.join(entries, ["destination", "_chunk", "_sub"]).filter(chosen)
+    # an opener with step s is a pickup of itself and the next s - 1 orders
+    members = F.slice(F.array(F.struct("us", "seq", "id", "name"), *[
+        F.struct(*[F.col(f"_f{k}_{c}").alias(c) for c in ("us", "seq", "id", "name")])
+        for k in range(1, max_riders)]), 1, F.col("_step"))
+    pickups = openers.select("destination", F.col("us").alias("_t0_us"), members.alias("m"))
+    pickup_us = F.when(F.size("m") == max_riders, F.element_at("m", -1)["us"]).otherwise(F.col("_t0_us") + wait_us)
+    state = ["_t0_us", F.element_at("m", -1)["us"].alias("_last_us"),
+             F.element_at("m", -1)["seq"].alias("_last_seq")] if keep_state else []
     return pickups.select(
-        F.col("p.first_order_id").alias("first_order_id"), "destination",
-        F.timestamp_micros(F.col("p.pickup_us")).alias("pickup_time"),
-        F.size("p.orders").cast("int").alias("rider_count"),
-        F.transform("p.orders", lambda o: F.struct(o["id"].alias("id"), o["name"].alias("name"))).alias("orders"),
+        F.col("m")[0]["id"].alias("first_order_id"), "destination",
+        F.timestamp_micros(pickup_us).alias("pickup_time"),
+        F.size("m").cast("int").alias("rider_count"),
+        F.transform("m", lambda o: F.struct(o["id"].alias("id"), o["name"].alias("name"))).alias("orders"),
         *state)
 
 

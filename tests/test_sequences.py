@@ -124,6 +124,26 @@ def test_pooling_equals_brute_force_on_tables(spark, data_root, scale):
     assert sum(len(g[3]) for g in got) == kept
 
 
+@pytest.mark.parametrize("block_rows,chunk_s", [(1, 3600), (2, 7), (5, 3)])
+def test_pooling_blocks_and_chunks_do_not_change_pickups(spark, data_root, block_rows, chunk_s):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "ride_orders")
+    pdf = raw.select("seq", F.unix_micros("event_time").alias("ms"), "id", "destination").toPandas()
+    expected = sorted((f, d, p, tuple(ids)) for f, d, p, ids in models.ride_pooling(pdf, max_wait_ms=5_000_000))
+    pooled = pooling.pool_orders(raw, block_rows=block_rows, chunk_s=chunk_s)
+    got = sorted((r.first_order_id, r.destination, r.p, tuple(o.id for o in r.orders))
+                 for r in pooled.select("*", F.unix_micros("pickup_time").alias("p")).collect())
+    assert got == expected
+
+
+def test_pooling_across_tiny_blocks_keeps_the_greedy_phase(spark):
+    # orders one second apart: pickups of three, whose phase must carry across every block edge
+    orders = B.orders(spark, [dict(seq=i + 1, t=i, id=f"o{i}", name=f"n{i}", destination="Pasila")
+                              for i in range(10)])
+    got = [[o.id for o in r.orders]
+           for r in pooling.pool_orders(orders, block_rows=2, chunk_s=4).orderBy("pickup_time").collect()]
+    assert got == [["o0", "o1", "o2"], ["o3", "o4", "o5"], ["o6", "o7", "o8"], ["o9"]]
+
+
 def test_late_split_example(spark):
     times = [1, 2, 3, 4, 5, 6, 2, 2, 7, 2]
     pos = B.positions(spark, [dict(seq=i + 1, time=B.EPOCH.replace(hour=0, minute=0) + pd.Timedelta(seconds=t)
