@@ -12,12 +12,13 @@ next match starts after that end.
 
 Candidates are found per (vehicle, hour) with a look-ahead copy of the next
 hour's first seconds, using a window over the following `within` of rows and
-native array functions; only candidates (few) are then folded per vehicle to
-drop overlaps.
+native array functions. Overlaps are then dropped among the candidates (few)
+by one streaming pass per island of overlapping candidates.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,13 +83,30 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
     return non_overlapping(matched.checkpoint(eager=True), keep_start)
 
 
+def _keep_greedy(batches):
+    """Keeps a candidate when it starts after the end of the last kept one of its island.
+
+    Batches arrive sorted by island and start, so the last kept end is carried
+    from batch to batch and no island is ever held whole.
+    """
+    last = None
+    for pdf in batches:
+        keep = np.zeros(len(pdf), dtype=bool)
+        cols = zip(pdf["_opens"], pdf["_i_ms"], pdf["_i_seq"], pdf["_end_ms"], pdf["_end_seq"])
+        for n, (opens, i_ms, i_seq, e_ms, e_seq) in enumerate(cols):
+            if opens or last is None or (i_ms, i_seq) > last:
+                keep[n] = True
+                last = (e_ms, e_seq)
+        yield pdf[keep]
+
+
 def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
     """Greedy choice of matches per vehicle: earliest start first, then after its end.
 
     Candidates are grouped into islands of mutually reachable overlaps (a new
     island starts when a start lies after every earlier end), found per
-    (vehicle, hour) and stitched across hours, and each island is folded in order
-    with an array aggregate.
+    (vehicle, hour) and stitched across hours. Islands are independent, so they
+    are spread over tasks, and each is scanned in start order while streaming.
     """
     veh = ["operator", "number"]
     start = F.struct(F.col("_i_ms"), F.col("_i_seq"))
@@ -101,24 +119,21 @@ def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
         F.col("_prev_max_end").isNull() | (F.col("_start") > F.col("_prev_max_end")), F.col("_start")))
     islands = carry_forward(flagged.withColumn("_ord", F.col("_start")), veh, "_mchunk", "_ord", "_new_start",
                             "_island")
-    grouped = islands.groupBy(*veh, "_island").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("_i_ms"), F.col("_i_seq"), F.col("_end"), F.col("_i_speed"), F.col("vehicle_type"),
-        F.col("_j"), F.col("max_deceleration")))).alias("_c"))
-    init = F.struct(F.array().cast(grouped.schema["_c"].dataType).alias("kept"),
-                    F.lit(None).cast(grouped.schema["_c"].dataType.elementType["_end"].dataType).alias("last"))
-    folded = grouped.withColumn("_kept", F.aggregate(
-        "_c", init,
-        lambda acc, x: F.when(acc["last"].isNull() | (F.struct(x["_i_ms"], x["_i_seq"]) > acc["last"]),
-                              F.struct(F.concat(acc["kept"], F.array(x)).alias("kept"), x["_end"].alias("last")))
-        .otherwise(acc),
-        lambda acc: acc["kept"]))
-    kept = folded.select(*veh, F.explode("_kept").alias("m"))
-    extra = [F.col("m._i_ms").alias("_start_ms")] if keep_start else []
-    return kept.select(*extra,
-        F.col("m._j.seq").alias("stop_seq"), "operator", "number",
-        F.col("m.vehicle_type").alias("vehicle_type"),
-        F.col("m._j.event_time").alias("event_time"),
-        F.col("m._j.latitude").alias("latitude"),
-        F.col("m._j.longitude").alias("longitude"),
-        (F.col("m._i_speed") - F.col("m._j.speed")).cast("float").alias("speed_diff"),
-        F.col("m.max_deceleration").cast("float").alias("max_deceleration"))
+    j_fields = ["_ms", "seq", "event_time", "speed", "latitude", "longitude"]
+    flat = islands.select(
+        *veh, F.col("_island._i_ms").alias("_island_ms"), F.col("_island._i_seq").alias("_island_seq"),
+        "_i_ms", "_i_seq", F.col("_end._i_ms").alias("_end_ms"), F.col("_end._i_seq").alias("_end_seq"),
+        "_i_speed", "vehicle_type", "max_deceleration", *[F.col(f"_j.{c}").alias(f"_j_{c}") for c in j_fields])
+    # the island's first candidate opens it and resets the scan
+    flat = flat.withColumn("_opens", (F.col("_i_ms") == F.col("_island_ms")) & (F.col("_i_seq") == F.col("_island_seq")))
+    island_key = [*veh, "_island_ms", "_island_seq"]
+    m = (flat.repartition(*island_key).sortWithinPartitions(*island_key, "_i_ms", "_i_seq")
+         .mapInPandas(_keep_greedy, flat.schema))
+    extra = [F.col("_i_ms").alias("_start_ms")] if keep_start else []
+    return m.select(*extra,
+        F.col("_j_seq").alias("stop_seq"), "operator", "number", "vehicle_type",
+        F.col("_j_event_time").alias("event_time"),
+        F.col("_j_latitude").alias("latitude"),
+        F.col("_j_longitude").alias("longitude"),
+        (F.col("_i_speed") - F.col("_j_speed")).cast("float").alias("speed_diff"),
+        F.col("max_deceleration").cast("float").alias("max_deceleration"))
