@@ -10,9 +10,10 @@ the next max_riders - 1 orders that is still inside its wait. These steps come
 from native lead windows (per destination and hour, stitched across hours).
 The scan is then split into blocks of at most `block_rows` orders: each block
 works out its openers for every possible entry state (how many of its leading
-rows still belong to a pickup opened before it) in an Arrow-batched pandas
-function, one small table of block transitions links the blocks in order, and
-a join picks each block's real outcome. No destination, hour or gap-free run
+rows still belong to a pickup opened before it) in one streaming pandas pass
+over Arrow batches; the flagged rows are checkpointed, one small table of block
+transitions links the blocks in order, and a join picks each block's real
+outcome. No destination, hour or gap-free run
 of orders is ever folded in one task; a pickup then groups at most max_riders
 rows.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, time_chunk
+from fleetgrid.session import checkpoint_root
 
 ORDER_TYPE = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
 PICKUP_SCHEMA = T.StructType([
@@ -141,6 +143,10 @@ def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
     flag_fields = [T.StructField(f"_o{e}", T.BooleanType()) for e in range(max_riders)]
     flagged = (blocked.repartition(*block).sortWithinPartitions(*block, "us", "seq")
                .mapInPandas(_block_openers(max_riders), T.StructType(blocked.schema.fields + flag_fields)))
+    # the flagged rows feed both the block table and the final join; a reliable
+    # checkpoint in the shared checkpoint folder keeps the scan from running twice
+    checkpoint_root(orders.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
     # a block's exit state under entry e: how far its last opener's pickup reaches past the block
     at = F.col("_rn") - F.col("_sub") * block_rows
     moves = flagged.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), *[
