@@ -101,6 +101,8 @@ def _with_following(rows: DataFrame, count: int) -> DataFrame:
     member = F.struct("us", "seq", "id", "name")
     within = Window.partitionBy("destination", "_chunk").orderBy("us", "seq")
     local = rows.withColumn("_rn", F.row_number().over(within))
+    if count == 0:
+        return local
     for k in range(1, count + 1):
         local = local.withColumn(f"_l{k}", F.lead(member, k).over(within))
     heads = (local.filter(F.col("_rn") <= count)

@@ -103,6 +103,14 @@ def test_pooling_example(spark):
     assert got == [(["o0", "o1", "o2"], 2.0, 3), (["o3", "o7"], 8.0, 2), (["o8"], 13.0, 1)]
 
 
+def test_pooling_with_one_rider_per_pickup(spark):
+    orders = B.orders(spark, [dict(seq=i + 1, t=t, id=f"o{t}", name=f"n{t}", destination="Kamppi")
+                              for i, t in enumerate([0, 1, 7])])
+    got = [([o.id for o in r.orders], (r.pickup_time - B.EPOCH).total_seconds())
+           for r in pooling.pool_orders(orders, max_riders=1).orderBy("pickup_time").collect()]
+    assert got == [(["o0"], 0.0), (["o1"], 1.0), (["o7"], 7.0)]
+
+
 def test_pooling_ignores_resent_orders_and_null_destinations(spark):
     orders = B.orders(spark, [dict(seq=1, t=0, id="a", destination="X"), dict(seq=2, t=1, id="a", destination="X"),
                               dict(seq=3, t=1, id="b", destination=None), dict(seq=4, t=2, id="c", destination="x")])
