@@ -53,18 +53,23 @@ def apply_cluster_settings(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
+    """The shared folder for checkpoints, stream state and staged tables.
 
-    Only when the session has none (a local test run) is a private folder made
-    and registered.
+    It is the one that spark.checkpoint.dir names, else the one given to
+    setCheckpointDir. A local session without either gets a private folder; on a
+    cluster that would be lost with its machine, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    folder = tempfile.mkdtemp(prefix="fleetgrid-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    registered = context.getCheckpointDir()
+    if registered is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetgrid-checkpoints-"))
+        registered = context.getCheckpointDir()
+    return registered
 
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
