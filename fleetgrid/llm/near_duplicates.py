@@ -220,10 +220,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tre
     links = staged(shipped.repartition("key", "pair").sortWithinPartitions("key", "pair", "doc_id")
                    .mapInArrow(_compared(threshold), "a long, b long, links long"), "similar")
 
-    classes = connected_components(links)
-    degree = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
+    degree = links.groupBy("a").agg(F.sum("links").alias("n_links"))
+    classes = connected_components(links).join(degree.hint("merge"), F.col("node") == F.col("a"))
     found = texts.select("same", "text_id").join(classes.hint("merge"), F.col("text_id") == F.col("node"), "left") \
-        .join(degree.hint("merge"), "node", "left") \
         .select(F.col("same").alias("text"), F.coalesce("component", "text_id").alias("class_id"),
                 F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
     return signed.join(staged(found, "classes").hint("merge"), F.col("same") == F.col("text")) \
