@@ -24,6 +24,7 @@ from fleetgrid.session import checkpoint_path
 SHORTEST_REVISIT = 1000
 GAP = 64 << 10
 LARGEST_READ = 8 << 20
+TASK_BYTES = 128 << 20
 INDEX = "page_id long, file string, offset long, length long, url string, digest string"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 PAGE_URN = "urn:page:"
@@ -150,6 +151,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     wanted = index.select("file", "offset", "length")
-    # records of one file stay together in runs of about a hundred reads, so that a long file is shared out
-    return wanted.repartition("file", F.floor(F.col("offset") / (16 * LARGEST_READ))) \
+    # the index is tiny beside what it points to, so the bytes to read decide on the number of tasks
+    size = wanted.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    return wanted.repartition(tasks, "file", F.floor(F.col("offset") / LARGEST_READ)) \
         .sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
