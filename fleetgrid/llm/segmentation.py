@@ -137,7 +137,7 @@ class Lattice:
         """Sum over all segmentations of a word's rest, from its end backwards, all words together."""
         size = len(self.codes)
         self.rest = np.ones(size + self.model.longest + 1)
-        left = self.word_end - np.arange(size)
+        left = (self.word_end - np.arange(size)).astype(np.uint8)  # small integers sort faster
         order = np.argsort(left, kind="stable")
         bounds = np.searchsorted(left[order], np.arange(1, LONGEST_WORD + 2))
         for distance in range(1, LONGEST_WORD + 1):
@@ -152,7 +152,7 @@ class Lattice:
         self.after = self.rest.copy()
         self.after[self.starts] = 1
 
-    def share(self, at: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    def share(self, at: int | np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """Weight of the paths that go on with a piece of this length; 0 beyond the word."""
         return self.weights[length, at] * self.after[at + length]
 
@@ -203,19 +203,21 @@ class TextSampler:
     def add(self, lengths: np.ndarray, at: np.ndarray, chances: np.ndarray, logs: np.ndarray) -> None:
         """Take a drawn path in, and split the rest of its region at every later step."""
         total = float(logs.sum())
-        self.drawn.append((lengths[self.start:self.end].astype(np.uint8), total))
+        left_to_draw = self.samples - len(self.drawn)
+        self.drawn.append((lengths[self.start:self.end].astype(np.uint8) if left_to_draw > 1 else None, total))
         first, barred, barred_chance = self.fork
         later = int(np.searchsorted(at, first))
-        before = np.cumsum(logs[later:]) - logs[later:] + logs[:later].sum()
-        left, places = 1 - chances[later:], at[later:]
-        left[:1] -= barred_chance
+        before = np.cumsum(logs[later:]) - logs[later:]
         # a part 60 nats below the region is never drawn
-        wide = (left > 1e-14) & (before > before[:1] - 60)
+        near = slice(later, later + int(np.searchsorted(-before, 60)))
+        before, left, places = before[:near.stop - later] + logs[:later].sum(), 1 - chances[near], at[near]
+        left[:1] -= barred_chance
+        wide = left > 1e-14
         if wide.any():
             # Gumbel noise on each part, given that none exceeds the region's own
             noise = before[wide] + np.log(left[wide]) + self.rng.gumbel(size=int(wide.sum()))
             bounds = -np.logaddexp(-self.bound, -noise)
-            for n in np.argsort(-bounds)[:self.samples - len(self.drawn) + 1]:
+            for n in np.argsort(-bounds)[:left_to_draw]:
                 place = int(places[wide][n])
                 rest = (barred, barred_chance) if place == first else (frozenset(), 0.0)
                 heapq.heappush(self.regions, (-float(bounds[n]), len(self.drawn) - 1, place, *rest))
@@ -229,15 +231,14 @@ class TextSampler:
         lattice, own = self.lattice, self.drawn[source][0]
         taken = int(own[place - self.start])
         barred = barred | {taken}
-        here = np.array([place])
-        shares = {n: float(lattice.share(here, n)[0]) for n in range(1, lattice.model.longest + 1)
-                  if place + n <= lattice.word_end[place]}
-        self.fork = (place, barred, barred_chance + shares[taken] / float(lattice.rest[place]))
-        open_ = [n for n, share in shares.items() if share > 0 and n not in barred]
-        if not open_:
+        sizes = np.arange(1, min(lattice.model.longest, int(lattice.word_end[place]) - place) + 1)
+        shares = lattice.share(place, sizes)
+        self.fork = (place, barred, barred_chance + float(shares[taken - 1] / lattice.rest[place]))
+        shares[[n - 1 for n in barred]] = 0
+        scale = np.cumsum(shares)
+        if not scale[-1]:
             return self.branch(lengths)
-        weights = np.array([shares[n] for n in open_])
-        length = open_[int(self.rng.choice(len(open_), p=weights / weights.sum()))]
+        length = int(np.searchsorted(scale, self.rng.random() * scale[-1], "right")) + 1
         lengths[self.start:place] = own[:place - self.start]
         lengths[place] = length
         return place + length
