@@ -114,13 +114,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system, which may be remote."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory()
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a streaming source of Parquet files."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(base_dir, name)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     # a table stored as one file: watch its folder for that file name
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

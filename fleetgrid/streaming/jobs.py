@@ -52,14 +52,14 @@ def _touched(ctx: BatchContext, size_s: int, ts: str = "event_time") -> tuple[Da
     return rows, in_range
 
 
-def _run(spark, base_dir, table, job, step, version_key, schema_df, ts="event_time", prepare=None,
+def _run(spark, base_dir, table, job, step, version_key, schema, ts="event_time", prepare=None,
          max_files_per_trigger=None):
     folder = job_folder(spark, job, os.path.abspath(base_dir))
     stream = stream_table(spark, base_dir, table, max_files_per_trigger)
     if prepare is not None:
         stream = prepare(stream)
     run_gated(spark, stream, folder, step, ts=ts)
-    return final_results(spark, folder, version_key, schema_df.schema)
+    return final_results(spark, folder, version_key, schema)
 
 
 # --- windowed aggregations -----------------------------------------------------------------------
@@ -135,6 +135,9 @@ def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5,
              .join(rows.filter(~F.col("_context")).select("seq", "_seen"), "seq"))
     in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(newest, size_s))
     windows = gated_windows(moves, size_s, slide_s, lateness_s).filter(in_range)
+    first, last = (int(t.timestamp()) // slide_s * slide_s for t in (ctx.lo, newest))
+    ctx.recomputed = ctx.spark.range(first + slide_s, last + size_s + 1, slide_s).select(
+        F.timestamp_seconds("id").alias("window_end"))
     edges = windows.groupBy("window_end", "from_cell", "to_cell").agg(F.count(F.lit(1)).alias("n"))
     best = edges.groupBy("window_end", "from_cell").agg(
         F.max_by(F.struct("to_cell", "n"), F.struct(F.col("n"), -F.col("to_cell"))).alias("b"))
@@ -146,14 +149,14 @@ def vehicle_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: vehicles per cell in 30 s windows by 5 s, no allowed lateness."""
     from fleetgrid.plans.telemetry import vehicle_distribution
     return _run(spark, base_dir, "vehicle_positions", "vehicle_distribution", vehicle_distribution_step,
-                ["window_end"], vehicle_distribution(spark, base_dir).limit(0))
+                ["window_end"], lambda: vehicle_distribution(spark, base_dir).schema)
 
 
 def delay_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: delay percentiles per cell in 5 min windows by 5 s, 5 s allowed lateness."""
     from fleetgrid.plans.telemetry import delay_distribution
     return _run(spark, base_dir, "stop_arrivals", "delay_distribution", delay_distribution_step,
-                ["window_end"], delay_distribution(spark, base_dir).limit(0))
+                ["window_end"], lambda: delay_distribution(spark, base_dir).schema)
 
 
 def delay_distribution_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,7 +165,7 @@ def delay_distribution_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     delay_distribution_job(spark, base_dir)
     folder = job_folder(spark, "delay_distribution", os.path.abspath(base_dir))
     from fleetgrid.plans.telemetry import delay_distribution
-    return all_results(spark, folder, delay_distribution(spark, base_dir).limit(0).schema)
+    return all_results(spark, folder, lambda: delay_distribution(spark, base_dir).schema)
 
 
 def final_stop_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,14 +173,14 @@ def final_stop_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame
     from fleetgrid.plans.telemetry import final_stop_distribution
     step = final_stop_distribution_step(read_table(spark, base_dir, "trip_stops"))
     return _run(spark, base_dir, "vehicle_positions", "final_stop_distribution", step,
-                ["window_end"], final_stop_distribution(spark, base_dir).limit(0))
+                ["window_end"], lambda: final_stop_distribution(spark, base_dir).schema)
 
 
 def flow_direction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: most travelled edge per origin cell in 5 min windows by 5 s."""
     from fleetgrid.plans.telemetry import flow_direction
     return _run(spark, base_dir, "vehicle_positions", "flow_direction", flow_direction_step,
-                ["window_end"], flow_direction(spark, base_dir).limit(0))
+                ["window_end"], lambda: flow_direction(spark, base_dir).schema)
 
 
 # --- per-vehicle patterns ------------------------------------------------------------------------
@@ -202,6 +205,7 @@ def emergency_stop_step(strict: bool, within_s: int = 10) -> Callable[[BatchCont
     def step(ctx: BatchContext) -> DataFrame:
         touched = ctx.rows.select(F.col("vehicle.operator").alias("operator"),
                                   F.col("vehicle.number").alias("number")).distinct()
+        ctx.recomputed = touched
         staged = _on_time(ctx.staged()).withColumns({"operator": F.col("vehicle.operator"),
                                                       "number": F.col("vehicle.number")})
         mine = staged.join(touched, keys, "left_semi")
@@ -233,14 +237,14 @@ def emergency_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: emergency stops (rows between may be anything), late rows dropped first."""
     from fleetgrid.plans.telemetry import emergency_stops
     return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop", emergency_stop_step(False),
-                        ["operator", "number"], emergency_stops(spark, base_dir).limit(0)))
+                        ["operator", "number"], lambda: emergency_stops(spark, base_dir).schema))
 
 
 def emergency_stop_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the strict pattern, late rows dropped first."""
     from fleetgrid.plans.telemetry import emergency_stops_strict
     return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop_sql", emergency_stop_step(True),
-                        ["operator", "number"], emergency_stops_strict(spark, base_dir).limit(0)))
+                        ["operator", "number"], lambda: emergency_stops_strict(spark, base_dir).schema))
 
 
 # --- ride pooling --------------------------------------------------------------------------------
@@ -284,7 +288,7 @@ def ride_pooling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: pickups per destination, late orders dropped; also written as JSON messages."""
     from fleetgrid.plans.orders import ride_pooling
     result = _run(spark, base_dir, "ride_orders", "ride_pooling", ride_pooling_step, ["destination"],
-                  ride_pooling(spark, base_dir).limit(0)).select(*[f.name for f in pooling.PICKUP_SCHEMA.fields])
+                  lambda: ride_pooling(spark, base_dir).schema).select(*[f.name for f in pooling.PICKUP_SCHEMA.fields])
     folder = job_folder(spark, "ride_pooling", os.path.abspath(base_dir))
     pooling.pickup_messages(result).write.mode("overwrite").json(os.path.join(folder, "pickup_messages"))
     return result
@@ -308,8 +312,10 @@ def latency_step(ctx: BatchContext) -> DataFrame:
 def latency_tracking_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the tracker's rows (four stamps and latencies) per probe and job, also as CSV."""
     from fleetgrid.plans.latency import probe_matches
-    schema_df = latency.tracking_rows(probe_matches(spark, base_dir)).limit(0)
-    return _run(spark, base_dir, "probe_log", "latency_tracking", latency_step, ["ingress_seq", "job"], schema_df,
+
+    def schema():
+        return latency.tracking_rows(probe_matches(spark, base_dir)).schema
+    return _run(spark, base_dir, "probe_log", "latency_tracking", latency_step, ["ingress_seq", "job"], schema,
                 ts="_ts", prepare=lambda s: s.withColumn("_ts", F.timestamp_millis("received_ms")))
 
 
@@ -336,7 +342,9 @@ def event_count_step(on_lines: Callable[[int, DataFrame], None] | None = None, s
         end_us = start_us + F.col("size_s") * 1_000_000
         kept = sized.filter(F.col("_seen").isNull() | (end_us - 1000 > F.unix_micros("_seen") - delay_s * 1_000_000))
         lo_us = F.unix_micros(_ts_lit(ctx.lo))
-        touched = kept.filter(end_us > lo_us).withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
+        # rows reach one window past the batch, so later windows are only partly there
+        hi_us = F.unix_micros(_ts_lit(ctx.hi))
+        touched = kept.filter((end_us > lo_us) & (start_us <= hi_us)).withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
         counts = touched.groupBy("size_s", "window_start", "event_type", "mode").agg(
             F.count(F.lit(1)).alias("message_count"))
         counts = counts.select(
@@ -361,16 +369,20 @@ def event_count_job(spark: SparkSession, base_dir: str,
 
     The 10 s lines go to the console and the 30 s lines to `callback` when given.
     """
-    def lines(batch_id: int, result: DataFrame) -> None:
+    def deliver(batch_id: int, result: DataFrame) -> None:
         if console:
-            result.filter(F.col("size_s") == 10).select("description").show(truncate=False)
+            lines = result.filter(F.col("size_s") == 10).select("description").persist()
+            lines.show(max(lines.count(), 1), truncate=False)
+            lines.unpersist()
         if callback is not None:
             publish(result.filter(F.col("size_s") == 30).select("description"), callback)
 
     from fleetgrid.plans.recorded_feed import event_counts
-    schema_df = profiling.count_descriptions(event_counts(spark, base_dir)).limit(0)
-    return _run(spark, base_dir, "feed_messages", "event_counts", event_count_step(lines),
-                ["size_s", "window_start"], schema_df, ts="ts", prepare=_count_rows)
+
+    def schema():
+        return profiling.count_descriptions(event_counts(spark, base_dir)).schema
+    return _run(spark, base_dir, "feed_messages", "event_counts", event_count_step(deliver),
+                ["size_s", "window_start"], schema, ts="ts", prepare=_count_rows)
 
 
 # --- late rows -----------------------------------------------------------------------------------
@@ -379,7 +391,9 @@ def late_split_step(size_s: int = 3, lateness_s: int = 4):
     """Label a batch's rows against their tumbling window and write the accepted and the
     too-late rows to two separate tables."""
     def step(ctx: BatchContext) -> DataFrame:
-        rows = ctx.rows.dropDuplicates(["seq"])
+        # a row that comes again keeps the verdict of its first copy
+        earlier = ctx.staged().filter(F.col("batch_id") < ctx.batch_id).select("seq")
+        rows = ctx.rows.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti")
         start_us = F.floor(F.unix_micros("event_time") / (size_s * 1_000_000)) * size_s * 1_000_000
         cutoff_us = start_us + size_s * 1_000_000 - 1000 + lateness_s * 1_000_000
         labelled = (rows.withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
@@ -396,7 +410,7 @@ def late_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
     for it (4 s lateness), in two tables; returns every row's verdict."""
     from fleetgrid.plans.telemetry import late_row_split
     return _run(spark, base_dir, "vehicle_positions", "late_split", late_split_step(), ["seq"],
-                late_row_split(spark, base_dir).limit(0))
+                lambda: late_row_split(spark, base_dir).schema)
 
 
 # --- raw feed archive and replay -----------------------------------------------------------------
@@ -411,7 +425,7 @@ def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     archive = os.path.join(folder, "archive")
     headers = trips.broadcast_if_small(read_table(spark, base_dir, "recordings"))
     stream = stream_table(spark, base_dir, "feed_messages")
-    rows = (stream.join(headers, "recording_id")
+    rows = (stream.join(headers, "recording_id", "left")
             .withColumn("received_at", feedsrc.receipt_time(F.col("start_time"), F.col("offset_s")))
             .withColumn("receipt_date", F.to_date("received_at"))
             .select("seq", "recording_id", "received_at", "receipt_date", "topic", "qos", "retain", "payload"))
@@ -427,51 +441,70 @@ def feed_replay_job(spark: SparkSession, base_dir: str, skip: int = 0, slice_row
     """Stream job: replay the archive in receipt order after skipping `skip` messages.
 
     Messages are ranked by (received_at, seq) without a single-task window and
-    stored once, partitioned into consecutive slices of `slice_rows`. A
-    deterministic micro-batch source then drives the replay: micro-batch k emits
-    slice k, so no batch holds a message ranked before one of an earlier batch,
-    and the checkpoint resumes at the next unreplayed slice.
+    stored in consecutive slices of `slice_rows`. Messages archived since the
+    last run are ranked after those replayed before. Each micro-batch emits the
+    first slice that has not been written yet, so a restart goes on where the
+    replay stopped and every message is delivered once.
     """
     import time
     from fleetgrid.operators.ordering import with_global_rank
     archive = feed_archive_job(spark, base_dir)
     folder = job_folder(spark, f"feed_replay_skip{skip}_slice{slice_rows}", os.path.abspath(base_dir))
-    ranked_dir = os.path.join(folder, "ranked")
-    out = os.path.join(folder, "replayed")
-    try:
-        ranked = spark.read.parquet(ranked_dir)
-    except AnalysisException:
-        order = with_global_rank(archive, ["received_at", "seq"], "_rank",
-                                 F.floor(F.unix_seconds("received_at") / 60))
-        replay = (order.filter(F.col("_rank") > skip)
-                  .select("seq", (F.col("_rank") - skip).alias("replay_index"), "received_at", "topic", "payload")
-                  .withColumn("_slice", F.floor((F.col("replay_index") - 1) / slice_rows).cast("long")))
-        replay.write.mode("overwrite").partitionBy("_slice").parquet(ranked_dir)
-        ranked = spark.read.parquet(ranked_dir)
-    last_slice = ranked.agg(F.max("_slice")).first()[0]
+    ranked_dir, out = os.path.join(folder, "ranked"), os.path.join(folder, "replayed")
+    ranked = _parquet_or_none(spark, ranked_dir)
+    ranked_to, next_slice = 0, 0
+    if ranked is not None:
+        last = ranked.agg(F.max("replay_index"), F.max("_slice")).first()
+        if last[0] is not None:
+            ranked_to, next_slice = last[0], last[1] + 1
+        archive = archive.join(ranked.select("seq"), "seq", "left_anti")
+        skipped = _parquet_or_none(spark, os.path.join(folder, "skipped"))
+        archive = archive if skipped is None else archive.join(skipped, "seq", "left_anti")
+    order = with_global_rank(archive, ["received_at", "seq"], "_rank", F.floor(F.unix_seconds("received_at") / 60))
+    if ranked is None:
+        order.filter(F.col("_rank") <= skip).select("seq").write.mode("overwrite").parquet(os.path.join(folder, "skipped"))
+        order = order.filter(F.col("_rank") > skip).withColumn("_rank", F.col("_rank") - skip)
+    (order.select("seq", (F.col("_rank") + ranked_to).alias("replay_index"), "received_at", "topic", "payload",
+                  (next_slice + F.floor((F.col("_rank") - 1) / slice_rows)).cast("long").alias("_slice"))
+     .write.mode("append").partitionBy("_slice").parquet(ranked_dir))
+    ranked = _parquet_or_none(spark, ranked_dir)
+    last_slice = None if ranked is None else ranked.agg(F.max("_slice")).first()[0]
     if last_slice is None:
-        return ranked.drop("_slice").limit(0)
+        return archive.select("seq", F.lit(0).cast("long").alias("replay_index"), "received_at", "topic", "payload").limit(0)
+
+    def replayed_to() -> int:
+        written = _parquet_or_none(spark, out)
+        return -1 if written is None else written.agg(F.max("slice")).first()[0]
 
     def emit(_: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_slice:
-            (ranked.filter(F.col("_slice") == batch_id).drop("_slice")
-             .write.mode("overwrite").parquet(os.path.join(out, f"slice={batch_id:09d}")))
-
-    ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-             .option("numPartitions", 1).load())
-    query = (ticks.writeStream.foreachBatch(emit).option("checkpointLocation", os.path.join(folder, "checkpoint"))
-             .trigger(processingTime="0 seconds").start())
-    try:
-        while query.isActive:
-            progress = query.lastProgress
-            if progress is not None and progress["batchId"] >= last_slice:
-                break
-            time.sleep(0.2)
-    finally:
-        query.stop()
+        following = replayed_to() + 1
+        if following <= last_slice:
+            (ranked.filter(F.col("_slice") == following).drop("_slice")
+             .write.mode("overwrite").parquet(os.path.join(out, f"slice={following:09d}")))
+
+    if replayed_to() < last_slice:
+        ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+                 .option("numPartitions", 1).load())
+        query = (ticks.writeStream.foreachBatch(emit).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+                 .trigger(processingTime="0 seconds").start())
+        try:
+            while query.isActive and replayed_to() < last_slice:
+                time.sleep(0.2)
+            if query.exception() is not None:
+                raise query.exception()
+        finally:
+            query.stop()
     return spark.read.parquet(out).select("seq", "replay_index", "received_at", "topic", "payload")
 
 
+def _parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that an earlier run may have written."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 # --- ingestion -----------------------------------------------------------------------------------
 
 def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,11 +546,12 @@ def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LIVE_JOBS = {
     # name: (input table, job folder, step factory)
-    "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda base: vehicle_distribution_step),
-    "delay-distribution": ("stop_arrivals", "delay_distribution", lambda base: delay_distribution_step),
-    "flow-direction": ("vehicle_positions", "flow_direction", lambda base: flow_direction_step),
-    "emergency-stop-streaming": ("vehicle_positions", "emergency_stop", lambda base: emergency_stop_step(False)),
-    "emergency-stop-table": ("vehicle_positions", "emergency_stop_sql", lambda base: emergency_stop_step(True)),
+    "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda trips: vehicle_distribution_step),
+    "delay-distribution": ("stop_arrivals", "delay_distribution", lambda trips: delay_distribution_step),
+    "flow-direction": ("vehicle_positions", "flow_direction", lambda trips: flow_direction_step),
+    "emergency-stop-streaming": ("vehicle_positions", "emergency_stop", lambda trips: emergency_stop_step(False)),
+    "emergency-stop-table": ("vehicle_positions", "emergency_stop_sql", lambda trips: emergency_stop_step(True)),
+    "final-stop-distribution": ("vehicle_positions", "final_stop_distribution", final_stop_distribution_step),
 }
 
 
@@ -532,7 +566,8 @@ def start_analytics(spark: SparkSession, base_dir: str, every_s: int = 5, max_fi
     for name, (table, folder_name, make_step) in LIVE_JOBS.items():
         folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
         stream = stream_table(spark, base_dir, table, max_files_per_trigger)
-        queries.append(run_gated(spark, stream, folder, make_step(base_dir), until_done=False, every_s=every_s))
+        queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),
+                                 until_done=False, every_s=every_s))
     return queries
 
 ANALYTICS_JOBS = {

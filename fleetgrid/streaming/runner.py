@@ -44,6 +44,7 @@ class BatchContext:
     lo: object               # smallest event time in the batch
     hi: object               # greatest event time in the batch
     prior_max_us: int | None = None  # greatest event time of earlier batches (epoch us)
+    recomputed: DataFrame | None = None  # set by a step: result keys it computed anew, also those left without rows
 
     def staged(self) -> DataFrame:
         """Every labelled row staged so far, this batch included."""
@@ -55,10 +56,22 @@ class BatchContext:
             res = self.spark.read.parquet(os.path.join(self.folder, "results"))
         except AnalysisException:
             return None
-        res = res.filter(F.col("batch_id") < self.batch_id)
-        latest = Window.partitionBy(*version_key)
-        return (res.withColumn("_latest", F.max("batch_id").over(latest))
-                .filter(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id"))
+        return latest_versions(self.spark, self.folder, res, version_key, self.batch_id)
+
+
+def latest_versions(spark: SparkSession, folder: str, results: DataFrame, version_key: list[str],
+                    before_batch: int | None = None) -> DataFrame:
+    """Each key's rows from the latest batch that computed it; none if that batch found none."""
+    versions = results.withColumn("_row", F.lit(True))
+    try:
+        keys = spark.read.parquet(os.path.join(folder, "recomputed")).select(*version_key, "batch_id")
+        versions = versions.unionByName(keys, allowMissingColumns=True)
+    except AnalysisException:
+        pass  # the job's steps never withdraw a key
+    if before_batch is not None:
+        versions = versions.filter(F.col("batch_id") < before_batch)
+    return (versions.withColumn("_latest", F.max("batch_id").over(Window.partitionBy(*version_key)))
+            .filter((F.col("batch_id") == F.col("_latest")) & F.col("_row")).drop("_latest", "_row", "batch_id"))
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -109,6 +122,8 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
         ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior)
         result = step(ctx)
+        if ctx.recomputed is not None:
+            ctx.recomputed.write.mode("overwrite").parquet(os.path.join(folder, "recomputed", f"batch_id={batch_id}"))
         if result is not None:
             result.write.mode("overwrite").parquet(os.path.join(folder, "results", f"batch_id={batch_id}"))
         new_max = bounds["m"] if prior is None else max(prior, bounds["m"])
@@ -123,20 +138,19 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
     return query
 
 
-def final_results(spark: SparkSession, folder: str, version_key: list[str], schema: T.StructType) -> DataFrame:
-    """Each result key group's rows from the latest batch that wrote the group."""
+def final_results(spark: SparkSession, folder: str, version_key: list[str],
+                  schema: Callable[[], T.StructType]) -> DataFrame:
+    """Each result key group's rows from the latest batch that computed the group."""
     try:
         res = spark.read.parquet(os.path.join(folder, "results"))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*version_key)
-    return (res.withColumn("_latest", F.max("batch_id").over(latest))
-            .filter(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id"))
+        return spark.createDataFrame([], schema())
+    return latest_versions(spark, folder, res, version_key)
 
 
-def all_results(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def all_results(spark: SparkSession, folder: str, schema: Callable[[], T.StructType]) -> DataFrame:
     """Every version written, with its batch id (the firings of a job)."""
     try:
         return spark.read.parquet(os.path.join(folder, "results"))
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema())

@@ -159,9 +159,8 @@ def test_live_analytics_start_and_stop(spark, data_root):
     base = os.path.join(work, "tables")
     folder, chunks = _split_table(spark, os.path.join(data_root, "sf0.001"), "vehicle_positions", base, 2)
     _write_chunk(spark, folder, "vehicle_positions", chunks[0], 0)
-    os.makedirs(os.path.join(base, "stop_arrivals.parquet"), exist_ok=True)
-    src = read_table(spark, os.path.join(data_root, "sf0.001"), "stop_arrivals")
-    src.coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "stop_arrivals.parquet"))
+    for name in ("stop_arrivals", "trip_stops"):
+        read_table(spark, os.path.join(data_root, "sf0.001"), name).coalesce(1).write.parquet(os.path.join(base, f"{name}.parquet"))
     queries = jobs.start_analytics(spark, base, every_s=1)
     try:
         deadline = time.time() + 120
