@@ -45,11 +45,11 @@ def minute_counts(feed: DataFrame, recordings: DataFrame, minutes: int = 1440) -
     """Messages per minute since the recording start; minutes close on the right and
     the recording's last (partial) minute is left out."""
     minute = F.greatest(F.ceil(F.col("offset_s") / 60) - 1, F.lit(0)).cast("int")
-    counts = (feed.withColumn("minute", minute).filter(F.col("minute") < minutes)
+    counts = (feed.withColumn("minute", minute)
               .groupBy("recording_id", "minute").agg(F.count(F.lit(1)).alias("message_count")))
     last = counts.groupBy("recording_id").agg(F.max("minute").alias("_last"))
     start_s = F.unix_seconds(feedsrc.start_instant(F.col("start_time")))
-    return (counts.join(last, "recording_id").filter(F.col("minute") < F.col("_last"))
+    return (counts.join(last, "recording_id").filter((F.col("minute") < F.col("_last")) & (F.col("minute") < minutes))
             .join(recordings.select("recording_id", "start_time"), "recording_id")
             .select("recording_id", "minute",
                     (start_s + F.col("minute") * 60).cast("double").alias("minute_start"),

@@ -207,13 +207,13 @@ MINUTE_COUNTS_SQL = """
 WITH m AS (
   SELECT recording_id, CAST(greatest(ceil(offset_s / 60) - 1, 0) AS INTEGER) AS minute FROM feed_messages
 ), c AS (
-  SELECT recording_id, minute, count(*) AS message_count FROM m WHERE minute < 1440 GROUP BY ALL
+  SELECT recording_id, minute, count(*) AS message_count FROM m GROUP BY ALL
 )
 SELECT c.recording_id, c.minute,
        CAST(floor(epoch(CAST(r.start_time AS TIMESTAMPTZ))) + 60 * c.minute AS DOUBLE) AS minute_start,
        c.message_count
 FROM c JOIN recordings r USING (recording_id)
-WHERE c.minute < (SELECT max(minute) FROM c c2 WHERE c2.recording_id = c.recording_id)
+WHERE c.minute < 1440 AND c.minute < (SELECT max(minute) FROM c c2 WHERE c2.recording_id = c.recording_id)
 """
 
 HOURLY_VOLUME_SQL = f"""

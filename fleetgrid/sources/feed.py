@@ -75,13 +75,13 @@ def subscribed(feed: DataFrame, events: Sequence[str] = SUBSCRIBED_EVENTS,
 
 def parse_payload(df: DataFrame) -> DataFrame:
     """Adds `_type` (first payload key), `_key` (lower-cased) and `_e` (its fields as text)."""
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    first = F.try_element_at(F.map_entries(parsed), F.lit(1))
-    return (df.withColumn("_parsed", parsed)
-            .withColumn("_type", first["key"])
-            .withColumn("_key", F.lower(first["key"]))
-            .withColumn("_e", first["value"])
-            .drop("_parsed"))
+    first = F.slice(F.map_entries(F.from_json(F.col("payload"), PAYLOAD_SCHEMA)), 1, 1)
+    # filters are not pushed through a generator, so each message is parsed once
+    return (df.select("*", F.explode_outer(first).alias("_entry"))
+            .withColumn("_type", F.col("_entry.key"))
+            .withColumn("_key", F.lower("_entry.key"))
+            .withColumn("_e", F.col("_entry.value"))
+            .drop("_entry"))
 
 
 def _is_integer_text(c: Column) -> Column:
@@ -158,7 +158,7 @@ def positions(normalized_feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         (e["dir"] != "1").alias("direction"),
         e["oday"].alias("operating_day"),
         e["start"].alias("departure_time"),
-        F.coalesce(e["hdg"].try_cast("double").cast("int"), F.lit(0)).alias("heading"),
+        F.coalesce(e["hdg"].try_cast("double").try_cast("int"), F.lit(0)).alias("heading"),
         F.coalesce(e["spd"].try_cast("double").cast("float"), F.lit(0.0).cast("float")).alias("speed"),
         F.coalesce(e["acc"].try_cast("double").cast("float"), F.lit(0.0).cast("float")).alias("acceleration"),
     )
@@ -169,7 +169,7 @@ def stop_events(normalized_feed: DataFrame, event_type: str, keep: Sequence[str]
     e = F.col("_e")
     return normalized_feed.filter(F.col("event_type") == event_type).select(
         *COMMON_COLUMNS, *keep,
-        e["stop"].try_cast("double").cast("int").alias("stop"),
+        e["stop"].try_cast("double").try_cast("int").alias("stop"),
         F.try_to_timestamp(e["ttarr"]).alias("scheduled_arrival"),
         F.try_to_timestamp(e["ttdep"]).alias("scheduled_departure"),
     )
