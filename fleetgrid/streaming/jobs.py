@@ -507,8 +507,8 @@ def _parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 # --- ingestion -----------------------------------------------------------------------------------
 
-def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream job: recorded raw feed to typed topic tables and a rejects table.
+def run_ingestion(spark: SparkSession, base_dir: str) -> str:
+    """Stream the recorded raw feed into typed topic tables and a rejects table; returns their folder.
 
     Each micro-batch writes input.vehicle-position, input.arrival and
     input.departure tables in their topic schemas, plus rejected messages with
@@ -539,7 +539,17 @@ def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(folder, "ingested")).drop("batch_id")
+    return folder
+
+
+def ingestion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: the messages ingested into the typed topic tables."""
+    return spark.read.parquet(os.path.join(run_ingestion(spark, base_dir), "ingested")).drop("batch_id")
+
+
+def feed_ingestion_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream job: the subscribed messages that ingestion rejects, each with the reason."""
+    return spark.read.parquet(os.path.join(run_ingestion(spark, base_dir), "rejects")).drop("batch_id")
 
 
 # --- one entry point for all analytics -----------------------------------------------------------

@@ -251,3 +251,5 @@ def test_ingestion_job_writes_typed_topics_and_rejects(spark, data_root):
     rejects = spark.read.parquet(os.path.join(folder, "rejects")).drop("batch_id")
     assert {tuple(r) for r in rejects.collect()} == {tuple(r) for r in recorded_feed.feed_rejects(spark, base).collect()}
     assert ingested.count() == recorded_feed.ingest_recorded_feed(spark, base).count()
+    again = jobs.feed_ingestion_rejects_job(spark, base)
+    assert again.columns == ["seq", "reason"] and sorted(again.collect()) == sorted(rejects.collect())
