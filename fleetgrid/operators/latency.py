@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.operators.analytics import nearest_rank
+from fleetgrid.operators.analytics import nearest_ranks
 from fleetgrid.operators.sequences import carry_forward
 
 INGRESS_PREFIX = "input."
@@ -53,16 +53,8 @@ def probe_latencies(matches: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(latencies: DataFrame) -> DataFrame:
-    """Nearest-rank p50/p90/p99 of end-to-end latency per job, with the sample count.
-
-    Latencies are counted per distinct value first, so each job keeps one
-    histogram rather than every sample.
-    """
-    hist = latencies.groupBy("job", F.col("latency_end_to_end").alias("value")).agg(F.count(F.lit(1)).alias("n"))
-    grouped = hist.groupBy("job").agg(F.array_sort(F.collect_list(F.struct("value", "n"))).alias("_h"),
-                                      F.sum("n").alias("n"))
-    return grouped.select("job", F.col("n").cast("long").alias("n"),
-                          *[nearest_rank(F.col("_h"), F.col("n"), p).alias(f"p{p}") for p in (50, 90, 99)])
+    """Nearest-rank p50/p90/p99 of end-to-end latency per job, with the sample count."""
+    return nearest_ranks(latencies, ["job"], "latency_end_to_end").withColumnRenamed("rows", "n").drop("values")
 
 
 def tracking_rows(matches: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.operators.ordering import join_one
+from fleetgrid.operators.trips import broadcast_if_small
 from fleetgrid.sources import feed as feedsrc
 
 PROFILED_TYPES = ("VP", "ARS", "DEP")
@@ -21,7 +22,8 @@ BERLIN = "Europe/Berlin"
 def message_rate(feed: DataFrame, bin_s: float = 60.0) -> DataFrame:
     """Messages and messages per second per bin of each recording, from its first message."""
     first = feed.groupBy("recording_id").agg(F.min("offset_s").alias("_first"))
-    binned = feed.join(first, "recording_id").withColumn(
+    # one row per recording: broadcast, so that a long recording is not sent to one task
+    binned = feed.join(broadcast_if_small(first), "recording_id").withColumn(
         "bin_index", F.floor((F.col("offset_s") - F.col("_first")) / bin_s).cast("long"))
     return (binned.groupBy("recording_id", "bin_index").agg(F.count(F.lit(1)).alias("message_count"))
             .withColumn("messages_per_second", F.col("message_count") / F.lit(float(bin_s))))

@@ -5,12 +5,11 @@ Latency probes and rows that name no vehicle are left out. Repeated rows count o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.functions.columns import delay_minutes, vehicle_id
+from fleetgrid.operators.analytics import nearest_ranks
 from fleetgrid.operators.probes import PROBE_OPERATOR
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S, carry_forward, time_chunk
 from fleetgrid.operators.trips import TRIP_KEY, with_trip_key
@@ -33,22 +32,6 @@ def with_latest(rows: DataFrame, earlier: DataFrame, value: str, out: str) -> Da
     return carry_forward(ordered, ["vehicle_id"], "_chunk", "_at", value, out).drop("_at", "_chunk")
 
 
-def nearest_ranks(df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per group: `rows`, `values` (those not null) and the value at position ceil(percent * values / 100) as p50 and so on.
-
-    Equal values are counted first and the counts added up in order, so no group is
-    gathered into an array and a large group costs its distinct values only.
-    """
-    group = Window.partitionBy(*keys)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")) \
-        .withColumn("_valued", F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(0))
-    ranked = counts.withColumn("_rank", F.sum("_valued").over(group.orderBy(value))) \
-        .withColumn("_total", F.sum("_valued").over(group))
-    return ranked.groupBy(*keys).agg(
-        F.sum("_n").alias("rows"), F.sum("_valued").alias("values"),
-        *[F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * p, F.col(value))).alias(f"p{p}") for p in percents])
-
-
 def operated_trips(positions: DataFrame, trips: DataFrame) -> DataFrame:
     """Every scheduled trip with the vehicles seen on it and when; trips that nobody ran have a count of 0."""
     per_vehicle = with_trip_key(in_service(positions), "event_time").groupBy(*TRIP_KEY, "vehicle_id") \

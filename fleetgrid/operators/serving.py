@@ -41,6 +41,17 @@ def emergency_stop_view(stops: DataFrame) -> DataFrame:
                         F.lower("vehicle_type").alias("vehicle_type"))
 
 
+def rows_on_show(rows: DataFrame, size_s: int, ts: str = "event_time", ttl_s: int = 10) -> DataFrame:
+    """The rows that windows still on the live map can hold, found from the newest event time.
+
+    The bound is a constant, so it reaches the table scan and older files are skipped.
+    """
+    newest = rows.agg(F.max(F.unix_micros(ts))).first()[0]
+    if newest is None:
+        return rows
+    return rows.filter(F.col(ts) > F.timestamp_micros(F.lit(newest - (size_s + ttl_s) * 1_000_000)))
+
+
 def live_view(results: DataFrame, key: str, ts: str = "window_end", ttl_s: int = 10) -> DataFrame:
     """Latest result per key as of the newest result, without entries older than `ttl_s`."""
     as_of = results.agg(F.max(ts).alias("_as_of"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgrid.operators import serving
+from fleetgrid.operators import analytics, serving
 from fleetgrid.plans import telemetry
+from fleetgrid.sources.tables import read_table
 
 
 def significant_delays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,13 +32,13 @@ def emergency_stop_serving_view(spark: SparkSession, base_dir: str) -> DataFrame
 
 def live_vehicle_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest vehicle count per cell as of the newest result, expiring after 10 s."""
-    return serving.live_view(telemetry.vehicle_distribution(spark, base_dir), "geocell", ttl_s=10).select(
-        "geocell", "window_end", "vehicle_count")
+    positions = serving.rows_on_show(read_table(spark, base_dir, "vehicle_positions"), size_s=30)
+    return serving.live_view(analytics.vehicle_distribution(positions), "geocell").select("geocell", "window_end", "vehicle_count")
 
 
 def layer_extent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Colour-scale domains of the vehicle and delay layers of the live map."""
-    vehicles = serving.live_view(telemetry.vehicle_distribution(spark, base_dir), "geocell", ttl_s=10)
-    delays = serving.live_view(telemetry.delay_distribution(spark, base_dir), "geocell", ttl_s=10)
-    return (serving.layer_extent(vehicles, "vehicle-distribution", "vehicle_count")
+    scheduled = read_table(spark, base_dir, "stop_arrivals").filter(F.col("scheduled_arrival").isNotNull())
+    delays = serving.live_view(analytics.delay_distribution(serving.rows_on_show(scheduled, size_s=300)), "geocell")
+    return (serving.layer_extent(live_vehicle_view(spark, base_dir), "vehicle-distribution", "vehicle_count")
             .unionByName(serving.layer_extent(delays, "delay-distribution", "p90")))

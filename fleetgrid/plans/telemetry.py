@@ -75,18 +75,19 @@ def cell_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
 def ring_vehicle_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct vehicles and positions in each cell or an adjacent one.
 
-    Positions are first reduced to distinct (cell, vehicle, seq) per cell, then
-    each cell's ring is computed once per distinct cell and joined back.
+    Positions are first counted per cell and vehicle, so a ring copies those counts
+    and no positions. Each distinct cell's ring is computed once and joined back.
     """
     rows = _positions(spark, base_dir).select(
         geocell("latitude", "longitude").alias("geocell"),
-        F.col("vehicle.operator").alias("operator"), F.col("vehicle.number").alias("number"), "seq").distinct()
+        F.col("vehicle.operator").alias("operator"), F.col("vehicle.number").alias("number"), "seq") \
+        .groupBy("geocell", "operator", "number").agg(F.count_distinct("seq").alias("positions"))
     rings = (rows.select("geocell").distinct()
              .select("geocell", F.explode(F.array_union(F.array("geocell"), cell_neighbours("geocell"))).alias("ring_cell")))
     spread = rows.join(rings, on="geocell")
     return spread.groupBy("ring_cell").agg(
         F.count_distinct("operator", "number").alias("vehicle_count"),
-        F.count_distinct("seq").alias("position_count"))
+        F.sum("positions").alias("position_count"))
 
 
 def arrival_delays(spark: SparkSession, base_dir: str) -> DataFrame:
