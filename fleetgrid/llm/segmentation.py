@@ -71,14 +71,16 @@ class PieceModel:
         self.hash_of = np.zeros(size, np.uint64)
         self.slots = np.full(1 << 21, -1, np.int32)
         self.beginnings = np.zeros(1 << 21, bool)
-        for piece, i in pieces.items():
-            value = np.zeros(1, np.uint64)
-            for letter in piece:
-                value = extended(value, np.array([ord(letter)]))
-                self.beginnings[value >> SLOT_SHIFT] = True
-            self.hash_of[i] = value[0]
-            slot = value >> SLOT_SHIFT
-            self.slots[slot] = i if self.slots[slot] == -1 else CROWDED
+        ids = np.array(list(pieces.values()), np.int32)
+        sizes = np.array(list(map(len, pieces)))
+        letters = np.array(list(pieces)).view(np.uint32).reshape(len(ids), -1)
+        for length in range(1, self.longest + 1):
+            ids, letters, sizes = (a[sizes >= length] for a in (ids, letters, sizes))
+            self.hash_of[ids] = extended(self.hash_of[ids], letters[:, length - 1])
+            self.beginnings[self.hash_of[ids] >> SLOT_SHIFT] = True
+        ids = np.array(list(pieces.values()), np.int32)
+        slots, first, uses = np.unique(self.hash_of[ids] >> SLOT_SHIFT, return_index=True, return_counts=True)
+        self.slots[slots] = np.where(uses == 1, ids[first], CROWDED)
         self.sorted_ids = np.array(sorted(pieces.values(), key=lambda i: self.hash_of[i]), np.int32)
         self.sorted_hashes = self.hash_of[self.sorted_ids]
 
