@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ from fleetgrid.llm.staging import body
 from fleetgrid.llm.word_hashes import slices
 
 LONGEST_WORD = 48
-SLICE_BYTES = 1 << 18
 SPACE = "▁"
 NEWLINE = ord("\n")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -53,7 +53,7 @@ class PieceModel:
         size = model.get_piece_size()
         norm = math.log(size) + 0.5772
         self.rarest = 1 / (norm * size)
-        self.bytes_of = [b""] * size
+        spellings = [b""] * size
         self.byte_ids = np.zeros(256, np.int32)
         pieces: dict[str, int] = {}
         self.chance = np.zeros(size, np.float32)
@@ -61,11 +61,12 @@ class PieceModel:
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of[i] = bytes([int(piece[3:5], 16)])
+                spellings[i] = bytes([int(piece[3:5], 16)])
             elif not model.is_control(i) and not model.is_unknown(i):
                 pieces[piece] = i
                 self.chance[i] = 1 / (norm * (1 - model.get_score(i)))
-                self.bytes_of[i] = piece.replace(SPACE, " ").encode()
+                spellings[i] = piece.replace(SPACE, " ").encode()
+        self.spellings = pa.array(spellings, pa.large_binary())
         self.longest = max(map(len, pieces))
         # pieces by hash: a slot has its piece's id, or CROWDED if it has several
         self.hash_of = np.zeros(size, np.uint64)
@@ -93,13 +94,23 @@ class PieceModel:
             ids[crowded] = self.sorted_ids[place]
         return np.where((ids >= 0) & (self.hash_of[ids] == hashes), ids, -1)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for, without the space that encoding puts in front."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, pieces: pa.ListArray) -> list[str]:
+        """The texts that lists of piece ids stand for, without the space that encoding puts in front."""
+        if not len(pieces.values):
+            return [""] * len(pieces)
+        _, offsets, data = self.spellings.take(pieces.values).buffers()
+        ends, data = np.frombuffer(offsets, np.int64)[pieces.offsets].tolist(), data.to_pybytes()
+        return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
 
 
 class Lattice:
-    """The pieces that may begin at each position of several texts, and the weight of all that can follow."""
+    """The pieces that may begin at each position of several texts, with their chances.
+
+    Words repeat, so pieces are looked up and weighed once for each different word. The
+    words' characters lie in blocks by their distance from the word's end, longer words
+    first: a step of n characters leads n blocks back, to the same place in the block.
+    `place` leads from a position in the texts to its character in the blocks.
+    """
 
     def __init__(self, model: PieceModel, texts: list[str]):
         self.model = model
@@ -108,81 +119,80 @@ class Lattice:
         self.codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
         size = len(self.codes)
         space, newline = self.codes == ord(SPACE), self.codes == NEWLINE
-        first = newline | space
-        first[1:] &= ~space[:-1] | newline[1:]
-        first[1:] |= newline[:-1]
-        first[self.ends[self.ends < size]] = True
-        first[:1] = True
-        starts = np.flatnonzero(first)
-        inside = np.arange(size) - np.repeat(starts, np.diff(starts, append=size))
-        self.starts = np.flatnonzero(inside % LONGEST_WORD == 0)
-        self.word_end = np.repeat(np.append(self.starts[1:], size), np.diff(self.starts, append=size)) if size else starts
+        self.begins = np.ones(size + 1, bool)
+        self.begins[1:size] = space[1:] & ~space[:-1] | newline[1:] | newline[:-1]
+        self.begins[self.ends] = True
+        bounds = np.flatnonzero(self.begins)
+        for n in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
+            self.begins[bounds[n]:bounds[n + 1]:LONGEST_WORD] = True
+        bounds = np.flatnonzero(self.begins)
+        self.starts = bounds[:-1]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [
+            None, pa.py_buffer(bounds * 4), pa.py_buffer(self.codes)]).dictionary_encode()
+        sizes = pc.binary_length(words.dictionary).to_numpy() // 4
+        longer_first = np.argsort(-sizes, kind="stable")
+        rank = np.empty_like(longer_first)
+        rank[longer_first] = np.arange(len(sizes))
+        # words that reach each distance, and where the distance's block begins; block 0 is the words' ends
+        self.reach = np.searchsorted(-sizes[longer_first], -np.arange(LONGEST_WORD + 1), "right")
+        self.blocks = np.cumsum(self.reach) - self.reach
+        left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(size)
+        self.place = self.blocks[left] + np.repeat(rank[words.indices], np.diff(bounds))
         self._find_pieces()
         self._weigh()
 
     def _find_pieces(self) -> None:
-        model, size = self.model, len(self.codes)
-        self.ids = np.full((model.longest + 1, size), -1, np.int32)
-        self.weights = np.zeros((model.longest + 1, size), np.float32)
-        at, hashes = np.arange(size), np.zeros(size, np.uint64)
+        """Fill `ids` and `chances`, the pieces' own for now, by piece length - 1 and character."""
+        model, size = self.model, int(self.reach.sum())
+        codes = np.zeros(size, np.uint32)
+        codes[self.place] = self.codes
+        following = np.arange(size) - np.repeat(np.append(0, self.reach[:-1]), self.reach)
+        self.ids = np.full((model.longest, size), -1, np.int32)
+        self.chances = np.zeros((model.longest, size))
+        at = last = np.arange(self.reach[0], size)
+        hashes = np.zeros(len(at), np.uint64)
         for length in range(1, model.longest + 1):
-            hashes = extended(hashes, self.codes[at + length - 1])
+            hashes = extended(hashes, codes[last])
             ids = model.find(hashes)
-            self.ids[length, at] = ids
-            self.weights[length, at] = np.where(ids >= 0, model.chance[ids], 0)
-            alive = model.beginnings[hashes >> SLOT_SHIFT] & (at + length < self.word_end[at])
-            at, hashes = at[alive], hashes[alive]
-        spelled = self.ids[1] < 0
-        self.weights[1, spelled] = model.rarest
+            found = ids >= 0
+            self.ids[length - 1, at[found]] = ids[found]
+            self.chances[length - 1, at[found]] = model.chance[ids[found]]
+            last = following[last]
+            alive = model.beginnings[hashes >> SLOT_SHIFT] & (last >= self.reach[0])
+            at, last, hashes = at[alive], last[alive], hashes[alive]
+        self.chances[0, self.ids[0] < 0] = model.rarest
 
     def _weigh(self) -> None:
-        """Sum over all segmentations of a word's rest, from its end backwards, all words together."""
-        size = len(self.codes)
-        self.rest = np.ones(size + self.model.longest + 1)
-        left = (self.word_end - np.arange(size)).astype(np.uint8)  # small integers sort faster
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, LONGEST_WORD + 2))
+        """Turn pieces' own chances into those of being next, by the weight of all that can follow them in the word."""
+        rest = np.ones(self.chances.shape[1])
         for distance in range(1, LONGEST_WORD + 1):
-            at = order[bounds[distance - 1]:bounds[distance]]
-            if not len(at):
-                continue
-            total = np.zeros(len(at))
-            for length in range(1, min(distance, self.model.longest) + 1):
-                total += self.weights[length, at] * (1.0 if length == distance else self.rest[at + length])
-            self.rest[at] = total
-        # where a word ends, nothing is left of it, although the next one begins there
-        self.after = self.rest.copy()
-        self.after[self.starts] = 1
-
-    def share(self, at: int | np.ndarray, length: int | np.ndarray) -> np.ndarray:
-        """Weight of the paths that go on with a piece of this length; 0 beyond the word."""
-        return self.weights[length, at] * self.after[at + length]
+            n, start = self.reach[distance], self.blocks[distance]
+            block = self.chances[:distance, start:start + n]
+            for length, shares in enumerate(block, 1):
+                shares *= rest[self.blocks[distance - length]:][:n]
+            rest[start:start + n] = block.sum(0)
+            block /= rest[start:start + n]
 
     def walk(self, at: np.ndarray, uniform: np.ndarray, lengths: np.ndarray) -> None:
         """Segment the words' rests from these positions at random; writes each piece's length at its start."""
         while len(at):
-            left = uniform[at] * self.rest[at]
-            chosen = np.zeros(len(at), np.int64)
-            open_ = np.arange(len(at))
-            last = np.zeros(len(at), np.int64)
-            for length in range(1, self.model.longest + 1):
-                here = at[open_]
-                share = self.share(here, length)
-                last[open_[share > 0]] = length
-                taken = left[open_] < share
-                chosen[open_[taken]] = length
-                left[open_] -= share
-                open_ = open_[~taken & (here + length < self.word_end[here])]
-                if not len(open_):
+            chosen = np.ones(len(at), np.int64)
+            # a little under 1, so that rounding leaves no draw beyond the last piece
+            open_, here, left = np.arange(len(at)), self.place[at], uniform[at] * (1 - 1e-12)
+            for length, chances in enumerate(self.chances, 1):
+                left = left - chances[here]
+                beyond = np.flatnonzero(left >= 0)
+                if not len(beyond):
                     break
-            chosen = np.where(chosen == 0, last, chosen)  # rounding left a crumb at the end of the scale
+                open_, here, left = open_[beyond], here[beyond], left[beyond]
+                chosen[open_] = length + 1
             lengths[at] = chosen
-            ends = at + chosen
-            at = ends[ends < self.word_end[at]]
+            at = at + chosen
+            at = at[~self.begins[at]]
 
     def piece_ids(self, lengths: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces at these positions, and how many each has: characters without a piece have their bytes."""
-        ids = self.ids[lengths[at], at]
+        ids = self.ids[lengths[at] - 1, self.place[at]]
         spelled = ids < 0
         sizes = np.ones(len(ids), np.int64)
         letters = [chr(c).encode() for c in self.codes[at[spelled]]]
@@ -233,11 +243,9 @@ class TextSampler:
         lattice, own = self.lattice, self.drawn[source][0]
         taken = int(own[place - self.start])
         barred = barred | {taken}
-        sizes = np.arange(1, min(lattice.model.longest, int(lattice.word_end[place]) - place) + 1)
-        shares = lattice.share(place, sizes)
-        self.fork = (place, barred, barred_chance + float(shares[taken - 1] / lattice.rest[place]))
-        shares[[n - 1 for n in barred]] = 0
-        scale = np.cumsum(shares)
+        chances = lattice.chances[:, lattice.place[place]]
+        self.fork = (place, barred, barred_chance + float(chances[taken - 1]))
+        scale = np.cumsum([0 if n in barred else chance for n, chance in enumerate(chances.tolist(), 1)])
         if not scale[-1]:
             return self.branch(lengths)
         length = int(np.searchsorted(scale, self.rng.random() * scale[-1], "right")) + 1
@@ -272,7 +280,7 @@ def sampled(model: PieceModel, texts: list[str], keys: list[int | None], samples
         going = still
         lattice.walk(np.concatenate([np.zeros(0, np.int64), *todo]), uniform, lengths)
         at = np.flatnonzero(lengths)
-        chances = lattice.share(at, lengths[at]) / lattice.rest[at]
+        chances = lattice.chances[lengths[at] - 1, lattice.place[at]]
         logs = np.log(chances)
         ids, sizes = lattice.piece_ids(lengths, at)
         id_ends = np.append(0, np.cumsum(sizes))
@@ -302,16 +310,17 @@ def sample_segmentations(docs: DataFrame, model_path: str, samples: int = 2, see
         model = PieceModel(model_path)
         names = ["doc_id", "sample", "n_pieces", "log_probability", "log_inclusion", "round_trip", "pieces"]
         for batch in batches:
-            for start, stop in slices(batch["text"], SLICE_BYTES):
+            for start, stop in slices(batch["text"]):
                 texts, keys = batch["text"][start:stop].to_pylist(), batch["doc_id"][start:stop].to_pylist()
                 rows = list(sampled(model, texts, keys, samples, seed))
                 sizes = [len(r[4]) for r in rows]
                 pieces = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
                                                   pa.array(np.concatenate([r[4] for r in rows]), pa.int32()))
+                round_trip = [text == texts[r[0]] for text, r in zip(model.decode(pieces), rows)]
                 yield pa.record_batch([
                     pa.array([keys[r[0]] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
                     pa.array(sizes, pa.int32()), pa.array([r[2] for r in rows]), pa.array([r[3] for r in rows]),
-                    pa.array([model.decode(r[4].tolist()) == texts[r[0]] for r in rows]), pieces], names)
+                    pa.array(round_trip), pieces], names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), body().alias("text")).mapInArrow(
         sample, "doc_id long, sample int, n_pieces int, log_probability double, log_inclusion double, "

@@ -100,7 +100,7 @@ def test_segmentations_are_distinct_exact_and_follow_the_lattice(spark, odd):
     lattice = segmentation.Lattice(model, ["then"])
     best = max(set(draws[::2]), key=draws[::2].count)
     assert len(best) == 1  # the whole word is a piece
-    assert abs(draws[::2].count(best) / 2000 - lattice.share(0, 5) / lattice.rest[0]) < 0.03
+    assert abs(draws[::2].count(best) / 2000 - lattice.chances[4, lattice.place[0]]) < 0.03
 
 
 def test_archives_round_trip(spark):
