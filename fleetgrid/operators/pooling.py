@@ -183,5 +183,5 @@ def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
 
 
 def pickup_messages(pickups: DataFrame) -> DataFrame:
-    """Pickups as JSON messages {destination, orders: [{id, name}]}."""
-    return pickups.select("first_order_id", F.to_json(F.struct("destination", "orders")).alias("value"))
+    """Pickups as JSON messages {destination, orders: [{id, name}]}; a missing name is null."""
+    return pickups.select(F.to_json(F.struct("destination", "orders"), {"ignoreNullFields": "false"}).alias("value"))

@@ -91,6 +91,30 @@ def delay_distribution_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s
                           *[analytics.nearest_rank(F.col("h"), F.col("total"), p).alias(f"p{p}") for p in (50, 90, 99)])
 
 
+def delay_updates_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
+    """A delay window's first result and one more after each allowed late arrival.
+
+    An arrival is late for a window that an earlier arrival has already closed. Punctual
+    arrivals are counted per delay; only late ones, a few seconds' worth, stay single rows.
+    """
+    rows, in_range = _touched(ctx, size_s)
+    rows = (rows.filter(F.col("scheduled_arrival").isNotNull()).dropDuplicates(["seq"])
+            .select("seq", "event_time", "_seen", geocell("latitude", "longitude").alias("geocell"),
+                    delay_minutes("event_time", "scheduled_arrival").alias("value")))
+    windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
+    late = F.unix_micros("window_end") - 1000 <= F.unix_micros("_seen") - WATERMARK_DELAY_S * 1_000_000
+    counts = windows.groupBy("window_end", "geocell", "value", F.when(late, F.col("seq")).alias("late_seq")).agg(
+        F.count(F.lit(1)).alias("n"))
+    updates = (counts.groupBy("window_end", "geocell")
+               .agg(F.array_sort(F.collect_list(F.struct("value", "n", "late_seq"))).alias("all"))
+               .withColumn("late_seq", F.explode(F.array_distinct("all.late_seq")))
+               .withColumn("h", F.filter("all", lambda part: part["late_seq"].isNull() | F.coalesce(
+                   part["late_seq"] <= F.col("late_seq"), F.lit(False))))
+               .withColumn("total", F.aggregate("h", F.lit(0).cast("long"), lambda total, part: total + part["n"])))
+    return updates.select("window_end", "geocell", "late_seq",
+                          *[analytics.nearest_rank(F.col("h"), F.col("total"), p).alias(f"p{p}") for p in (50, 90, 99)])
+
+
 def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, lateness_s=0):
     stops = trips.final_stop_cells(trip_table)
 
@@ -160,12 +184,12 @@ def delay_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delay_distribution_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every version of every delay window the stream job wrote (the refinements the map gets)."""
-    from fleetgrid.streaming.runner import all_results
-    delay_distribution_job(spark, base_dir)
-    folder = job_folder(spark, "delay_distribution", os.path.abspath(base_dir))
-    from fleetgrid.plans.telemetry import delay_distribution
-    return all_results(spark, folder, lambda: delay_distribution(spark, base_dir).schema)
+    """Stream job: delay percentiles per window and cell, given out again after each allowed late arrival.
+
+    `late_seq` is the arrival that caused the result, null for the window's first one.
+    """
+    return _run(spark, base_dir, "stop_arrivals", "delay_updates", delay_updates_step, ["window_end"],
+                lambda: "window_end timestamp, geocell long, late_seq long, p50 long, p90 long, p99 long")
 
 
 def final_stop_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,7 +314,7 @@ def ride_pooling_job(spark: SparkSession, base_dir: str) -> DataFrame:
     result = _run(spark, base_dir, "ride_orders", "ride_pooling", ride_pooling_step, ["destination"],
                   lambda: ride_pooling(spark, base_dir).schema).select(*[f.name for f in pooling.PICKUP_SCHEMA.fields])
     folder = job_folder(spark, "ride_pooling", os.path.abspath(base_dir))
-    pooling.pickup_messages(result).write.mode("overwrite").json(os.path.join(folder, "pickup_messages"))
+    pooling.pickup_messages(result).write.mode("overwrite").text(os.path.join(folder, "pickup_messages"))
     return result
 
 
@@ -364,10 +388,10 @@ def publish(df: DataFrame, handler: Callable[[list], None]) -> None:
 
 
 def event_count_job(spark: SparkSession, base_dir: str,
-                    callback: Callable[[list], None] | None = None, console: bool = False) -> DataFrame:
+                    callback: Callable[[list], None] | None = None, console: bool = True) -> DataFrame:
     """Stream job: counts per type and mode in tumbling 5, 10, 30 s windows with a text line.
 
-    The 10 s lines go to the console and the 30 s lines to `callback` when given.
+    The 10 s lines go to the console, unless `console` is off, and the 30 s lines to `callback` when given.
     """
     def deliver(batch_id: int, result: DataFrame) -> None:
         if console:
@@ -565,21 +589,23 @@ LIVE_JOBS = {
 }
 
 
-def start_analytics(spark: SparkSession, base_dir: str, every_s: int = 5, max_files_per_trigger: int = 1) -> list:
+def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
+                    max_files_per_trigger: int | None = 1) -> list:
     """Start the analytics stream jobs on a processing-time trigger and return the running queries.
 
+    Without `every_s` each ends when it has read all input there is.
     They share job folders with the `*_job` functions, so a restart resumes from
     the same checkpoints, gate state and results.
     """
-    from fleetgrid.streaming.runner import run_gated
     queries = []
     for name, (table, folder_name, make_step) in LIVE_JOBS.items():
         folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
         stream = stream_table(spark, base_dir, table, max_files_per_trigger)
         queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),
-                                 until_done=False, every_s=every_s))
+                                 wait=False, every_s=every_s))
     return queries
 
+
 ANALYTICS_JOBS = {
     "vehicle-distribution": vehicle_distribution_job,
     "delay-distribution": delay_distribution_job,
@@ -591,11 +617,17 @@ ANALYTICS_JOBS = {
 
 
 def analytics_entry_point(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run every analytics stream job from one call; each resumes from its own job folder.
+    """Run all analytics stream jobs at the same time; each resumes from its own job folder.
 
     Returns one row per job with the number of final result rows.
     """
-    rows = []
-    for name, job in ANALYTICS_JOBS.items():
-        rows.append((name, job(spark, base_dir).count()))
+    queries = start_analytics(spark, base_dir, every_s=None, max_files_per_trigger=None)
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    # the input is read by now, so each job only hands out its results
+    rows = [(name, job(spark, base_dir).count()) for name, job in ANALYTICS_JOBS.items()]
     return spark.createDataFrame(rows, "job string, result_rows long")

@@ -103,8 +103,8 @@ def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str
 
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
-              order: str = "seq", until_done: bool = True, every_s: int = 5):
-    """Start (and by default finish, with availableNow) a gated stream job."""
+              order: str = "seq", wait: bool = True, every_s: int | None = None):
+    """Start a gated stream job: to the end of the available input, or again `every_s` seconds for ever."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # the batch is read by several actions below; keep it for this call only
@@ -131,26 +131,18 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
 
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", os.path.join(folder, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime=f"{every_s} seconds")
+    writer = writer.trigger(availableNow=True) if every_s is None else writer.trigger(processingTime=f"{every_s} seconds")
     query = writer.start()
-    if until_done:
+    if wait:
         query.awaitTermination()
     return query
 
 
 def final_results(spark: SparkSession, folder: str, version_key: list[str],
-                  schema: Callable[[], T.StructType]) -> DataFrame:
+                  schema: Callable[[], T.StructType | str]) -> DataFrame:
     """Each result key group's rows from the latest batch that computed the group."""
     try:
         res = spark.read.parquet(os.path.join(folder, "results"))
     except AnalysisException:
         return spark.createDataFrame([], schema())
     return latest_versions(spark, folder, res, version_key)
-
-
-def all_results(spark: SparkSession, folder: str, schema: Callable[[], T.StructType]) -> DataFrame:
-    """Every version written, with its batch id (the firings of a job)."""
-    try:
-        return spark.read.parquet(os.path.join(folder, "results"))
-    except AnalysisException:
-        return spark.createDataFrame([], schema())

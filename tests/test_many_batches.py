@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import positions
+from builders import EPOCH, arrivals, at, positions
+from fleetgrid.operators.pooling import pickup_messages
 from fleetgrid.operators.profiling import minute_counts
 from fleetgrid.sources.feed import classify, normalized, positions as typed_positions
 from fleetgrid.sources.tables import FEED_MESSAGES, RECORDINGS, stream_table
@@ -80,3 +81,30 @@ def test_an_overflowing_heading_reads_as_missing(spark):
     parsed = typed_positions(normalized(classify(feed)))
     assert [r.heading for r in parsed.collect()] == [0]
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_late_arrival_gives_its_closed_window_out_again(spark, tmp_path, files):
+    rows = arrivals(spark, [dict(seq=q, t=t, scheduled=EPOCH) for q, t in ((1, 20), (2, 312), (3, 295))])
+    for n in range(files):
+        append(spark, tmp_path, "stop_arrivals", rows if files == 1 else rows.filter(F.col("seq") == n + 1), None)
+        got = jobs.delay_distribution_updates(spark, str(tmp_path)).collect()
+    closed = [tuple(r[2:]) for r in got if r.window_end == at(310)]
+    assert sorted(closed, key=str) == [(3, 0, 4, 4), (None, 0, 0, 0)]
+    assert [r.late_seq for r in got if r.window_end != at(310)].count(None) == len(got) - 2
+    final = {(r.window_end, r.geocell): tuple(r[2:]) for r in jobs.delay_distribution_job(spark, str(tmp_path)).collect()}
+    last = {}
+    for r in sorted(got, key=lambda r: r.late_seq or 0):
+        last[r.window_end, r.geocell] = tuple(r[3:])
+    assert last == final
+
+
+def test_all_analytics_run_together_and_resume(spark, small):
+    first = dict(map(tuple, jobs.analytics_entry_point(spark, small).collect()))
+    assert set(first) == set(jobs.LIVE_JOBS) and first["vehicle-distribution"] > 0
+    assert dict(map(tuple, jobs.analytics_entry_point(spark, small).collect())) == first
+
+
+def test_pickup_messages_keep_missing_names(spark):
+    pickups = spark.createDataFrame([("Harbour", [("a", None)])], "destination string, orders array<struct<id:string,name:string>>")
+    assert pickup_messages(pickups).first()[0] == '{"destination":"Harbour","orders":[{"id":"a","name":null}]}'
