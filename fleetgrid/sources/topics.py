@@ -27,9 +27,8 @@ def read_topic(spark: SparkSession, servers: str, topic: str | None = None, patt
 
 
 def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Append (seq, value) messages to a topic, at least once."""
-    out = df.select(F.col("seq").cast("string").alias("key"), "value")
-    return (out.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    """Append the `value` column to a topic as messages without keys, at least once."""
+    return (df.select("value").writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("topic", topic).option("checkpointLocation", checkpoint).start())
 
 
