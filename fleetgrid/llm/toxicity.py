@@ -25,9 +25,14 @@ LEXICON = (
     "imbécile jerk loser lowlife maggot miserable moron parasite pathetic pig repulsive retard scum shameful sleazebag "
     "stupid stupide subhuman trash ugly useless vermin weakling worthless wretched abschaum connard crétin"
 ).split()
-# everyday words one edit away from an insult
+# everyday words and names of these languages one edit away from an insult
 INNOCENT = frozenset(
-    "brash closer crash crow crown idiom laser leper looser loses lover lower moon poser thrash verein".split())
+    "apathetic aitch batch birch blown bonnard boron botch brash break butch cheep closer coser crash creak creatin creed "
+    "creek creel creen creer crees cretan cretic crown degenerated ditch doser fermin fifth filch firth fitch flown fread "
+    "fuseless garage hideout hideouts hitch hoser howard idiom idioma idiomen laser leser loger loner loper looser "
+    "loses louer lover lower loyer löser magot margot miserably misérable mitch moran mormon moroni moros morton moser "
+    "myron petard pitch poser rainless regard regenerate renard retardo retched revulsive reward termin thrash tilth toser "
+    "toward trach trish userless verein vermis witch wreak wrenched".split())
 QUOTES = frozenset("\"'“”„«»‘’`")
 REPORTING = frozenset("called calls said says wrote writes quote quoted quotes word term phrase means meaning defined "
                       "definition nannte sagte wort dijo palabra dit mot".split())
@@ -36,7 +41,8 @@ PUNCTUATION = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97),
 LONGEST_KNOWN = 300_000
 WINDOW = 8
 FIT_ROWS = 20_000
-FEATURES = ["evidence", "strongest", "density"]
+FEATURES = ["evidence", "strongest", "density"]  # of exact hits, then the same of misspelled ones
+MISSPELLED = 0.8
 
 
 class LexiconAutomaton:
@@ -116,37 +122,51 @@ def context_weight(tokens: list[str], at: int) -> float:
     return weight
 
 
-def toxic_signs(terms: list[str] = LEXICON) -> Column:
-    """The FEATURES of the text column as an array of doubles."""
+class HitFinder:
+    """Edits between a token and the nearest insult, remembered by token. Words in `ordinary` are only insults if spelled as one."""
+
+    def __init__(self, terms: list[str], ordinary: frozenset[str]):
+        self.automaton = LexiconAutomaton([t.lower() for t in terms])
+        self.ordinary = ordinary
+        self.known: dict[str, int | None] = {}
+
+    def hits(self, tokens: set[str]) -> dict[str, int]:
+        if len(self.known) > LONGEST_KNOWN:
+            self.known.clear()
+        found = {}
+        for token in tokens:
+            if token in self.known:
+                edits = self.known[token]
+            else:
+                plain = token.strip(PUNCTUATION)
+                edits = self.automaton.distance(plain)
+                if edits and plain in self.ordinary:
+                    edits = None
+                self.known[token] = edits
+            if edits is not None:
+                found[token] = edits
+        return found
+
+
+def toxic_signs(terms: list[str] = LEXICON, ordinary: frozenset[str] = INNOCENT) -> Column:
+    """The FEATURES of the text column's exact hits and then of its misspelled ones, as an array of doubles."""
     @F.pandas_udf("array<double>")
     def signs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = LexiconAutomaton([t.lower() for t in terms])
-        known: dict[str, int | None] = {}
+        finder = HitFinder(terms, ordinary)
 
         def features(text: str) -> list[float]:
             tokens = text.lower().split()
-            words = set(tokens)
-            hits = {}
-            for word in words:
-                if word in known:
-                    found = known[word]
-                else:
-                    plain = word.strip(PUNCTUATION)
-                    found = None if plain in INNOCENT else automaton.distance(plain)
-                    known[word] = found
-                if found is not None:
-                    hits[word] = found
-            if len(known) > LONGEST_KNOWN:
-                known.clear()
+            hits = finder.hits(set(tokens))
             if not hits:
-                return [0.0] * len(FEATURES)
-            total = strongest = 0.0
+                return [0.0] * 2 * len(FEATURES)
+            total, strongest = [0.0, 0.0], [0.0, 0.0]
             for at, word in enumerate(tokens):
                 if word in hits:
-                    weight = (1.0 if hits[word] == 0 else 0.8) * context_weight(tokens, at)
-                    total += weight
-                    strongest = max(strongest, weight)
-            return [min(total, 5.0), min(strongest, 1.0), min(total * 20 / len(tokens), 1.0)]
+                    kind = int(hits[word] > 0)
+                    weight = (MISSPELLED if kind else 1.0) * context_weight(tokens, at)
+                    total[kind] += weight
+                    strongest[kind] = max(strongest[kind], weight)
+            return [x for t, s in zip(total, strongest) for x in (min(t, 5.0), min(s, 1.0), min(t * 20 / len(tokens), 1.0))]
 
         for texts in batches:
             yield texts.map(features)
@@ -154,33 +174,70 @@ def toxic_signs(terms: list[str] = LEXICON) -> Column:
     return signs(body())
 
 
+def misspelled_hits(terms: list[str] = LEXICON) -> Column:
+    """The different words of the text column that are taken for misspelled insults."""
+    @F.pandas_udf("array<string>")
+    def words(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = HitFinder(terms, INNOCENT)
+        for texts in batches:
+            yield texts.map(lambda text: sorted({
+                token.strip(PUNCTUATION) for token, edits in finder.hits(set(text.lower().split())).items() if edits}))
+
+    return words(body())
+
+
 def training_row(doc_id: str, fold: int) -> Column:
     """Whether a row may be learned from: its id's checksum leaves another remainder than the held-out fold."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) != fold
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0, fit_rows: int = FIT_ROWS) -> Column:
-    """The score as a column expression over `signs`, fitted on at most `fit_rows` labelled rows spread over all.
+def ordinary_words(docs: DataFrame, labels: DataFrame, fold: int = 0) -> frozenset[str]:
+    """INNOCENT and the seeming misspellings that more clean than toxic training rows hold, two clean ones at least.
+
+    All labelled rows outside the held-out fold count. There are only so many words one edit away from the lexicon.
+    """
+    labelled = labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic")) \
+        .filter(training_row("labelled", fold) & F.col("toxic").isin(0, 1))
+    clean, toxic = F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)
+    found = (
+        docs.filter(training_row("doc_id", fold)).select("doc_id", F.explode(misspelled_hits()).alias("word"))
+        .join(labelled, F.col("doc_id") == F.col("labelled"))
+        .groupBy("word").agg(clean.alias("clean"), toxic.alias("toxic"))
+        .filter("clean >= 2 and clean > toxic").select("word")
+    )
+    return INNOCENT | {row.word for row in found.collect()}
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0, fit_rows: int = FIT_ROWS) -> tuple[Column, Column]:
+    """The signs of the text column, and the score as an expression over a column `signs` that holds them.
 
-    Without labels of both kinds the strongest hit itself is the score.
+    Fitted on at most `fit_rows` labelled rows spread over all. Misspelled hits have their own
+    weights, which stay near those of exact hits unless the labels speak against it. Without
+    labels of both kinds the strongest hit itself is the score.
     """
+    signs = toxic_signs(ordinary=ordinary_words(docs, labels, fold))
     sample = (
         labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("double").alias("label"))
         .filter(training_row("labelled", fold) & F.col("label").isin(0.0, 1.0))
         .orderBy(F.xxhash64("labelled"), "labelled").limit(fit_rows)
     )
+    n = len(FEATURES)
+    exact, misspelled = F.slice("signs", 1, n), F.slice("signs", n + 1, n)
+    either = F.zip_with(exact, misspelled, lambda a, b: a + b)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")) \
-        .select("label", array_to_vector(toxic_signs()).alias("features")).persist()
+        .select("label", signs.alias("signs")) \
+        .select("label", array_to_vector(F.concat(either, misspelled)).alias("features")).persist()
     kinds = rows.select("label").distinct().count()
     if kinds < 2:
         rows.unpersist()
-        return F.col("signs")[1]
+        return signs, F.greatest(F.col("signs")[1], F.col("signs")[n + 1])
     model = LogisticRegression(regParam=0.01, standardization=True).fit(rows)
     rows.unpersist()
+    shared, extra = model.coefficients[:n], model.coefficients[n:]
     total = F.lit(float(model.intercept))
-    for i, weight in enumerate(model.coefficients):
+    for i, weight in enumerate([*shared, *(shared + extra)]):
         total = total + F.col("signs")[i] * float(max(weight, 0.0))  # a further insult never lowers a score
-    return 1 / (1 + F.exp(-total))
+    return signs, 1 / (1 + F.exp(-total))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0) -> DataFrame:
@@ -189,9 +246,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0) -> DataFra
     Only the text decides a score. Null and empty texts get the score of a text without
     insults. Repeated rows give repeated results; an empty table gives an empty result.
     """
-    score = fit_toxicity(docs, labels, fold)
+    signs, score = fit_toxicity(docs, labels, fold)
     return (
-        docs.select("doc_id", toxic_signs().alias("signs")).withColumn("score", score)
+        docs.select("doc_id", signs.alias("signs")).withColumn("score", score)
         .select("doc_id", (~F.coalesce(training_row("doc_id", fold), F.lit(True))).alias("held_out"), "score",
                 (F.col("score") >= 0.5).cast("int").alias("predicted"))
     )
@@ -199,5 +256,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: int = 0) -> DataFra
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` whose text scores under 0.5."""
-    score = fit_toxicity(docs, labels)
-    return docs.withColumn("signs", toxic_signs()).filter(score < 0.5).drop("signs")
+    signs, score = fit_toxicity(docs, labels)
+    return docs.withColumn("signs", signs).filter(score < 0.5).drop("signs")

@@ -85,6 +85,31 @@ def test_toxicity_separates_held_out_rows(spark, odd):
     assert [0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, labels.limit(0)).collect()] == [True] * len(ODD_TEXTS)
 
 
+def test_ordinary_prose_is_not_toxic(spark):
+    """Everyday words one edit away from an insult are none; misspelled insults still are."""
+    random.seed(3)
+    prose = [
+        "They walked toward the river after lunch and sat down on the bench near the old mill.",
+        "The fifth batch of letters was flown in, and the wind had blown the garage door open by the creek.",
+        "After the break the players returned to the pitch, and a child dressed as a witch waved from the ditch.",
+        "Howard kept his regard for Margot, who had wrenched the crown from the hideout as a reward.",
+    ]
+    rows, labels = [], []
+    for i in range(400):
+        words = random.choices("river stone market window garden letter".split(), k=30)
+        if i % 4 == 0:
+            words[random.randrange(30)] = random.choice(["idiot", "stupid", "moron!"])
+        elif i % 4 == 1:
+            words[3] = "Clowny"  # a made-up place name that only the labels show to be harmless
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 4 == 0)))
+    rows += [(1000 + i, text) for i, text in enumerate([*prose, "The road to Clowny is long."])]
+    rows += [(2000, "you are such an idiott and everyone here knows it"), (2001, "what a stuppid thing to say to them")]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).filter("doc_id >= 1000").collect()}
+    assert got == {1000: 0, 1001: 0, 1002: 0, 1003: 0, 1004: 0, 2000: 1, 2001: 1}
+
+
 def test_quoted_insults_weigh_less():
     quoted, direct = 'he quoted the word "idiot" there'.split(), "you are an idiot there".split()
     assert toxicity.context_weight(quoted, 4) < 1 < toxicity.context_weight(direct, 3)
