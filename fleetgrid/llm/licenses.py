@@ -1,13 +1,15 @@
 """Licence texts and notices in documents, found by their likeness to templates.
 
 Text and templates are reduced to lower-case words. A passage is compared with a template
-by the Dice coefficient of their word bigrams: twice the shared ones over all. Sizes alone
-bound it, so templates much shorter or longer than the passage are never compared.
+by the Dice coefficient of their word bigrams: twice the shared ones over all. Passages
+begin and end anywhere, inside a line or some lines apart. Only texts that hold one of a
+template's telling bigrams, without which no passage is like it, are searched for it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,13 +20,21 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.staging import body
 
 LIKENESS = 0.8
-WORD = re.compile(r"\w+(?:\.\d+)*")
-
-# public licence notices, by SPDX identifier; several wordings of one licence are several entries
+WORD = re.compile(r"\w+(?:\.[1-9]\d*)*")  # 2.1 is one word, and 2.0 begins with the word 2
+REQUIRED = re.compile(r"\{(.*?)\}")
+
+# the disclaimer that follows is the same in all BSD licences
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+# public licence notices, by SPDX identifier; several wordings of one licence are several entries.
+# Phrases in braces name the licence: a passage without them is of another one.
 TEMPLATES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the terms of the MIT license."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
+    ("MIT", "This project is licensed under the terms of the {MIT license}."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -32,25 +42,32 @@ TEMPLATES = [
             "notice and this permission notice shall be included in all copies or substantial portions of the Software."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2}.0."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2}.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the "
-                         "License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General "
+                "Public License version 2} as published by the Free Software Foundation."),
+    ("GPL-2.0", "This work is licensed under the {GNU General Public License, version 2}."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2}.0."),
+    ("BSD-3-Clause", "Use of this source code is governed by a {BSD-style license} that can be found in the LICENSE file."),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "{endorse or promote products} derived from this software without specific prior written permission."),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
+    ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("CC-BY-NC-4.0", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {licence}}} as "
+             f"published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) "
+             "{any later version}.")
+      for name, licence, version in [
+          ("GPL-2.0-or-later", "General Public License", "2"), ("GPL-3.0-or-later", "General Public License", "3"),
+          ("LGPL-2.0-or-later", "Library General Public License", "2"), ("LGPL-2.1-or-later", "Lesser General Public License", "2.1"),
+          ("LGPL-3.0-or-later", "Lesser General Public License", "3"), ("AGPL-3.0-or-later", "Affero General Public License", "3")]),
 ]
 
 
@@ -58,56 +75,79 @@ def bigrams(words: list[str]) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
-def dice(a: Counter, b: Counter) -> float:
-    return 2 * sum((a & b).values()) / (a.total() + b.total())
+class Template:
+    """The bigrams of a notice, those that name the licence, and some of which every passage like it has at least one."""
+
+    def __init__(self, name: str, text: str, likeness: float):
+        text = text.lower()
+        self.name, self.pairs = name, bigrams(WORD.findall(text))
+        self.size = self.pairs.total()
+        self.required = {pair for phrase in REQUIRED.findall(text) for pair in bigrams(WORD.findall(phrase))}
+        # a passage holds at least its shared bigrams, which bounds their number and its length
+        self.fewest = self.size * likeness / (2 - likeness)
+        self.longest = self.size * (2 - likeness) / likeness
+        rarest = sorted(self.required or self.pairs, key=lambda pair: (-len(pair[0]) - len(pair[1]), pair))
+        self.telling = set(rarest[:1])
+        if not self.required:
+            for pair in rarest:
+                if self.size - sum(self.pairs[p] for p in self.telling) < self.fewest:
+                    break
+                self.telling.add(pair)
 
 
 class LicenceMatcher:
-    """Compares passages with the templates whose size allows a match."""
+    """Finds the passages of a text that are like a template."""
 
     def __init__(self, templates: list[tuple[str, str]], likeness: float):
         self.likeness = likeness
-        self.templates = [(name, bigrams(WORD.findall(text.lower()))) for name, text in templates]
-        self.known = {pair for _, pairs in self.templates for pair in pairs}
-        self.first_words = {a for a, _ in self.known}
-
-    def nearest(self, words: list[str]) -> tuple[float, str] | None:
-        """The best template for a passage; the alphabetically first of equals."""
-        size = len(words) - 1
-        # Dice is at most 2 * smaller / (smaller + larger)
-        bound = self.likeness / (2 - self.likeness)
-        fitting = [(n, t) for n, t in self.templates if min(size, t.total()) >= bound * max(size, t.total())]
-        if size < 1 or not fitting:
-            return None
-        own = bigrams(words)
-        score, name = min((-dice(own, t), n) for n, t in fitting)
-        return (-score, name) if -score >= self.likeness else None
+        self.templates = [Template(name, text, likeness) for name, text in templates]
+        self.telling = {pair for template in self.templates for pair in template.telling}
+
+    def passages(self, template: Template, pairs: list[tuple[str, str]]) -> Iterator[tuple[int, int, int, str, float]]:
+        """(-lead, first, end, name, likeness) of the best passage from each shared bigram on; lead is shared less unshared ones."""
+        shared_at = [i for i, pair in enumerate(pairs) if pair in template.pairs]
+        done = 0
+        for n, first in enumerate(shared_at):
+            last = bisect_left(shared_at, first + template.longest)
+            if first < done or last - n < template.fewest:
+                continue
+            seen: Counter = Counter()
+            shared, best = 0, None
+            for at in shared_at[n:last]:
+                seen[pairs[at]] += 1
+                if seen[pairs[at]] > template.pairs[pairs[at]]:
+                    continue
+                shared += 1
+                both = at + 1 - first + template.size
+                lead = 3 * shared - both
+                if 2 * shared >= self.likeness * both and (not best or -lead < best[0]) and template.required <= seen.keys():
+                    best = (-lead, first, at + 1, template.name, 2 * shared / both)
+            if best:
+                yield best
+                if best[4] == 1:
+                    done = best[2]
 
     def scan(self, text: str) -> list[dict]:
-        """Licences of a text with their line numbers. Neighbouring lines made of licence wording are one passage too."""
+        """Licences of a text with their line numbers. Of passages that overlap, the one with the largest lead counts."""
+        text = text.lower()
+        words = WORD.findall(text)
+        if self.telling.isdisjoint(zip(words, words[1:])):
+            return []
+        pairs = list(zip(words, words[1:]))
+        present = self.telling.intersection(pairs)
+        near = sorted(p for t in self.templates if not present.isdisjoint(t.telling) for p in self.passages(t, pairs))
+        if not near:
+            return []
+        starts = [word.start() for word in WORD.finditer(text)]
+        taken = bytearray(len(words))
         found = []
-        passage: list[str] = []
-        began = lines_in = 0
-
-        def close() -> None:
-            if lines_in > 1:
-                match = self.nearest(passage)
-                if match:
-                    found.append({"license": match[1], "likeness": match[0], "line": began, "lines": lines_in})
-
-        for number, line in enumerate(text.split("\n"), 1):
-            words = WORD.findall(line.lower()) if line else []
-            shared = sum(pair in self.known for pair in zip(words, words[1:])) if words else 0
-            if words and 2 * shared >= len(words) - 1 and (shared or words[0] in self.first_words):
-                began, passage, lines_in = (began, passage + words, lines_in + 1) if lines_in else (number, words, 1)
-            else:
-                close()
-                passage, lines_in = [], 0
-            match = self.nearest(words) if shared else None
-            if match:
-                found.append({"license": match[1], "likeness": match[0], "line": number, "lines": 1})
-        close()
-        return found
+        for _, first, end, name, likeness in near:
+            if not any(taken[first:end + 1]):
+                taken[first:end + 1] = b"\1" * (end + 1 - first)
+                line = text.count("\n", 0, starts[first]) + 1
+                lines = text.count("\n", starts[first], starts[end]) + 1
+                found.append({"license": name, "likeness": likeness, "line": line, "lines": lines})
+        return sorted(found, key=lambda f: f["line"])
 
 
 def licences_in(templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> Column:

@@ -187,3 +187,21 @@ def test_licence_notices_are_found_on_their_lines(spark):
     rows = [(1, "Some prose.\nReleased under the MIT License.\nmore"), (2, wrapped), (3, "The licence of the house was old."), (4, None), (5, "")]
     got = {(r.doc_id, r.license) for r in licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {(1, "MIT"), (2, "MIT")}
+
+
+def test_licences_inside_lines_and_their_relatives():
+    def found(text):
+        return [f["license"] for f in licenses.LicenceMatcher(licenses.TEMPLATES, licenses.LIKENESS).scan(text)]
+
+    gnu = ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version. Foo is useful.")
+    assert found("Copyright (c) 2024 Acme. Released under the MIT License.") == ["MIT"]
+    assert found("We met at noon. The code is licensed under the\nApache License, Version 2.0, and the tea was cold.") == ["Apache-2.0"]
+    assert found(gnu.format("General Public License", "2")) == ["GPL-2.0-or-later"]
+    assert found(gnu.format("General Public License", "3")) == ["GPL-3.0-or-later"]
+    assert found(gnu.format("Lesser General Public License", "2.1")) == ["LGPL-2.1-or-later"]
+    assert found(gnu.format("Affero General Public License", "3")) == ["AGPL-3.0-or-later"]
+    two, three = (next(t for n, t in licenses.TEMPLATES if n == name and len(t) > 200) for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    assert (found("Copyright Acme. " + two), found("Copyright Acme. " + three)) == (["BSD-2-Clause"], ["BSD-3-Clause"])
+    assert found("Licensed under CC BY-ND 4.0. Licensed under the Apache License, Version 1.1.") == []
+    assert found("Released under the MIT License.\n" * 3) == ["MIT"] * 3
