@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgrid.llm.staging import body, staged
 
+ROW = "__row"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -23,15 +24,8 @@ def without_white_space(text: Column) -> Column:
     return text
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) -> DataFrame:
-    """Every row of `docs` with the row that stands for its text.
-
-    Of equal texts the one with the most code points, white space included, stays;
-    then the smallest doc_id. Returns doc_id, keep_id, group_size, kept, text_sha256.
-    Null texts are empty texts and form one group. Rows that repeat a doc_id with its
-    text all count in group_size and are all kept or all dropped. A null doc_id stays
-    only if its group has no other. An empty table gives an empty result.
-    """
+def text_groups(docs: DataFrame, digest: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows with the digests of their texts, and each different text with the doc_id and length of the row that stays."""
     rows = (
         docs.select("doc_id", F.length(body()).alias("n_chars"), without_white_space(body()).alias("packed"))
         .withColumn("digest", digest(F.col("packed")))
@@ -47,9 +41,21 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
         # ~first_id falls as first_id rises and, unlike -first_id, never overflows
         .agg(F.max(F.struct("n_chars", F.bitwise_not("first_id").alias("order"))).alias("best"),
              F.sum("n").alias("group_size"))
-        .withColumn("keep_id", F.bitwise_not("best.order")).drop("best")
+        .withColumn("keep_id", F.bitwise_not("best.order")).withColumn("keep_chars", F.col("best.n_chars")).drop("best")
     )
-    groups = staged(groups, "exact-groups")
+    return rows, staged(groups, "exact-groups")
+
+
+def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) -> DataFrame:
+    """Every row of `docs` with the row that stands for its text.
+
+    Of equal texts the one with the most code points, white space included, stays;
+    then the smallest doc_id. Returns doc_id, keep_id, group_size, kept, text_sha256.
+    Null texts are empty texts and form one group. Rows that repeat a doc_id with its
+    text all count in group_size and are all kept or all dropped. A null doc_id stays
+    only if its group has no other. An empty table gives an empty result.
+    """
+    rows, groups = text_groups(docs, digest)
     same_text = (F.col("digest") == F.col("group_digest")) & (F.col("sha") == F.col("group_sha"))
     return rows.select("doc_id", "digest", "sha").join(groups.hint("merge"), same_text).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -58,6 +64,14 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one row for each distinct text, repeated rows of a doc_id included."""
-    kept = exact_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """`docs` with one row for each distinct text, repeated rows of a doc_id included.
+
+    Rows are told apart by doc_id and text together: different texts may share a doc_id or have none.
+    """
+    def key(sha: Column, n_chars: Column, doc_id: Column) -> Column:
+        return F.concat_ws(":", sha, n_chars.cast("string"), doc_id.cast("string"))  # leaves out a null doc_id
+
+    _, groups = text_groups(docs, F.md5)
+    kept = groups.select(key(F.col("group_sha"), F.col("keep_chars"), F.col("keep_id")).alias(ROW))
+    own = key(F.sha2(without_white_space(body()), 256), F.length(body()), F.col("doc_id"))
+    return docs.withColumn(ROW, own).join(kept.hint("merge"), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)

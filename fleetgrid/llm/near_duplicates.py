@@ -26,6 +26,7 @@ TREES = 16
 RECALL = 0.99
 BLOCK = 256
 COLUMNS = 4096
+ROW = "__row"
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = 12) -> int:
@@ -230,6 +231,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, tre
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with one document of each class: the one whose doc_id names the class."""
-    kept = near_duplicates(docs, **options).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """`docs` with one document of each class: the one with the smallest doc_id, without a doc_id only if none has one.
+
+    Rows are numbered first, so different texts may share a doc_id or have none.
+    """
+    numbered = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"), **options)
+    ids = numbered.select(F.col(ROW).alias("row"), F.col("doc_id").alias("id"))
+    kept = (
+        classes.join(ids.hint("merge"), F.col("doc_id") == F.col("row"))
+        .groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"))
+        .select(F.col("first.row").alias(ROW))
+    )
+    return numbered.join(kept.hint("merge"), ROW, "left_semi").drop(ROW)

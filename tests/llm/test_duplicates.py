@@ -42,6 +42,14 @@ def test_drop_exact_duplicates_keeps_one_row_per_text(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 6, 7, 9]
 
 
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, drop_near_duplicates])
+def test_reused_and_missing_ids_lose_no_text(spark, drop):
+    rows = [(1, "red stone"), (1, "blue river"), (None, "green hill"), (None, "grey sea"), (2, "old mill"), (None, "old  mill"),
+            (3, "grey sea"), (1, "red stone")]
+    kept = [" ".join(r.text.split()) for r in drop(documents(spark, rows)).collect()]
+    assert sorted(kept) == ["blue river", "green hill", "grey sea", "old mill", "red stone"]
+
+
 def similar_texts():
     random.seed(5)
     base = [f"w{i}" for i in range(120)]
