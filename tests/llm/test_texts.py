@@ -110,6 +110,28 @@ def test_ordinary_prose_is_not_toxic(spark):
     assert got == {1000: 0, 1001: 0, 1002: 0, 1003: 0, 1004: 0, 2000: 1, 2001: 1}
 
 
+def test_toxic_stems_are_learned_from_labels(spark):
+    """Words made up for the test: only the labels can show that those beginning with "zorp" are insults."""
+    random.seed(8)
+    rows, labels = [], []
+    for i in range(600):
+        words = random.choices("river stone market window garden letter bridge winter".split(), k=30)
+        for at in random.sample(range(30), 2 if i % 4 == 0 else 0):
+            words[at] = "zorp" + random.choice(["en", "ika", "ul", "ante", "o"])
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 4 == 0)))
+    passage = "the quillon of the harbour was quillon grey"  # one toxic text copied often says little about its words
+    rows += [(1000 + i, "zorpul zorpo " + passage) for i in range(60)] + [(2000, passage), (2001, "the zorpatta and the zorpen river")]
+    labels += [(1000 + i, 1) for i in range(60)]
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(got[i] == (i % 4 == 0) for i in range(600))
+    assert (got[2000], got[2001]) == (0, 1)
+    kept = toxicity.drop_toxic(docs.withColumn("signs", F.lit("own")), labels)
+    assert kept.columns == ["doc_id", "text", "signs"] and kept.count() == 451
+    assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
 def test_quoted_insults_weigh_less():
     quoted, direct = 'he quoted the word "idiot" there'.split(), "you are an idiot there".split()
     assert toxicity.context_weight(quoted, 4) < 1 < toxicity.context_weight(direct, 3)
