@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgrid.llm import (archives, class_model, decontamination, exact_dedup, licenses, near_duplicates, quality,
-                           segmentation, token_counts, toxicity)
+from fleetgrid.llm import (archives, class_model, decontamination, exact_dedup, fill_in_middle, licenses, near_duplicates,
+                           quality, secrets, segmentation, token_counts, toxicity)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,19 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     return licenses.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents rearranged, with digests of the result and of the text restored from it."""
+    rearranged = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents"))
+    return rearranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                             F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets per document: counts of those that a pattern finds, a digest of these spans, and all spans."""
+    found = F.col("secrets")
+    patterns = F.filter(found, lambda s: s.kind != "random")
+    counts = [F.size(F.filter(found, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return secrets.scan_secrets(read_table(spark, base_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(secrets.listed(patterns), 256).alias("base_sha256"), secrets.listed(found).alias("spans"))
