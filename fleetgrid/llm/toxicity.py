@@ -223,19 +223,20 @@ def word_uses(texts: DataFrame) -> DataFrame:
     Uses between the same two words count once: a passage copied into many texts is no more telling than one.
     """
     tokens = F.transform(F.split(F.lower(body()), r"\s+"), lambda token: F.btrim(token, F.lit(PUNCTUATION)))
-    lengths = F.sequence(F.lit(STEM.start), F.least(F.length("word"), F.lit(STEM.stop)))
-    stems = F.transform(lengths, lambda n: F.when(n < F.least(F.length("word"), F.lit(STEM.stop)),
-                                                  F.concat(F.substring("word", 1, n), F.lit("*"))).otherwise(F.col("word")))
-    return (
+    longest = F.least(F.length("term"), F.lit(STEM.stop))
+    stems = F.transform(F.sequence(F.lit(STEM.start), longest), lambda n: F.when(
+        n < longest, F.concat(F.substring("term", 1, n), F.lit("*"))).otherwise(F.col("term")))
+    uses = (
         texts.select("label", tokens.alias("tokens"))
         .select("label", F.explode(F.arrays_zip(
-            F.col("tokens").alias("word"), F.concat(F.array(F.lit("")), F.col("tokens")).alias("before"),
+            F.col("tokens").alias("term"), F.concat(F.array(F.lit("")), F.col("tokens")).alias("before"),
             F.slice("tokens", 2, F.size("tokens")).alias("after"))).alias("use"))
-        .select("label", "use.word", F.xxhash64("use.before", "use.after").alias("around"))
-        .filter(F.length("word").between(STEM.start, LONGEST_WORD)).distinct()
-        .select("label", "around", F.explode(stems).alias("term")).distinct()
-        .groupBy("term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+        .select("label", "use.term", F.xxhash64("use.before", "use.after").alias("around"))
+        .filter(F.length("term").between(STEM.start, LONGEST_WORD)).distinct()
     )
+    words = uses.groupBy("term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+    return words.select(F.explode(stems).alias("term"), "toxic", "clean").groupBy("term").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def most_specific(terms: dict[str, tuple[int, int]]) -> set[str]:
