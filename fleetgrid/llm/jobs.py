@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrid.llm import (archives, class_model, decontamination, exact_dedup, fill_in_middle, licenses, near_duplicates,
@@ -74,6 +74,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets per document: counts of those that a pattern finds, a digest of these spans, and all spans."""
     found = F.col("secrets")
     patterns = F.filter(found, lambda s: s.kind != "random")
-    counts = [F.size(F.filter(found, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return secrets.scan_secrets(read_table(spark, base_dir, "documents")).select(
-        "doc_id", *counts, F.sha2(secrets.listed(patterns), 256).alias("base_sha256"), secrets.listed(found).alias("spans"))
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(secrets.listed(patterns), 256).alias("base_sha256"), secrets.listed(found).alias("spans"))
