@@ -89,7 +89,7 @@ def subtree_totals(prefixes: DataFrame, values: DataFrame, names: list[str], dee
     """
     if deepest == 0:
         return values
-    own = values.join(band_paths(prefixes, height), "node", "left")
+    own = staged(values.join(band_paths(prefixes, height), "node", "left"), "band-paths")
     edge = F.col("depth") % height == 0
 
     def summed(*parts: DataFrame) -> DataFrame:
