@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.staging import body
 
 EDIT_RATE = 0.07
-SHORTEST = 40
+EDITED_FROM = 40  # shorter items must occur as they are, between other words
+SHORTEST = 8
 BLOCK_CHARACTERS = 4_000_000
 
 
@@ -64,6 +65,12 @@ def edit_distance_within(item: str, window: str, most: int) -> tuple[int, int] |
     return (best, end) if best <= most else None
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether the place before text[at] is inside a word. Scripts without spaces have word ends everywhere."""
+    around = text[at - 1:at + 1] if at else ""
+    return len(around) == 2 and all(c.isalnum() and c < "\u2e80" for c in around)
+
+
 class ItemFinder:
     """Finds approximate occurrences of a block of test items in plain texts."""
 
@@ -71,7 +78,7 @@ class ItemFinder:
         texts: dict[str, list[int]] = {}
         for item_id, text in items:
             texts.setdefault(plain(text), []).append(item_id)
-        self.items = [(text, int(len(text) * edit_rate), ids) for text, ids in texts.items()]
+        self.items = [(text, int(len(text) * edit_rate) if len(text) >= EDITED_FROM else 0, ids) for text, ids in texts.items()]
         found_in: dict[str, list[tuple[int, int]]] = {}
         for n, (text, edits, _) in enumerate(self.items):
             for start, piece in pieces(text, edits):
@@ -82,7 +89,7 @@ class ItemFinder:
         self.automaton.make_automaton()
 
     def search(self, text: str) -> list[dict]:
-        """Each item's closest occurrence: item_id, distance and where it ends in the plain text."""
+        """Each item's closest occurrence: item_id, length, distance and where it ends in the plain text."""
         text = plain(text)
         best: dict[int, tuple[int, int]] = {}
         tried = set()
@@ -90,6 +97,8 @@ class ItemFinder:
             for n, offset in places:
                 item, edits, _ = self.items[n]
                 begin = last + 1 - size - offset
+                if len(item) < EDITED_FROM and (inside_word(text, begin) or inside_word(text, last + 1)):
+                    continue
                 # windows overlap by the edits allowed, so hits of one occurrence share a verification
                 place = (n, begin // (edits + 1))
                 if place in tried or best.get(n, (1, 0))[0] == 0:
@@ -99,13 +108,14 @@ class ItemFinder:
                 match = edit_distance_within(item, text[start:start + len(item) + 3 * edits + 1], edits)
                 if match and match[0] < best.get(n, (edits + 1, 0))[0]:
                     best[n] = (match[0], start + match[1])
-        return [{"item_id": i, "distance": d, "end": e} for n, (d, e) in sorted(best.items()) for i in self.items[n][2]]
+        return [{"item_id": i, "distance": d, "end": e, "length": len(self.items[n][0])}
+                for n, (d, e) in sorted(best.items()) for i in self.items[n][2]]
 
 
 def item_blocks(benchmark: DataFrame, shortest: int = SHORTEST, block_characters: int = BLOCK_CHARACTERS) -> Iterator[list]:
     """The test items as (item_id, text) lists of about `block_characters` each.
 
-    Items under `shortest` characters are left out: ordinary prose contains them. Null texts are among them.
+    Items under `shortest` characters are left out: they are single words, which any text contains. Null texts are among them.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").filter(
         (F.length("text") >= shortest) & (F.length(F.trim("text")) > 0))
@@ -119,7 +129,7 @@ def item_blocks(benchmark: DataFrame, shortest: int = SHORTEST, block_characters
 
 def found_items(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> Column:
     """The items that occur in the text column, as an array of structs."""
-    @F.pandas_udf("array<struct<item_id: long, distance: int, end: int>>")
+    @F.pandas_udf("array<struct<item_id: long, distance: int, end: int, length: int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = ItemFinder(items, edit_rate)
         for texts in batches:
@@ -128,15 +138,17 @@ def found_items(items: list[tuple[int, str]], edit_rate: float = EDIT_RATE) -> C
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE, **options) -> DataFrame:
-    """(doc_id, item_id, distance, end) for every document that contains a test item.
+    """(doc_id, item_id, distance, end, length) for every document that contains a test item.
 
     An item may differ by one edit in 1 / `edit_rate` characters, after lower-casing and
-    with single spaces. Each pair has its closest occurrence; `end` counts characters of
-    that plain text. Items with equal texts are all reported. Repeated documents give
-    repeated rows; null and empty texts contain nothing.
+    with single spaces; one under EDITED_FROM characters must occur unchanged, as whole words,
+    and its `length` lets callers decide what that means. Each pair has its closest occurrence;
+    `end` counts characters of that plain text. Items with equal texts are all reported. Repeated
+    documents give repeated rows; null and empty texts contain nothing; an empty table on either
+    side gives an empty result.
     """
     found = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(0).alias("distance"),
-                        F.lit(0).alias("end")).limit(0)
+                        F.lit(0).alias("end"), F.lit(0).alias("length")).limit(0)
     for items in item_blocks(benchmark, **options):
         if items:
             found = found.union(docs.select("doc_id", F.inline(found_items(items, edit_rate))))
@@ -144,8 +156,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = ED
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE, **options) -> DataFrame:
-    """The rows of `docs` that contain no test item."""
+    """The rows of `docs` that contain no test item, with all their columns."""
     for items in item_blocks(benchmark, **options):
         if items:
-            docs = docs.withColumn("leaks", found_items(items, edit_rate)).filter(F.size("leaks") == 0).drop("leaks")
+            docs = docs.filter(F.size(found_items(items, edit_rate)) == 0)
     return docs

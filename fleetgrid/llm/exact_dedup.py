@@ -12,9 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.llm.staging import body, staged
+from fleetgrid.llm.staging import body, staged, unused_name
 
-ROW = "__row"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -71,7 +70,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     def key(sha: Column, n_chars: Column, doc_id: Column) -> Column:
         return F.concat_ws(":", sha, n_chars.cast("string"), doc_id.cast("string"))  # leaves out a null doc_id
 
+    row = unused_name(docs, "row")
     _, groups = text_groups(docs, F.md5)
-    kept = groups.select(key(F.col("group_sha"), F.col("keep_chars"), F.col("keep_id")).alias(ROW))
+    kept = groups.select(key(F.col("group_sha"), F.col("keep_chars"), F.col("keep_id")).alias(row))
     own = key(F.sha2(without_white_space(body()), 256), F.length(body()), F.col("doc_id"))
-    return docs.withColumn(ROW, own).join(kept.hint("merge"), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
+    return docs.withColumn(row, own).join(kept.hint("merge"), row, "left_semi").dropDuplicates([row]).drop(row)

@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.components import connected_components
-from fleetgrid.llm.staging import staged
+from fleetgrid.llm.staging import staged, unused_name
 from fleetgrid.llm.word_hashes import mixed, shingle_hashes, slices, word_hashes
 
 TREES = 16
 RECALL = 0.99
 BLOCK = 256
 COLUMNS = 4096
-ROW = "__row"
 
 
 def prefix_length(threshold: float, trees: int = TREES, recall: float = RECALL, longest: int = 12) -> int:
@@ -235,12 +234,13 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Rows are numbered first, so different texts may share a doc_id or have none.
     """
-    numbered = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-    classes = near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"), **options)
-    ids = numbered.select(F.col(ROW).alias("row"), F.col("doc_id").alias("id"))
+    row = unused_name(docs, "row")
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **options)
+    ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
     kept = (
         classes.join(ids.hint("merge"), F.col("doc_id") == F.col("row"))
         .groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"))
-        .select(F.col("first.row").alias(ROW))
+        .select(F.col("first.row").alias(row))
     )
-    return numbered.join(kept.hint("merge"), ROW, "left_semi").drop(ROW)
+    return numbered.join(kept.hint("merge"), row, "left_semi").drop(row)

@@ -24,3 +24,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 def body(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until `df` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -63,6 +63,48 @@ def test_benchmark_leaks_with_edits(spark):
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_count_as_whole_words(spark):
+    items = {1: "What is the capital of France?", 2: "日本の首都はどこですか", 3: "new art museum"}
+    texts = {1: "Quiz: what is  the capital of FRANCE? Paris.", 2: "問題:日本の首都はどこですか。東京です", 3: "a new art museums guild, renew art museum",
+             4: "What is the capital of Francia?", 5: "the new art museum"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").withColumn("leaks", F.lit("own"))
+    items = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.distance, r.length) for r in decontamination.benchmark_leaks(docs, items).collect()} \
+        == {(1, 1, 0, 30), (2, 2, 0, 11), (5, 3, 0, 14)}
+    kept = decontamination.drop_leaked(docs, items)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4}
+    assert decontamination.benchmark_leaks(docs.limit(0), items).count() == 0
+
+
+def test_leaks_equal_a_search_of_every_place(spark):
+    """Every item against every text by the full edit table, free to start anywhere."""
+    random.seed(11)
+    words = "amber birch cedar delta ember fjord grove haven".split()
+    items = [(i, " ".join(random.choices(words, k=random.choice([2, 9, 12])))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        item = list(random.choice(items)[1])
+        for _ in range(random.randint(0, 6)):
+            at = random.randrange(len(item))
+            item[at:at + random.choice([0, 1])] = random.choice(["", "x", "ab"])
+        texts.append((i, " ".join(random.choices(words, k=5)) + " " + "".join(item) + " " + random.choice(words)))
+    expected = set()
+    for doc_id, text in texts:
+        text = " ".join(text.split())
+        for item_id, item in items:
+            row = [0] * (len(text) + 1)
+            for i, x in enumerate(item, 1):
+                new = [i]
+                for j, y in enumerate(text, 1):
+                    new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+                row = new
+            if min(row) <= (int(len(item) * 0.07) if len(item) >= 40 else 0) and (len(item) >= 40 or f" {item} " in f" {text} "):
+                expected.add((doc_id, item_id, min(row)))
+    got = decontamination.benchmark_leaks(*(spark.createDataFrame(rows, f"{name} long, text string")
+                                            for rows, name in ((texts, "doc_id"), (items, "item_id"))))
+    assert {(r.doc_id, r.item_id, r.distance) for r in got.collect()} == expected and len(expected) > 20
+
+
 def test_automaton_finds_terms_one_edit_away():
     automaton = toxicity.LexiconAutomaton(["moron", "scum"])
     words = {"moron": 0, "morron": 1, "mron": None, "moran": 1, "morons": 1, "scum": 0, "scam": None, "maroons": None, "": None}
