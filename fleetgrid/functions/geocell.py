@@ -106,3 +106,22 @@ def cell_boundary(cell: Column | str) -> Column:
 def cell_hex(cell: Column | str) -> Column:
     """Lower-case hexadecimal id without prefix, as the map front end expects."""
     return F.lower(F.hex(F.col(cell) if isinstance(cell, str) else cell))
+
+
+def directed_edge(start: Column | str, end: Column | str, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """Id of the edge from a cell to an adjacent one of the same orientation: the start cell with the way to go in it.
+
+    A cell's last digit is its place in its parent, one of seven. Numbered along the lattice these
+    places add up modulo 7, so the difference of two neighbours' places is the direction between them.
+    """
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    places = F.array(*map(F.lit, [0, 2, 1, 3, 4, 6, 5] if resolution % 2 else range(7)))
+
+    def place(digit: Column) -> Column:
+        return F.get(places, digit.cast("int"))
+
+    def last_digit(cell: Column) -> Column:
+        return F.shiftright(cell, 3 * (15 - resolution)).bitwiseAND(F.lit(7))
+
+    direction = place(F.pmod(place(last_digit(end)) - place(last_digit(start)), F.lit(7)))
+    return start + F.lit(1 << 59) + direction.cast("long") * F.lit(1 << 56)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgrid.functions.geocell import cell_hex
+from fleetgrid.functions.geocell import cell_hex, directed_edge
 from fleetgrid.operators.ordering import join_one
 
 
@@ -31,7 +31,7 @@ def vehicle_view(counts: DataFrame) -> DataFrame:
 
 def flow_view(flows: DataFrame) -> DataFrame:
     return flows.select(F.unix_millis("window_end").alias("timestamp"),
-                        F.concat(cell_hex("from_cell"), F.lit("-"), cell_hex("to_cell")).alias("edge"),
+                        cell_hex(directed_edge("from_cell", "to_cell")).alias("edge"),
                         F.col("transition_count").alias("count"))
 
 

@@ -103,8 +103,13 @@ def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str
 
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
-              order: str = "seq", wait: bool = True, every_s: int | None = None):
-    """Start a gated stream job: to the end of the available input, or again `every_s` seconds for ever."""
+              order: str = "seq", wait: bool = True, every_s: int | None = None,
+              publish: Callable[[BatchContext, DataFrame], None] | None = None):
+    """Start a gated stream job: to the end of the available input, or again `every_s` seconds for ever.
+
+    `publish` gets each batch's results once they are written. It gets them again if the batch is
+    repeated after a failure, so it must replace what it made of the same batch before.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # the batch is read by several actions below; keep it for this call only
@@ -125,7 +130,10 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
         if ctx.recomputed is not None:
             ctx.recomputed.write.mode("overwrite").parquet(os.path.join(folder, "recomputed", f"batch_id={batch_id}"))
         if result is not None:
-            result.write.mode("overwrite").parquet(os.path.join(folder, "results", f"batch_id={batch_id}"))
+            written = os.path.join(folder, "results", f"batch_id={batch_id}")
+            result.write.mode("overwrite").parquet(written)
+            if publish is not None:
+                publish(ctx, spark.read.schema(result.schema).parquet(written))
         new_max = bounds["m"] if prior is None else max(prior, bounds["m"])
         _save_max(spark, folder, batch_id, new_max)
 
