@@ -30,8 +30,8 @@ OUTPUT = ["stop_seq", "operator", "number", "vehicle_type", "event_time", "latit
 
 
 def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.0, within_s: int = 10,
-                    strict: bool = False, chunk_s: int = DEFAULT_CHUNK_S, keep_start: bool = False) -> DataFrame:
-    """One row per match (see the module notes); `keep_start` adds `_start_ms`, the start row's time."""
+                    strict: bool = False, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """One row per match (see the module notes)."""
     within_ms = within_s * 1000
     rows = positions.select(
         "seq", "event_time",
@@ -80,7 +80,7 @@ def emergency_stops(positions: DataFrame, cruise: float = 10.0, stop: float = 1.
     # the matches feed several branches below; a reliable checkpoint in the shared
     # checkpoint folder keeps the candidate search from running once per branch
     checkpoint_root(positions.sparkSession)
-    return non_overlapping(matched.checkpoint(eager=True), keep_start)
+    return non_overlapping(matched.checkpoint(eager=True))
 
 
 def _keep_greedy(batches):
@@ -100,7 +100,7 @@ def _keep_greedy(batches):
         yield pdf[keep]
 
 
-def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
+def non_overlapping(matched: DataFrame) -> DataFrame:
     """Greedy choice of matches per vehicle: earliest start first, then after its end.
 
     Candidates are grouped into islands of mutually reachable overlaps (a new
@@ -129,8 +129,7 @@ def non_overlapping(matched: DataFrame, keep_start: bool = False) -> DataFrame:
     island_key = [*veh, "_island_ms", "_island_seq"]
     m = (flat.repartition(*island_key).sortWithinPartitions(*island_key, "_i_ms", "_i_seq")
          .mapInPandas(_keep_greedy, flat.schema))
-    extra = [F.col("_i_ms").alias("_start_ms")] if keep_start else []
-    return m.select(*extra,
+    return m.select(
         F.col("_j_seq").alias("stop_seq"), "operator", "number", "vehicle_type",
         F.col("_j_event_time").alias("event_time"),
         F.col("_j_latitude").alias("latitude"),

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.columns import delay_minutes
 from fleetgrid.functions.geocell import geocell
-from fleetgrid.operators import analytics, latency, patterns, pooling, profiling, transitions, trips
+from fleetgrid.operators import analytics, latency, pooling, profiling, transitions, trips
 from fleetgrid.sources import feed as feedsrc
 from fleetgrid.sources.tables import read_table, stream_table
+from fleetgrid.streaming.keyed import STOP, remaining, start_emergency_stops
 from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
 
 WATERMARK_DELAY_S = 1
@@ -209,70 +210,30 @@ def flow_direction_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- per-vehicle patterns ------------------------------------------------------------------------
 
-def _on_time(rows: DataFrame, delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
-    """Rows not older than the greatest earlier event time minus the watermark delay."""
-    return rows.filter(F.col("_seen").isNull() |
-                       (F.unix_micros(ts) >= F.unix_micros("_seen") - delay_s * 1_000_000))
-
-
-def emergency_stop_step(strict: bool, within_s: int = 10) -> Callable[[BatchContext], DataFrame]:
-    """Matches of the vehicles in a batch, recomputed only from a restart point.
-
-    Kept rows are never more than the watermark delay behind the newest time
-    of earlier batches, so matches that start more than delay + span before it
-    are final. At t0 = that cutoff - span the greedy matcher is either free or
-    inside one final match; it restarts there (or after that match), and the
-    vehicle's earlier final matches are carried over from the previous results.
-    """
-    keys = ["operator", "number"]
-
-    def step(ctx: BatchContext) -> DataFrame:
-        touched = ctx.rows.select(F.col("vehicle.operator").alias("operator"),
-                                  F.col("vehicle.number").alias("number")).distinct()
-        ctx.recomputed = touched
-        staged = _on_time(ctx.staged()).withColumns({"operator": F.col("vehicle.operator"),
-                                                      "number": F.col("vehicle.number")})
-        mine = staged.join(touched, keys, "left_semi")
-        previous = ctx.previous_results(keys)
-        if ctx.prior_max_us is None or previous is None:
-            return patterns.emergency_stops(mine.drop("operator", "number"), strict=strict, keep_start=True)
-        cutoff_ms = (ctx.prior_max_us - (WATERMARK_DELAY_S + within_s + 1) * 1_000_000) // 1000
-        t0_ms = cutoff_ms - within_s * 1000
-        prev = previous.join(touched, keys, "left_semi")
-        covering = (prev.filter((F.col("_start_ms") < t0_ms) & (F.unix_millis("event_time") >= t0_ms))
-                    .groupBy(*keys).agg(F.max(F.struct(F.col("event_time"), F.col("stop_seq"))).alias("_after")))
-        resume = touched.join(covering, keys, "left")
-        rows = mine.join(resume, keys, "left").filter(
-            F.when(F.col("_after").isNull(), F.unix_millis("event_time") >= t0_ms)
-            .otherwise(F.struct(F.col("event_time"), F.col("seq")) > F.col("_after")))
-        fresh = patterns.emergency_stops(rows.drop("operator", "number", "_after"), strict=strict, keep_start=True)
-        kept = prev.join(resume, keys, "left").filter(
-            F.when(F.col("_after").isNull(), F.col("_start_ms") < t0_ms)
-            .otherwise(F.struct(F.col("event_time"), F.col("stop_seq")) <= F.col("_after"))).drop("_after")
-        return kept.unionByName(fresh)
-    return step
-
-
-def _public(df: DataFrame) -> DataFrame:
-    return df.select(*patterns.OUTPUT)
+def _emergency_stops(spark: SparkSession, base_dir: str, job: str, strict: bool) -> DataFrame:
+    folder = job_folder(spark, job, os.path.abspath(base_dir))
+    start_emergency_stops(spark, stream_table(spark, base_dir, "vehicle_positions"), folder, strict).awaitTermination()
+    return remaining(spark, folder, STOP)
 
 
 def emergency_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: emergency stops (rows between may be anything), late rows dropped first."""
-    from fleetgrid.plans.telemetry import emergency_stops
-    return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop", emergency_stop_step(False),
-                        ["operator", "number"], lambda: emergency_stops(spark, base_dir).schema))
+    return _emergency_stops(spark, base_dir, "emergency_stop", strict=False)
 
 
 def emergency_stop_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the strict pattern, late rows dropped first."""
-    from fleetgrid.plans.telemetry import emergency_stops_strict
-    return _public(_run(spark, base_dir, "vehicle_positions", "emergency_stop_sql", emergency_stop_step(True),
-                        ["operator", "number"], lambda: emergency_stops_strict(spark, base_dir).schema))
+    return _emergency_stops(spark, base_dir, "emergency_stop_sql", strict=True)
 
 
 # --- ride pooling --------------------------------------------------------------------------------
 
+def _on_time(rows: DataFrame, delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
+    """Rows not older than the greatest earlier event time minus the watermark delay."""
+    return rows.filter(F.col("_seen").isNull() |
+                       (F.unix_micros(ts) >= F.unix_micros("_seen") - delay_s * 1_000_000))
+
+
 def ride_pooling_step(ctx: BatchContext, max_riders: int = 3, max_wait_s: float = 5.0) -> DataFrame:
     """Pickups of the destinations in a batch, pooled again only after their last final pickup.
 
@@ -583,10 +544,13 @@ LIVE_JOBS = {
     "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda trips: vehicle_distribution_step),
     "delay-distribution": ("stop_arrivals", "delay_distribution", lambda trips: delay_distribution_step),
     "flow-direction": ("vehicle_positions", "flow_direction", lambda trips: flow_direction_step),
-    "emergency-stop-streaming": ("vehicle_positions", "emergency_stop", lambda trips: emergency_stop_step(False)),
-    "emergency-stop-table": ("vehicle_positions", "emergency_stop_sql", lambda trips: emergency_stop_step(True)),
     "final-stop-distribution": ("vehicle_positions", "final_stop_distribution", final_stop_distribution_step),
 }
+LIVE_PATTERNS = {
+    # name: (job folder, strict)
+    "emergency-stop-streaming": ("emergency_stop", False),
+    "emergency-stop-table": ("emergency_stop_sql", True),
+}
 
 
 def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
@@ -598,11 +562,15 @@ def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
     the same checkpoints, gate state and results.
     """
     queries = []
-    for name, (table, folder_name, make_step) in LIVE_JOBS.items():
+    for table, folder_name, make_step in LIVE_JOBS.values():
         folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
         stream = stream_table(spark, base_dir, table, max_files_per_trigger)
         queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),
                                  wait=False, every_s=every_s))
+    for folder_name, strict in LIVE_PATTERNS.values():
+        folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
+        stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
+        queries.append(start_emergency_stops(spark, stream, folder, strict, every_s))
     return queries
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetgrid.operators import serving
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming import jobs
+from fleetgrid.streaming.keyed import STOP, remaining, start_emergency_stops
 from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
 
 MESSAGE = ("topic string, timestamp bigint, place string, count bigint, p50 bigint, p90 bigint, p99 bigint, "
@@ -30,8 +31,7 @@ class Layer:
     """A topic of the map, the analysis behind it and how its results read there."""
 
     topic: str
-    job: str  # a name in jobs.LIVE_JOBS
-    key: list[str]  # results with equal keys replace each other
+    job: str  # a name in jobs.LIVE_JOBS or jobs.LIVE_PATTERNS
     view: Callable[[DataFrame], DataFrame]
     place: str | None  # the message's name for the place
     result: str
@@ -39,15 +39,14 @@ class Layer:
 
 CELL_COUNTS = "window_end timestamp, geocell long, vehicle_count long"
 LAYERS = [
-    Layer("analytics.vehicle-distribution", "vehicle-distribution", ["window_end"], serving.vehicle_view, "geocell", CELL_COUNTS),
-    Layer("analytics.delay-distribution", "delay-distribution", ["window_end"], serving.delay_view, "geocell",
+    Layer("analytics.vehicle-distribution", "vehicle-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
+    Layer("analytics.delay-distribution", "delay-distribution", serving.delay_view, "geocell",
           "window_end timestamp, geocell long, p50 long, p90 long, p99 long"),
-    Layer("analytics.flow-direction", "flow-direction", ["window_end"], serving.flow_view, "edge",
+    Layer("analytics.flow-direction", "flow-direction", serving.flow_view, "edge",
           "window_end timestamp, from_cell long, to_cell long, transition_count long"),
-    Layer("analytics.final-stop-distribution", "final-stop-distribution", ["window_end"], serving.vehicle_view, "geocell", CELL_COUNTS),
-    Layer("analytics.emergency-stop-detection-streaming", "emergency-stop-streaming", ["operator", "number"], stop_view, None,
-          "stop_seq long, operator int, number int, vehicle_type string, event_time timestamp, latitude float, longitude float, "
-          "speed_diff float, max_deceleration float"),
+    Layer("analytics.final-stop-distribution", "final-stop-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
+    Layer("analytics.emergency-stop-detection-streaming", "emergency-stop-streaming", stop_view, None,
+          STOP),
 ]
 
 
@@ -68,22 +67,28 @@ def map_messages(layer: Layer, results: DataFrame) -> DataFrame:
     return rows.select("topic", F.to_json(F.struct("timestamp", data.alias("data"))).alias("value"))
 
 
-def message_writer(layer: Layer, folder: str) -> Callable[[BatchContext, DataFrame], None]:
-    """Writes the messages of what a batch found or changed, in place of what the batch wrote before."""
-    def publish(ctx: BatchContext, results: DataFrame) -> None:
-        before = ctx.previous_results(layer.key)
-        if before is not None:
-            columns = [c for c in results.columns if c in before.columns]
-            results = results.select(*columns).join(before.select(*columns).distinct(), columns, "left_anti")
+def message_writer(layer: Layer, folder: str) -> Callable[[int, DataFrame], None]:
+    """Writes the messages of a batch's new results, in place of what the batch wrote before."""
+    def write(batch_id: int, results: DataFrame) -> None:
         map_messages(layer, results).select("value").write.mode("overwrite").text(
-            os.path.join(folder, f"topic={layer.topic}", f"batch_id={ctx.batch_id}"))
-    return publish
+            os.path.join(folder, f"topic={layer.topic}", f"batch_id={batch_id}"))
+    return write
+
+
+def new_results(ctx: BatchContext, results: DataFrame) -> DataFrame:
+    """What a batch found or changed of the windows that it computed again."""
+    before = ctx.previous_results(["window_end"])
+    return results if before is None else results.join(before.select(*results.columns), results.columns, "left_anti")
 
 
 def message_folder(spark: SparkSession, base_dir: str) -> str:
     return os.path.join(job_folder(spark, "map_feed", os.path.abspath(base_dir)), "messages")
 
 
+def layer_folder(spark: SparkSession, base_dir: str, layer: Layer) -> str:
+    return job_folder(spark, f"map_feed/{layer.job}", os.path.abspath(base_dir))
+
+
 def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5, max_files_per_trigger: int | None = 1) -> list:
     """Start the five analyses together, all writing messages; without `every_s` each ends with the available input.
 
@@ -92,14 +97,25 @@ def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5,
     trip_table = read_table(spark, base_dir, "trip_stops")
     queries = []
     for layer in LAYERS:
+        write = message_writer(layer, message_folder(spark, base_dir))
+        if layer.job in jobs.LIVE_PATTERNS:
+            stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
+            queries.append(start_emergency_stops(spark, stream, layer_folder(spark, base_dir, layer), False, every_s, write))
+            continue
         table, _, make_step = jobs.LIVE_JOBS[layer.job]
-        folder = job_folder(spark, f"map_feed/{layer.job}", os.path.abspath(base_dir))
         queries.append(run_gated(
-            spark, stream_table(spark, base_dir, table, max_files_per_trigger), folder, make_step(trip_table), wait=False,
-            every_s=every_s, publish=message_writer(layer, message_folder(spark, base_dir))))
+            spark, stream_table(spark, base_dir, table, max_files_per_trigger), layer_folder(spark, base_dir, layer), make_step(trip_table),
+            wait=False, every_s=every_s, publish=lambda ctx, results, write=write: write(ctx.batch_id, new_results(ctx, results))))
     return queries
 
 
+def layer_results(spark: SparkSession, base_dir: str, layer: Layer) -> DataFrame:
+    folder = layer_folder(spark, base_dir, layer)
+    if layer.job in jobs.LIVE_PATTERNS:
+        return remaining(spark, folder, layer.result)
+    return final_results(spark, folder, ["window_end"], lambda: layer.result)
+
+
 def map_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the five analyses run together to the end of the input; returns their final results as the map's rows."""
     queries = start_map_feed(spark, base_dir, every_s=None, max_files_per_trigger=None)
@@ -109,7 +125,4 @@ def map_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         for query in queries:
             query.stop()
-    return reduce(DataFrame.unionByName, [
-        map_rows(layer, final_results(spark, job_folder(spark, f"map_feed/{layer.job}", os.path.abspath(base_dir)), layer.key,
-                                      lambda layer=layer: layer.result))
-        for layer in LAYERS])
+    return reduce(DataFrame.unionByName, [map_rows(layer, layer_results(spark, base_dir, layer)) for layer in LAYERS])

@@ -25,7 +25,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -104,11 +104,12 @@ def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
               order: str = "seq", wait: bool = True, every_s: int | None = None,
-              publish: Callable[[BatchContext, DataFrame], None] | None = None):
+              publish: Callable[[BatchContext, DataFrame], None] | None = None, together: list[Column] | None = None):
     """Start a gated stream job: to the end of the available input, or again `every_s` seconds for ever.
 
     `publish` gets each batch's results once they are written. It gets them again if the batch is
-    repeated after a failure, so it must replace what it made of the same batch before.
+    repeated after a failure, so it must replace what it made of the same batch before. Rows of a batch that
+    agree in `together` are staged in one file.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -120,6 +121,8 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
             prior = _prior_max(spark, folder, batch_id)
             labelled = label_rows(batch, prior, ts, order)
             staged_dir = os.path.join(folder, "staged", f"batch_id={batch_id}")
+            if together:
+                labelled = labelled.repartition(*together)
             labelled.write.mode("overwrite").parquet(staged_dir)
         finally:
             batch.unpersist()
