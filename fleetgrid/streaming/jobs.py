@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,38 +20,30 @@ from pyspark.sql import functions as F
 
 from fleetgrid.functions.columns import delay_minutes
 from fleetgrid.functions.geocell import geocell
-from fleetgrid.operators import analytics, latency, pooling, profiling, transitions, trips
+from fleetgrid.operators import analytics, latency, pooling, profiling, trips
 from fleetgrid.sources import feed as feedsrc
 from fleetgrid.sources.tables import read_table, stream_table
-from fleetgrid.streaming.keyed import STOP, remaining, start_emergency_stops
-from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
-
-WATERMARK_DELAY_S = 1
+from fleetgrid.streaming.flows import flow_results, start_flow_direction
+from fleetgrid.streaming.runner import WATERMARK_DELAY_S, BatchContext, final_results, gated_windows, job_folder, run_gated
+from fleetgrid.streaming.stops import emergency_stop_results, start_emergency_stops
 
 
 def _ts_lit(value: dt.datetime, seconds: float = 0.0) -> Column:
     return F.lit(value + dt.timedelta(seconds=seconds)).cast("timestamp")
 
 
-def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
-                  delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
-    """Rows exploded to the sliding windows they still count for.
+def _touched(ctx: BatchContext, size_s: int, lateness_s: int, ts: str = "event_time") -> tuple[DataFrame, Column]:
+    """Staged rows that can hold a window touched by this batch, and that window filter.
 
-    A row misses window [end - size, end) when end - 1 ms + lateness is not
-    after the greatest earlier event time minus the watermark delay.
+    Rows too late for all their windows touch none, however old their time is.
     """
-    from fleetgrid.operators.windows import window_ends_of
-    exploded = rows.withColumn("window_end", F.explode(window_ends_of(F.col(ts), size_s, slide_s)))
-    deadline_us = F.unix_micros("window_end") - 1000 + lateness_s * 1_000_000
-    seen_us = F.unix_micros("_seen") - delay_s * 1_000_000
-    return exploded.filter(F.col("_seen").isNull() | (deadline_us > seen_us))
-
-
-def _touched(ctx: BatchContext, size_s: int, ts: str = "event_time") -> tuple[DataFrame, Column]:
-    """Staged rows that can hold a window touched by this batch, and that window filter."""
-    rows = ctx.staged().filter((F.col(ts) >= _ts_lit(ctx.lo, -size_s)) & (F.col(ts) < _ts_lit(ctx.hi, size_s)))
-    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(ctx.hi, size_s))
-    return rows, in_range
+    reach_us = F.unix_micros(ts) + (size_s + lateness_s + WATERMARK_DELAY_S) * 1_000_000
+    accepted = ctx.rows.filter(F.col("_seen").isNull() | (reach_us > F.unix_micros("_seen")))
+    lo, hi = accepted.agg(F.min(ts), F.max(ts)).first()
+    if lo is None:
+        return ctx.rows.limit(0), F.lit(False)
+    rows = ctx.staged().filter((F.col(ts) >= _ts_lit(lo, -size_s)) & (F.col(ts) < _ts_lit(hi, size_s)))
+    return rows, (F.col("window_end") > _ts_lit(lo)) & (F.col("window_end") <= _ts_lit(hi, size_s))
 
 
 def _run(spark, base_dir, table, job, step, version_key, schema, ts="event_time", prepare=None,
@@ -66,7 +59,7 @@ def _run(spark, base_dir, table, job, step, version_key, schema, ts="event_time"
 # --- windowed aggregations -----------------------------------------------------------------------
 
 def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_s=0) -> DataFrame:
-    rows, in_range = _touched(ctx, size_s)
+    rows, in_range = _touched(ctx, size_s, lateness_s)
     # identical repeated rows cannot change a vehicle's latest row, so they stay
     rows = rows.select(
         "seq", "event_time", "_seen", F.col("vehicle.operator").alias("operator"),
@@ -79,7 +72,7 @@ def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_
 
 
 def delay_distribution_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
-    rows, in_range = _touched(ctx, size_s)
+    rows, in_range = _touched(ctx, size_s, lateness_s)
     rows = (rows.filter(F.col("scheduled_arrival").isNotNull()).dropDuplicates(["seq"])
             .select("event_time", "_seen", geocell("latitude", "longitude").alias("geocell"),
                     delay_minutes("event_time", "scheduled_arrival").alias("delay")))
@@ -98,7 +91,7 @@ def delay_updates_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -
     An arrival is late for a window that an earlier arrival has already closed. Punctual
     arrivals are counted per delay; only late ones, a few seconds' worth, stay single rows.
     """
-    rows, in_range = _touched(ctx, size_s)
+    rows, in_range = _touched(ctx, size_s, lateness_s)
     rows = (rows.filter(F.col("scheduled_arrival").isNotNull()).dropDuplicates(["seq"])
             .select("seq", "event_time", "_seen", geocell("latitude", "longitude").alias("geocell"),
                     delay_minutes("event_time", "scheduled_arrival").alias("value")))
@@ -120,7 +113,7 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
     stops = trips.final_stop_cells(trip_table)
 
     def step(ctx: BatchContext) -> DataFrame:
-        rows, in_range = _touched(ctx, size_s)
+        rows, in_range = _touched(ctx, size_s, lateness_s)
         rows = rows.select(
             "seq", "event_time", "_seen", "route", F.col("vehicle.operator").alias("operator"),
             F.col("vehicle.number").alias("number"))
@@ -133,43 +126,6 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
     return step
 
 
-def flow_direction_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5, lookback_s=3600) -> DataFrame:
-    """Transitions follow every staged row of a vehicle in time order, late rows too.
-
-    A batch's rows change only their own transitions and those of the rows right
-    after them, so the windows from the batch's earliest time to the newest staged
-    time (plus a window) are recomputed. Their transitions come from staged rows
-    in that range and an hour before it, plus each vehicle's last earlier row,
-    found by an aggregate over older staged rows; each vehicle's last cell thus
-    carries over batches and restarts.
-    """
-    staged = ctx.staged()
-    newest = staged.agg(F.max("event_time")).first()[0]
-    start = _ts_lit(ctx.lo, -size_s - lookback_s)
-    recent = staged.filter((F.col("event_time") >= start) & (F.col("event_time") < _ts_lit(newest, size_s)))
-    recent = recent.dropDuplicates(["seq"]).withColumn("_context", F.lit(False))
-    vehicles = recent.select(F.col("vehicle.operator").alias("o"), F.col("vehicle.number").alias("n")).distinct()
-    older = staged.filter(F.col("event_time") < start)
-    older = older.join(vehicles, (older["vehicle.operator"] == vehicles["o"]) &
-                       (older["vehicle.number"] == vehicles["n"]), "left_semi")
-    last_older = (older.groupBy("vehicle").agg(F.max_by(F.struct(*[c for c in older.columns if c != "vehicle"]),
-                                                        F.struct("event_time", "seq")).alias("r"))
-                  .select("vehicle", "r.*").withColumn("_context", F.lit(True)))
-    rows = recent.unionByName(last_older.select(*recent.columns))
-    moves = (transitions.cell_changes(rows, materialize=False).filter(F.col("distance") == 1)
-             .join(rows.filter(~F.col("_context")).select("seq", "_seen"), "seq"))
-    in_range = (F.col("window_end") > _ts_lit(ctx.lo)) & (F.col("window_end") <= _ts_lit(newest, size_s))
-    windows = gated_windows(moves, size_s, slide_s, lateness_s).filter(in_range)
-    first, last = (int(t.timestamp()) // slide_s * slide_s for t in (ctx.lo, newest))
-    ctx.recomputed = ctx.spark.range(first + slide_s, last + size_s + 1, slide_s).select(
-        F.timestamp_seconds("id").alias("window_end"))
-    edges = windows.groupBy("window_end", "from_cell", "to_cell").agg(F.count(F.lit(1)).alias("n"))
-    best = edges.groupBy("window_end", "from_cell").agg(
-        F.max_by(F.struct("to_cell", "n"), F.struct(F.col("n"), -F.col("to_cell"))).alias("b"))
-    return best.select("window_end", "from_cell", F.col("b.to_cell").alias("to_cell"),
-                       F.col("b.n").cast("long").alias("transition_count"))
-
-
 def vehicle_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: vehicles per cell in 30 s windows by 5 s, no allowed lateness."""
     from fleetgrid.plans.telemetry import vehicle_distribution
@@ -203,17 +159,17 @@ def final_stop_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def flow_direction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: most travelled edge per origin cell in 5 min windows by 5 s."""
-    from fleetgrid.plans.telemetry import flow_direction
-    return _run(spark, base_dir, "vehicle_positions", "flow_direction", flow_direction_step,
-                ["window_end"], lambda: flow_direction(spark, base_dir).schema)
+    folder = job_folder(spark, "flow_direction", os.path.abspath(base_dir))
+    start_flow_direction(spark, stream_table(spark, base_dir, "vehicle_positions"), folder).awaitTermination()
+    return flow_results(spark, folder)
 
 
 # --- per-vehicle patterns ------------------------------------------------------------------------
 
 def _emergency_stops(spark: SparkSession, base_dir: str, job: str, strict: bool) -> DataFrame:
     folder = job_folder(spark, job, os.path.abspath(base_dir))
-    start_emergency_stops(spark, stream_table(spark, base_dir, "vehicle_positions"), folder, strict).awaitTermination()
-    return remaining(spark, folder, STOP)
+    start_emergency_stops(spark, stream_table(spark, base_dir, "vehicle_positions"), folder, strict=strict).awaitTermination()
+    return emergency_stop_results(spark, folder)
 
 
 def emergency_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -543,13 +499,13 @@ LIVE_JOBS = {
     # name: (input table, job folder, step factory)
     "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda trips: vehicle_distribution_step),
     "delay-distribution": ("stop_arrivals", "delay_distribution", lambda trips: delay_distribution_step),
-    "flow-direction": ("vehicle_positions", "flow_direction", lambda trips: flow_direction_step),
     "final-stop-distribution": ("vehicle_positions", "final_stop_distribution", final_stop_distribution_step),
 }
-LIVE_PATTERNS = {
-    # name: (job folder, strict)
-    "emergency-stop-streaming": ("emergency_stop", False),
-    "emergency-stop-table": ("emergency_stop_sql", True),
+KEYED_JOBS = {
+    # name: (job folder, how to start it on positions)
+    "flow-direction": ("flow_direction", start_flow_direction),
+    "emergency-stop-streaming": ("emergency_stop", start_emergency_stops),
+    "emergency-stop-table": ("emergency_stop_sql", partial(start_emergency_stops, strict=True)),
 }
 
 
@@ -567,10 +523,10 @@ def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
         stream = stream_table(spark, base_dir, table, max_files_per_trigger)
         queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),
                                  wait=False, every_s=every_s))
-    for folder_name, strict in LIVE_PATTERNS.values():
+    for folder_name, start in KEYED_JOBS.values():
         folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
         stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
-        queries.append(start_emergency_stops(spark, stream, folder, strict, every_s))
+        queries.append(start(spark, stream, folder, every_s=every_s))
     return queries
 
 

@@ -12,15 +12,13 @@ because a row that came later belongs before it. What remains is the result.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fleetgrid.sources.tables import SCHEMAS
@@ -30,9 +28,6 @@ VEHICLE = ["operator", "number"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-STOP = ("stop_seq long, operator int, number int, vehicle_type string, event_time timestamp, latitude float, longitude float, "
-        "speed_diff float, max_deceleration float")
-
 
 class Chain:
     """The gate and the query behind it, used like one streaming query."""
@@ -67,7 +62,7 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Call
     """Start a keyed stream job over positions: to the end of the available input, or again `every_s` seconds for ever.
 
     `prepare` narrows the staged rows, `processor` turns them into rows of `schema`, and `finish` into the changes
-    that are written. A repeated batch replaces its earlier changes. `publish` gets the new rows of every batch.
+    that are written. A repeated batch replaces its earlier changes. `publish` gets the changes of every batch.
     """
     staged = os.path.join(folder, "staged")
     gate = run_gated(spark, stream, folder, lambda ctx: None, wait=False, every_s=every_s,
@@ -78,7 +73,7 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Call
         changes = finish(changes)
         changes.write.mode("overwrite").parquet(target)
         if publish is not None:
-            publish(batch_id, spark.read.schema(changes.schema).parquet(target).filter("change > 0").drop("change"))
+            publish(batch_id, spark.read.schema(changes.schema).parquet(target))
 
     def start_second():
         labelled = StructType([*SCHEMAS["vehicle_positions"], StructField("_seen", TimestampType())])
@@ -100,94 +95,14 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Call
     return Chain(gate, start_second, together=every_s is not None)
 
 
-def remaining(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows that no later change took back."""
+def added_up(changes: DataFrame) -> DataFrame:
+    """What the changes leave: every different row with its sum of changes."""
+    columns = [c for c in changes.columns if c not in ("change", "batch_id")]
+    return changes.groupBy(*columns).agg(F.sum("change").alias("change")).filter("change > 0")
+
+
+def all_changes(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
-        changes = spark.read.parquet(os.path.join(folder, "changes"))
+        return spark.read.parquet(os.path.join(folder, "changes"))
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    columns = [c for c in changes.columns if c not in ("change", "batch_id")]
-    return changes.groupBy(*columns).agg(F.sum("change").alias("change")).filter("change > 0").drop("change")
-
-
-class EmergencyStopMatcher(StatefulProcessor):
-    """Finds emergency stops of a vehicle. Its state holds the rows that a coming row can still affect: some seconds."""
-
-    FIELDS = ["ms", "seq", "speed", "acceleration", "latitude", "longitude", "vehicle_type"]
-
-    def __init__(self, strict: bool, cruise: float = 10.0, stop: float = 1.0, within_ms: int = 10_000, delay_ms: int = 1000):
-        self.strict, self.cruise, self.stop, self.within_ms, self.delay_ms = strict, cruise, stop, within_ms, delay_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        row = "array<struct<ms:long,seq:long,speed:float,acceleration:float,latitude:float,longitude:float,vehicle_type:string>>"
-        match = "array<struct<stop_seq:long,vehicle_type:string,ms:long,latitude:float,longitude:float,speed_diff:float,max_deceleration:float>>"
-        self.state = handle.getValueState("open", f"settled long, rows {row}, reported {match}")
-
-    def end_of(self, rows: list[tuple], i: int) -> int | None:
-        """The row at which a match that starts at row i ends."""
-        if rows[i][2] < self.cruise or i + 1 == len(rows) or rows[i + 1][3] >= 0:
-            return None
-        for j in range(i + 2, len(rows)):
-            if rows[j][0] - rows[i][0] >= self.within_ms:
-                return None
-            stopped = rows[j][2] < self.stop
-            if self.strict and rows[j][3] >= 0:
-                return j if stopped else None
-            if not self.strict and stopped and rows[j - 1][3] < 0:
-                return j
-        return None
-
-    def matches(self, rows: list[tuple], settled: int) -> tuple[list[tuple], list[tuple], int]:
-        """Final matches, those that a coming row may change, and the first row that must be kept.
-
-        Coming rows are not older than `settled`, so what lies before it is decided.
-        """
-        final, open_, keep, i = [], [], None, 0
-        while i < len(rows):
-            j = self.end_of(rows, i)
-            last = rows[i][0] if rows[i][2] < self.cruise else rows[i][0] + self.within_ms - 1 if j is None else rows[j][0]
-            if keep is None and last >= settled:
-                keep = i
-            if j is not None:
-                found = (rows[j][1], rows[j][6], rows[j][0], rows[j][4], rows[j][5],
-                         float(np.float32(rows[i][2]) - np.float32(rows[j][2])), min(row[3] for row in rows[i + 1:j]))
-                (final if keep is None else open_).append(found)
-            i = i + 1 if j is None else j + 1
-        return final, open_, len(rows) if keep is None else keep
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        settled, waiting, reported = self.state.get() if self.state.exists() else (-(1 << 62), [], [])
-        known = {row[1]: tuple(row) for row in waiting}
-        for batch in rows:
-            seen = batch["seen_ms"].fillna(-(1 << 62)).astype("int64")
-            settled = max(settled, int(max(seen.max(), batch["ms"].max())) - self.delay_ms)
-            for row in batch.loc[batch["ms"] >= seen - self.delay_ms, self.FIELDS].itertuples(index=False, name=None):
-                known.setdefault(row[1], row)
-        ordered = sorted(known.values(), key=lambda row: row[:2])
-        final, open_, keep = self.matches(ordered, settled)
-        before, now = set(map(tuple, reported)), set(final + open_)
-        self.state.update((settled, ordered[keep:], open_))
-        changes = [(*match, 1) for match in now - before] + [(*match, -1) for match in before - now]
-        out = pd.DataFrame(changes, columns=["stop_seq", "vehicle_type", "ms", "latitude", "longitude", "speed_diff", "max_deceleration", "change"])
-        yield out.assign(operator=key[0], number=key[1])[
-            ["stop_seq", "operator", "number", "vehicle_type", "ms", "latitude", "longitude", "speed_diff", "max_deceleration", "change"]]
-
-    def close(self) -> None:
-        pass
-
-
-def start_emergency_stops(spark: SparkSession, stream: DataFrame, folder: str, strict: bool, every_s: int | None = None,
-                          publish: Callable[[int, DataFrame], None] | None = None) -> Chain:
-    def narrow(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.col("vehicle.operator").alias("operator"), F.col("vehicle.number").alias("number"), F.unix_millis("event_time").alias("ms"),
-            "seq", "speed", "acceleration", "latitude", "longitude", F.col("vehicle.type").alias("vehicle_type"),
-            F.unix_millis("_seen").alias("seen_ms"))
-
-    def timed(changes: DataFrame) -> DataFrame:
-        return changes.select(
-            "stop_seq", "operator", "number", "vehicle_type", F.timestamp_millis("ms").alias("event_time"), "latitude", "longitude",
-            "speed_diff", "max_deceleration", "change")
-
-    return run_keyed(spark, stream, folder, narrow, EmergencyStopMatcher(strict), STOP.replace("event_time timestamp", "ms long") + ", change int",
-                     timed, every_s, publish)

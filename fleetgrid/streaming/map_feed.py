@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from fleetgrid.operators import serving
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming import jobs
-from fleetgrid.streaming.keyed import STOP, remaining, start_emergency_stops
+from fleetgrid.streaming.flows import flow_results
 from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
+from fleetgrid.streaming.stops import emergency_stop_results
 
 MESSAGE = ("topic string, timestamp bigint, place string, count bigint, p50 bigint, p90 bigint, p99 bigint, "
            "veh_type string, lat float, lon float, max_dec float, speed_diff float")
@@ -31,10 +32,10 @@ class Layer:
     """A topic of the map, the analysis behind it and how its results read there."""
 
     topic: str
-    job: str  # a name in jobs.LIVE_JOBS or jobs.LIVE_PATTERNS
+    job: str  # a name in jobs.LIVE_JOBS or jobs.KEYED_JOBS
     view: Callable[[DataFrame], DataFrame]
     place: str | None  # the message's name for the place
-    result: str
+    result: str = ""  # the schema of results that windows give
 
 
 CELL_COUNTS = "window_end timestamp, geocell long, vehicle_count long"
@@ -42,11 +43,9 @@ LAYERS = [
     Layer("analytics.vehicle-distribution", "vehicle-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
     Layer("analytics.delay-distribution", "delay-distribution", serving.delay_view, "geocell",
           "window_end timestamp, geocell long, p50 long, p90 long, p99 long"),
-    Layer("analytics.flow-direction", "flow-direction", serving.flow_view, "edge",
-          "window_end timestamp, from_cell long, to_cell long, transition_count long"),
+    Layer("analytics.flow-direction", "flow-direction", serving.flow_view, "edge"),
     Layer("analytics.final-stop-distribution", "final-stop-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
-    Layer("analytics.emergency-stop-detection-streaming", "emergency-stop-streaming", stop_view, None,
-          STOP),
+    Layer("analytics.emergency-stop-detection-streaming", "emergency-stop-streaming", stop_view, None),
 ]
 
 
@@ -98,9 +97,10 @@ def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5,
     queries = []
     for layer in LAYERS:
         write = message_writer(layer, message_folder(spark, base_dir))
-        if layer.job in jobs.LIVE_PATTERNS:
+        if layer.job in jobs.KEYED_JOBS:
             stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
-            queries.append(start_emergency_stops(spark, stream, layer_folder(spark, base_dir, layer), False, every_s, write))
+            start = jobs.KEYED_JOBS[layer.job][1]
+            queries.append(start(spark, stream, layer_folder(spark, base_dir, layer), every_s=every_s, publish=write))
             continue
         table, _, make_step = jobs.LIVE_JOBS[layer.job]
         queries.append(run_gated(
@@ -111,8 +111,10 @@ def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5,
 
 def layer_results(spark: SparkSession, base_dir: str, layer: Layer) -> DataFrame:
     folder = layer_folder(spark, base_dir, layer)
-    if layer.job in jobs.LIVE_PATTERNS:
-        return remaining(spark, folder, layer.result)
+    if layer.job == "flow-direction":
+        return flow_results(spark, folder)
+    if layer.job == "emergency-stop-streaming":
+        return emergency_stop_results(spark, folder)
     return final_results(spark, folder, ["window_end"], lambda: layer.result)
 
 

@@ -31,8 +31,10 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from fleetgrid.operators.ordering import sqrt_bucket, with_running_max_before
+from fleetgrid.operators.windows import window_ends_of
 from fleetgrid.session import checkpoint_path
 
+WATERMARK_DELAY_S = 1
 
 
 @dataclass
@@ -44,7 +46,6 @@ class BatchContext:
     lo: object               # smallest event time in the batch
     hi: object               # greatest event time in the batch
     prior_max_us: int | None = None  # greatest event time of earlier batches (epoch us)
-    recomputed: DataFrame | None = None  # set by a step: result keys it computed anew, also those left without rows
 
     def staged(self) -> DataFrame:
         """Every labelled row staged so far, this batch included."""
@@ -56,22 +57,15 @@ class BatchContext:
             res = self.spark.read.parquet(os.path.join(self.folder, "results"))
         except AnalysisException:
             return None
-        return latest_versions(self.spark, self.folder, res, version_key, self.batch_id)
+        return latest_versions(res, version_key, self.batch_id)
 
 
-def latest_versions(spark: SparkSession, folder: str, results: DataFrame, version_key: list[str],
-                    before_batch: int | None = None) -> DataFrame:
-    """Each key's rows from the latest batch that computed it; none if that batch found none."""
-    versions = results.withColumn("_row", F.lit(True))
-    try:
-        keys = spark.read.parquet(os.path.join(folder, "recomputed")).select(*version_key, "batch_id")
-        versions = versions.unionByName(keys, allowMissingColumns=True)
-    except AnalysisException:
-        pass  # the job's steps never withdraw a key
+def latest_versions(results: DataFrame, version_key: list[str], before_batch: int | None = None) -> DataFrame:
+    """Each key's rows from the latest batch that computed it."""
     if before_batch is not None:
-        versions = versions.filter(F.col("batch_id") < before_batch)
-    return (versions.withColumn("_latest", F.max("batch_id").over(Window.partitionBy(*version_key)))
-            .filter((F.col("batch_id") == F.col("_latest")) & F.col("_row")).drop("_latest", "_row", "batch_id"))
+        results = results.filter(F.col("batch_id") < before_batch)
+    return (results.withColumn("_latest", F.max("batch_id").over(Window.partitionBy(*version_key)))
+            .filter(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id"))
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -101,6 +95,19 @@ def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str
     return labelled.withColumn("_seen", F.greatest(F.col("_seen_local"), prior)).drop("_seen_local")
 
 
+def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
+                  delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
+    """Rows exploded to the sliding windows they still count for.
+
+    A row misses window [end - size, end) when end - 1 ms + lateness is not
+    after the greatest earlier event time minus the watermark delay.
+    """
+    exploded = rows.withColumn("window_end", F.explode(window_ends_of(F.col(ts), size_s, slide_s)))
+    deadline_us = F.unix_micros("window_end") - 1000 + lateness_s * 1_000_000
+    seen_us = F.unix_micros("_seen") - delay_s * 1_000_000
+    return exploded.filter(F.col("_seen").isNull() | (deadline_us > seen_us))
+
+
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
               order: str = "seq", wait: bool = True, every_s: int | None = None,
@@ -130,8 +137,6 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
         ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior)
         result = step(ctx)
-        if ctx.recomputed is not None:
-            ctx.recomputed.write.mode("overwrite").parquet(os.path.join(folder, "recomputed", f"batch_id={batch_id}"))
         if result is not None:
             written = os.path.join(folder, "results", f"batch_id={batch_id}")
             result.write.mode("overwrite").parquet(written)
@@ -156,4 +161,4 @@ def final_results(spark: SparkSession, folder: str, version_key: list[str],
         res = spark.read.parquet(os.path.join(folder, "results"))
     except AnalysisException:
         return spark.createDataFrame([], schema())
-    return latest_versions(spark, folder, res, version_key)
+    return latest_versions(res, version_key)
