@@ -122,16 +122,12 @@ def _with_following(rows: DataFrame, count: int) -> DataFrame:
 
 
 def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
-                chunk_s: int = DEFAULT_CHUNK_S, keep_state: bool = False, deduped: bool = False,
+                chunk_s: int = DEFAULT_CHUNK_S,
                 block_rows: int = 65_536) -> DataFrame:
-    """(first_order_id, destination, pickup_time, rider_count, orders) per pickup.
-
-    `keep_state` adds each pickup's opening time and last order (`_t0_us`,
-    `_last_us`, `_last_seq`), from which a stream can tell final pickups.
-    """
+    """(first_order_id, destination, pickup_time, rider_count, orders) per pickup."""
     wait_us = int(max_wait_s * 1_000_000)
     ahead_n = max_riders - 1
-    rows = (orders if deduped else distinct_orders(orders)).select(
+    rows = distinct_orders(orders).select(
         "destination", "id", "name", "seq", F.unix_micros("event_time").alias("us"),
         time_chunk("event_time", chunk_s).alias("_chunk"))
     rows = _with_following(rows, ahead_n)
@@ -172,14 +168,11 @@ def pool_orders(orders: DataFrame, max_riders: int = 3, max_wait_s: float = 5.0,
         for k in range(1, max_riders)]), 1, F.col("_step"))
     pickups = openers.select("destination", F.col("us").alias("_t0_us"), members.alias("m"))
     pickup_us = F.when(F.size("m") == max_riders, F.element_at("m", -1)["us"]).otherwise(F.col("_t0_us") + wait_us)
-    state = ["_t0_us", F.element_at("m", -1)["us"].alias("_last_us"),
-             F.element_at("m", -1)["seq"].alias("_last_seq")] if keep_state else []
     return pickups.select(
         F.col("m")[0]["id"].alias("first_order_id"), "destination",
         F.timestamp_micros(pickup_us).alias("pickup_time"),
         F.size("m").cast("int").alias("rider_count"),
-        F.transform("m", lambda o: F.struct(o["id"].alias("id"), o["name"].alias("name"))).alias("orders"),
-        *state)
+        F.transform("m", lambda o: F.struct(o["id"].alias("id"), o["name"].alias("name"))).alias("orders"))
 
 
 def pickup_messages(pickups: DataFrame) -> DataFrame:

@@ -32,8 +32,17 @@ def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str):
             .option("topic", topic).option("checkpointLocation", checkpoint).start())
 
 
+def order_messages(orders: DataFrame) -> DataFrame:
+    """Stored ride orders as they come from their topic: seq, value (JSON) and timestamp."""
+    return orders.select("seq", F.to_json(F.struct("id", "name", "destination")).alias("value"), F.col("event_time").alias("timestamp"))
+
+
 def read_orders(messages: DataFrame) -> DataFrame:
-    """Ride orders from JSON messages {id, name, destination}; order time is the message time."""
+    """Ride orders from JSON messages {id, name, destination}; order time is the message time.
+
+    Columns of the messages other than value and timestamp stay. Unreadable messages give orders without destination.
+    """
+    others = [c for c in messages.columns if c not in ("value", "timestamp")]
     parsed = F.from_json(F.col("value"), ORDER_SCHEMA)
-    return messages.select(F.col("timestamp").alias("event_time"), parsed.alias("o")).select(
-        "event_time", "o.id", "o.name", "o.destination")
+    return messages.select(*others, F.col("timestamp").alias("event_time"), parsed.alias("o")).select(
+        *others, "event_time", "o.id", "o.name", "o.destination")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetgrid.functions.geocell import cell_distance, geocell
-from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed
+from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed, vehicle_keys
 from fleetgrid.streaming.runner import gated_windows
 
 MOVE = "ms long, from_cell long, to_cell long, seen_ms long, change long"
@@ -89,7 +89,7 @@ def start_flow_direction(spark: SparkSession, stream: DataFrame, folder: str, si
     """Start the job that counts moves per edge and window; `publish` gets the results of the windows and cells a batch changed."""
     def narrow(rows: DataFrame) -> DataFrame:
         return rows.select(
-            F.col("vehicle.operator").alias("operator"), F.col("vehicle.number").alias("number"), F.unix_millis("event_time").alias("ms"),
+            *[key.alias(name) for name, key in vehicle_keys().items()], F.unix_millis("event_time").alias("ms"),
             "seq", geocell("latitude", "longitude").alias("cell"), F.unix_millis("_seen").alias("seen_ms"))
 
     def counted(moves: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def start_flow_direction(spark: SparkSession, stream: DataFrame, folder: str, si
         touched = counts.join(changes.select("window_end", "from_cell").distinct(), ["window_end", "from_cell"], "left_semi")
         publish(batch_id, busiest_ways(added_up(touched)))
 
-    return run_keyed(spark, stream, folder, narrow, CellTracker(), MOVE, counted, every_s, publish and changed_results)
+    return run_keyed(spark, stream, folder, vehicle_keys(), narrow, CellTracker(), MOVE, counted, every_s, publish and changed_results)
 
 
 def flow_results(spark: SparkSession, folder: str) -> DataFrame:

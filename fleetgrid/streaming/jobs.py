@@ -22,8 +22,10 @@ from fleetgrid.functions.columns import delay_minutes
 from fleetgrid.functions.geocell import geocell
 from fleetgrid.operators import analytics, latency, pooling, profiling, trips
 from fleetgrid.sources import feed as feedsrc
+from fleetgrid.sources import topics
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming.flows import flow_results, start_flow_direction
+from fleetgrid.streaming.pickups import pickup_results, start_ride_pooling
 from fleetgrid.streaming.runner import WATERMARK_DELAY_S, BatchContext, final_results, gated_windows, job_folder, run_gated
 from fleetgrid.streaming.stops import emergency_stop_results, start_emergency_stops
 
@@ -184,53 +186,12 @@ def emergency_stop_sql_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- ride pooling --------------------------------------------------------------------------------
 
-def _on_time(rows: DataFrame, delay_s: int = WATERMARK_DELAY_S, ts: str = "event_time") -> DataFrame:
-    """Rows not older than the greatest earlier event time minus the watermark delay."""
-    return rows.filter(F.col("_seen").isNull() |
-                       (F.unix_micros(ts) >= F.unix_micros("_seen") - delay_s * 1_000_000))
-
-
-def ride_pooling_step(ctx: BatchContext, max_riders: int = 3, max_wait_s: float = 5.0) -> DataFrame:
-    """Pickups of the destinations in a batch, pooled again only after their last final pickup.
-
-    Kept orders are never earlier than the newest time of earlier batches minus
-    the watermark delay (the cutoff). A pickup that closed at its last rider
-    before the cutoff, or whose deadline passed it, can no longer change, and
-    pooling restarts right after the latest such pickup. Re-sent orders in the
-    restarted range are checked against every order id staged before.
-    """
-    wait_us = int(max_wait_s * 1_000_000)
-    touched = ctx.rows.filter(F.col("destination").isNotNull()).select("destination").distinct()
-    kept = _on_time(ctx.staged()).drop("_seen")
-    mine = kept.join(touched, "destination", "left_semi")
-    previous = ctx.previous_results(["destination"])
-    if ctx.prior_max_us is None or previous is None:
-        return pooling.pool_orders(mine, max_riders, max_wait_s, keep_state=True)
-    cutoff_us = ctx.prior_max_us - WATERMARK_DELAY_S * 1_000_000
-    prev = previous.join(touched, "destination", "left_semi")
-    final = prev.filter(((F.col("rider_count") == max_riders) & (F.col("_last_us") < cutoff_us)) |
-                        (F.col("_t0_us") + wait_us <= cutoff_us))
-    resume = final.groupBy("destination").agg(F.max(F.struct("_last_us", "_last_seq")).alias("_after"))
-    rows = (mine.join(resume, "destination", "left")
-            .filter(F.col("_after").isNull() |
-                    (F.struct(F.unix_micros("event_time"), F.col("seq")) > F.col("_after"))))
-    # a re-sent order counts once, as its smallest seq over everything staged
-    first_seq = (kept.filter(F.col("destination").isNotNull()).join(rows.select("id").distinct(), "id", "left_semi")
-                 .groupBy("id").agg(F.min("seq").alias("_first_seq")))
-    fresh_orders = rows.join(first_seq, "id").filter(F.col("seq") == F.col("_first_seq")).drop("_first_seq", "_after")
-    fresh = pooling.pool_orders(fresh_orders, max_riders, max_wait_s, keep_state=True, deduped=True)
-    carried = prev.join(resume, "destination", "left").filter(
-        F.col("_after").isNotNull() & (F.struct(F.col("_last_us"), F.col("_last_seq")) <= F.col("_after"))
-    ).drop("_after")
-    return carried.unionByName(fresh)
-
-
 def ride_pooling_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream job: pickups per destination, late orders dropped; also written as JSON messages."""
-    from fleetgrid.plans.orders import ride_pooling
-    result = _run(spark, base_dir, "ride_orders", "ride_pooling", ride_pooling_step, ["destination"],
-                  lambda: ride_pooling(spark, base_dir).schema).select(*[f.name for f in pooling.PICKUP_SCHEMA.fields])
+    """Stream job: pickups per destination from JSON order messages, late orders dropped; also written as JSON messages."""
     folder = job_folder(spark, "ride_pooling", os.path.abspath(base_dir))
+    orders = topics.read_orders(topics.order_messages(stream_table(spark, base_dir, "ride_orders")))
+    start_ride_pooling(spark, orders, folder).awaitTermination()
+    result = pickup_results(spark, folder)
     pooling.pickup_messages(result).write.mode("overwrite").text(os.path.join(folder, "pickup_messages"))
     return result
 

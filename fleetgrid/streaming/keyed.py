@@ -1,8 +1,8 @@
-"""Stream jobs that keep what they need of each vehicle in Spark's state store.
+"""Stream jobs that keep what they need of each vehicle or destination in Spark's state store.
 
 Two queries follow each other. The first is the gate of `runner`: it labels rows with the
-greatest event time before them and stages them, all rows of a vehicle in one file of a batch.
-The second reads the staged files and keeps state per vehicle, so the work of a batch depends
+greatest event time before them and stages them, all rows of a key in one file of a batch.
+The second reads the staged files and keeps state per key, so the work of a batch depends
 on its own rows and not on how much history lies behind it.
 
 Results are changes: a row with `change` 1 is new, one with -1 takes an earlier row back,
@@ -16,15 +16,13 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from fleetgrid.sources.tables import SCHEMAS
 from fleetgrid.streaming.runner import run_gated
 
-VEHICLE = ["operator", "number"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -56,17 +54,17 @@ class Chain:
         return None if self.second is None else self.second.lastProgress
 
 
-def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Callable[[DataFrame], DataFrame],
+def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, keys: dict[str, Column], prepare: Callable[[DataFrame], DataFrame],
               processor: StatefulProcessor, schema: str, finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
               every_s: int | None = None, publish: Callable[[int, DataFrame], None] | None = None) -> Chain:
-    """Start a keyed stream job over positions: to the end of the available input, or again `every_s` seconds for ever.
+    """Start a keyed stream job: to the end of the available input, or again `every_s` seconds for ever.
 
-    `prepare` narrows the staged rows, `processor` turns them into rows of `schema`, and `finish` into the changes
+    `keys` are the keys by name, as expressions over the stream's rows. `prepare` gives the staged rows these columns and narrows them, `processor` turns them into rows of `schema`, and `finish` into the changes
     that are written. A repeated batch replaces its earlier changes. `publish` gets the changes of every batch.
     """
     staged = os.path.join(folder, "staged")
     gate = run_gated(spark, stream, folder, lambda ctx: None, wait=False, every_s=every_s,
-                     together=[F.col("vehicle.operator"), F.col("vehicle.number")])
+                     together=list(keys.values()))
 
     def write(changes: DataFrame, batch_id: int) -> None:
         target = os.path.join(folder, "changes", f"batch_id={batch_id}")
@@ -76,13 +74,13 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Call
             publish(batch_id, spark.read.schema(changes.schema).parquet(target))
 
     def start_second():
-        labelled = StructType([*SCHEMAS["vehicle_positions"], StructField("_seen", TimestampType())])
+        labelled = StructType([*stream.schema, StructField("_seen", TimestampType())])
         spark.createDataFrame([], labelled).write.mode("ignore").parquet(os.path.join(staged, "batch_id=-1"))  # a stream needs its folder
         rows = prepare(spark.readStream.schema(labelled).parquet(staged))
         before = spark.conf.get(PROVIDER, None)
         spark.conf.set(PROVIDER, ROCKSDB)  # the only store that holds this kind of state
         try:
-            writer = (rows.groupBy(*VEHICLE).transformWithStateInPandas(processor, schema, "Append", "None")
+            writer = (rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", "None")
                       .writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(folder, "keyed-checkpoint")))
             writer = writer.trigger(availableNow=True) if every_s is None else writer.trigger(processingTime=f"{every_s} seconds")
             return writer.start()
@@ -95,6 +93,10 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, prepare: Call
     return Chain(gate, start_second, together=every_s is not None)
 
 
+def vehicle_keys() -> dict[str, Column]:
+    return {"operator": F.col("vehicle.operator"), "number": F.col("vehicle.number")}
+
+
 def added_up(changes: DataFrame) -> DataFrame:
     """What the changes leave: every different row with its sum of changes."""
     columns = [c for c in changes.columns if c not in ("change", "batch_id")]

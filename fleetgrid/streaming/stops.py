@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed
+from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed, vehicle_keys
 
 STOP = ("stop_seq long, operator int, number int, vehicle_type string, event_time timestamp, latitude float, longitude float, "
         "speed_diff float, max_deceleration float")
@@ -87,7 +87,7 @@ def start_emergency_stops(spark: SparkSession, stream: DataFrame, folder: str, s
     """Start the job that finds emergency stops; `publish` gets those that are new in a batch."""
     def narrow(rows: DataFrame) -> DataFrame:
         return rows.select(
-            F.col("vehicle.operator").alias("operator"), F.col("vehicle.number").alias("number"), F.unix_millis("event_time").alias("ms"),
+            *[key.alias(name) for name, key in vehicle_keys().items()], F.unix_millis("event_time").alias("ms"),
             "seq", "speed", "acceleration", "latitude", "longitude", F.col("vehicle.type").alias("vehicle_type"),
             F.unix_millis("_seen").alias("seen_ms"))
 
@@ -99,7 +99,7 @@ def start_emergency_stops(spark: SparkSession, stream: DataFrame, folder: str, s
     def new_stops(batch_id: int, changes: DataFrame) -> None:
         publish(batch_id, changes.filter("change > 0").drop("change"))
 
-    return run_keyed(spark, stream, folder, narrow, EmergencyStopMatcher(strict), STOP.replace("event_time timestamp", "ms long") + ", change int",
+    return run_keyed(spark, stream, folder, vehicle_keys(), narrow, EmergencyStopMatcher(strict), STOP.replace("event_time timestamp", "ms long") + ", change int",
                      timed, every_s, publish and new_stops)
 
 
