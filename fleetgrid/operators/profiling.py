@@ -108,24 +108,25 @@ def ingestion_lag(times: DataFrame) -> DataFrame:
                         (F.col("ingestion_timestamp") - F.col("event_timestamp")).alias("lag_ms"))
 
 
-def letter_values(lags: DataFrame, value: str = "lag_ms", depth: int = 8, accuracy: int = 100_000) -> DataFrame:
+LETTERS = "MFEDCBAZYXWVUTS"
+
+
+def letter_values(lags: DataFrame, value: str = "lag_ms") -> DataFrame:
     """Letter values of a distribution: median, then the fourths, eighths, ... tails.
 
-    Uses approximate percentiles with bounded memory so one global series never
-    has to fit one task; `accuracy` sets the relative rank error to 1/accuracy.
+    Exact, from the count of each different value. Each letter halves the tails; the last one
+    still has about eight values beyond it on either side.
     """
-    probs = [0.5]
-    for k in range(2, depth + 1):
-        probs += [0.5 ** k, 1 - 0.5 ** k]
-    q = lags.agg(F.percentile_approx(value, probs, accuracy).alias("q"), F.count(value).alias("n"))
-    letters = "MFEDCBAZYXWVUTS"
-    rows = [F.struct(F.lit(1).alias("depth"), F.lit("M").alias("letter"),
-                     F.col("q")[0].alias("lower"), F.col("q")[0].alias("upper"))]
-    for k in range(2, depth + 1):
-        rows.append(F.struct(F.lit(k).alias("depth"), F.lit(letters[k - 1]).alias("letter"),
-                             F.col("q")[2 * k - 3].alias("lower"), F.col("q")[2 * k - 2].alias("upper")))
-    return q.select(F.explode(F.array(*rows)).alias("r"), "n").select(
-        "r.depth", "r.letter", "r.lower", "r.upper", F.col("n").alias("sample_count"))
+    tails = [0.5 ** depth for depth in range(1, len(LETTERS) + 1)]
+    counts = lags.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("n"))
+    found = counts.agg(F.percentile(value, tails, F.col("n")).alias("lower"), F.percentile(value, [1 - t for t in tails], F.col("n")).alias("upper"),
+                       F.sum("n").alias("sample_count"))
+    letters = F.array(*map(F.lit, LETTERS))
+    return (
+        found.select(F.posexplode(F.arrays_zip("lower", "upper", letters.alias("letter"))).alias("at", "v"), "sample_count")
+        .filter(F.col("at") < F.greatest(F.lit(1), F.floor(F.log2("sample_count")) - 3))
+        .select((F.col("at") + 1).alias("depth"), "v.letter", "v.lower", "v.upper", "sample_count")
+    )
 
 
 def volume_histogram(times: DataFrame, bins: int = 180) -> DataFrame:
