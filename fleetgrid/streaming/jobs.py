@@ -456,7 +456,7 @@ def feed_ingestion_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- one entry point for all analytics -----------------------------------------------------------
 
-LIVE_JOBS = {
+WINDOW_JOBS = {
     # name: (input table, job folder, step factory)
     "vehicle-distribution": ("vehicle_positions", "vehicle_distribution", lambda trips: vehicle_distribution_step),
     "delay-distribution": ("stop_arrivals", "delay_distribution", lambda trips: delay_distribution_step),
@@ -468,6 +468,7 @@ KEYED_JOBS = {
     "emergency-stop-streaming": ("emergency_stop", start_emergency_stops),
     "emergency-stop-table": ("emergency_stop_sql", partial(start_emergency_stops, strict=True)),
 }
+LIVE_JOBS = (*WINDOW_JOBS, *KEYED_JOBS)
 
 
 def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
@@ -479,7 +480,7 @@ def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
     the same checkpoints, gate state and results.
     """
     queries = []
-    for table, folder_name, make_step in LIVE_JOBS.values():
+    for table, folder_name, make_step in WINDOW_JOBS.values():
         folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
         stream = stream_table(spark, base_dir, table, max_files_per_trigger)
         queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),

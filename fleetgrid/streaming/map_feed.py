@@ -32,7 +32,7 @@ class Layer:
     """A topic of the map, the analysis behind it and how its results read there."""
 
     topic: str
-    job: str  # a name in jobs.LIVE_JOBS or jobs.KEYED_JOBS
+    job: str  # a name in jobs.LIVE_JOBS
     view: Callable[[DataFrame], DataFrame]
     place: str | None  # the message's name for the place
     result: str = ""  # the schema of results that windows give
@@ -102,7 +102,7 @@ def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5,
             start = jobs.KEYED_JOBS[layer.job][1]
             queries.append(start(spark, stream, layer_folder(spark, base_dir, layer), every_s=every_s, publish=write))
             continue
-        table, _, make_step = jobs.LIVE_JOBS[layer.job]
+        table, _, make_step = jobs.WINDOW_JOBS[layer.job]
         queries.append(run_gated(
             spark, stream_table(spark, base_dir, table, max_files_per_trigger), layer_folder(spark, base_dir, layer), make_step(trip_table),
             wait=False, every_s=every_s, publish=lambda ctx, results, write=write: write(ctx.batch_id, new_results(ctx, results))))
