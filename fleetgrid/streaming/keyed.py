@@ -12,7 +12,8 @@ because a row that came later belongs before it. What remains is the result.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -25,6 +26,23 @@ from fleetgrid.streaming.runner import run_gated
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """These settings while a query starts, which keeps them; then the session's own again."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Chain:
@@ -77,18 +95,12 @@ def run_keyed(spark: SparkSession, stream: DataFrame, folder: str, keys: dict[st
         labelled = StructType([*stream.schema, StructField("_seen", TimestampType())])
         spark.createDataFrame([], labelled).write.mode("ignore").parquet(os.path.join(staged, "batch_id=-1"))  # a stream needs its folder
         rows = prepare(spark.readStream.schema(labelled).parquet(staged))
-        before = spark.conf.get(PROVIDER, None)
-        spark.conf.set(PROVIDER, ROCKSDB)  # the only store that holds this kind of state
-        try:
+        partitions = min(int(spark.conf.get(PARTITIONS)), spark.sparkContext.defaultParallelism)  # each has its own store and worker
+        with settings(spark, {PROVIDER: ROCKSDB, PARTITIONS: str(partitions)}):
             writer = (rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", "None")
                       .writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(folder, "keyed-checkpoint")))
             writer = writer.trigger(availableNow=True) if every_s is None else writer.trigger(processingTime=f"{every_s} seconds")
             return writer.start()
-        finally:
-            if before is None:
-                spark.conf.unset(PROVIDER)
-            else:
-                spark.conf.set(PROVIDER, before)
 
     return Chain(gate, start_second, together=every_s is not None)
 
