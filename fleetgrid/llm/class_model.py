@@ -1,12 +1,14 @@
 """Text probabilities under a class-based bigram model, trained on the table itself.
 
-Words get classes by exchange clustering: each word in turn moves to the class in which
-the class bigrams explain the training text best. A text's probability is the product,
-over its words, of the class given the class before and the word given its class.
-
-Word counts differ wildly in number and in size, so they travel in two ways. Words that
-make up at least a millionth of the text are at most a million, whatever the corpus, and
-go to every task. All others are joined by a shuffle, in which no key can be hot.
+Words get classes by exchange clustering: each word moves to the class in which the class
+bigrams explain the training text best. The most frequent words move first, one by one;
+then all words with enough occurrences move together, each by the classes of its own
+neighbours, which Spark counts. A text's probability is the product, over its words, of
+the class given the class before and the word given its class.
+
+Word counts differ wildly in number and in size, so they travel in two ways. Words with
+classes of their own are bounded in number and go to every task. All others are joined by
+a shuffle, in which no key can be hot.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrid.llm.staging import body, staged
 from fleetgrid.llm.toxicity import training_row
 
-FREQUENT_SHARE = 1e-6
-CLUSTERED_SHARE = 4e-4
+ENOUGH = 20  # occurrences that give a word a class of its own
+LARGEST_VOCABULARY = 500_000
+FIRST_SHARE = 4e-4  # of all tokens: words that move one by one
 ENDINGS = 512
 CLASSES = 64
 SWEEPS = 8
@@ -50,44 +54,95 @@ def word_counts(training: DataFrame) -> DataFrame:
                   .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-class Items:
-    """What is clustered: the most frequent words one by one, all others by their last two bytes."""
+class Items(dict):
+    """Numbers of what is clustered: words with a class of their own one by one, all others by their last two bytes."""
 
     def __init__(self, single: list[bytes]):
-        self.number = {word: i for i, word in enumerate(single)}
-        self.size = len(single) + ENDINGS
+        super().__init__((word, i) for i, word in enumerate(single))
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + zlib.crc32(word[-2:]) % ENDINGS
 
-    def of(self, word: bytes) -> int:
-        found = self.number.get(word)
-        return self.size - 1 - zlib.crc32(word[-2:]) % ENDINGS if found is None else found
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def item_bigrams(training: DataFrame, items: Items) -> np.ndarray:
-    """How often each item follows each other one; at most items.size squared sums reach the driver."""
+def vocabulary(counts: DataFrame, enough: int = ENOUGH, largest: int = LARGEST_VOCABULARY) -> dict[bytes, int]:
+    """Counts of the words with enough occurrences, frequent ones first; END always leads.
+
+    Where more than `largest` words have enough, it takes more occurrences.
+    """
+    size = F.floor(F.log2("n") * 8)
+    words, smallest = 0, None
+    for row in sorted(counts.filter(F.col("n") >= enough).groupBy(size.alias("size")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > largest:
+            break
+        smallest = row["size"]
+    wanted = F.col("word") == END
+    if smallest is not None:
+        wanted |= (F.col("n") >= enough) & (size >= smallest)
+    found = counts.filter(wanted).toPandas()
+    found = dict(sorted(zip(map(bytes, found["word"]), found["n"].tolist()), key=lambda x: (-x[1], x[0])))
+    return {END: found.pop(END, 0)} | found
+
+
+def paths(batches: Iterator[pa.RecordBatch], items: Items, tokens: int = 1 << 20) -> Iterator[np.ndarray]:
+    """The items of all texts in a row, about `tokens` at a time, with END before, between and after the texts."""
+    end = np.array([items[END]])
+    parts, size = [end], 0
+    for batch in batches:
+        for text in batch["text"]:
+            found = items.of(words_of(text.as_py()))
+            parts += [found, end]
+            size += len(found) + 1
+            if size > tokens:
+                yield np.concatenate(parts)
+                parts, size = [end], 0
+    yield np.concatenate(parts)
+
+
+def pair_counts(training: DataFrame, items: Items, groups: np.ndarray, size: int) -> np.ndarray:
+    """How often each group of items follows each other one; at most `size` squared sums reach the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = items.size
         total = np.zeros(size * size, np.int64)
-        number, known = items.of, dict(items.number)
-        for batch in batches:
-            row = [number(END)]
-            for text in batch["text"]:
-                for word in words_of(text.as_py()):
-                    item = known.get(word)
-                    row.append(number(word) if item is None else item)
-                row.append(row[0])
-                if len(row) > 1 << 18:
-                    path = np.array(row)
-                    total += np.bincount(path[:-1] * size + path[1:], minlength=size * size)
-                    row = row[:1]
-            path = np.array(row)
+        for path in paths(batches, items):
+            path = groups[path]
             total += np.bincount(path[:-1] * size + path[1:], minlength=size * size)
         pairs = np.flatnonzero(total)
         yield pa.record_batch([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
 
     rows = training.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(items.size * items.size)
+    out = np.zeros(size * size)
     out[rows["pair"].to_numpy(np.int64)] = rows["n"]
-    return out.reshape(items.size, items.size)
+    return out.reshape(size, size)
+
+
+def moved_by_neighbours(training: DataFrame, items: Items, own: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The class of each item in which the classes before and after its occurrences are likeliest."""
+    classes = len(steps)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in paths(batches, items):
+            near = own[path]
+            seen, n = np.unique(np.concatenate([path[1:] * 2 * classes + near[:-1], (path[:-1] * 2 + 1) * classes + near[1:]]),
+                                return_counts=True)
+            yield pa.record_batch([pa.array(seen // (2 * classes)), pa.array(seen % (2 * classes)), pa.array(n)], ["item", "near", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = np.zeros((len(batch), 2 * classes))
+            near[np.repeat(np.arange(len(batch)), pc.list_value_length(batch["near"])), pc.list_flatten(batch["near"])] = pc.list_flatten(batch["n"])
+            fit = near[:, :classes] @ steps + near[:, classes:] @ steps.T
+            yield pa.record_batch([batch["item"], pa.array(fit.argmax(1))], ["item", "own"])
+
+    found = (training.select("text").mapInArrow(count, "item long, near long, n long")
+             .groupBy("item", "near").agg(F.sum("n").alias("n"))
+             .groupBy("item").agg(F.collect_list(F.struct("near", "n")).alias("seen")).select("item", "seen.near", "seen.n")
+             .mapInArrow(choose, "item long, own long").toPandas())
+    own = own.copy()
+    own[found["item"].to_numpy(np.int64)] = found["own"]
+    return own
 
 
 def n_log_n(x: np.ndarray) -> np.ndarray:
@@ -118,7 +173,7 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
             diagonal = np.diag(table)
             gain += (n_log_n(diagonal + after + before + again) + n_log_n(diagonal)
                      - n_log_n(diagonal + after) - n_log_n(diagonal + before))
-            rows, columns = table.sum(1), table.sum(0)
+            rows, columns = table.sum(1) + before, table.sum(0) + after
             gain -= n_log_n(rows + after.sum() + again) - n_log_n(rows) + n_log_n(columns + before.sum() + again) - n_log_n(columns)
             new = int(np.argmax(gain)) if gain.max() > gain[old] + 1e-6 else old
             table[new] += after
@@ -136,13 +191,38 @@ def exchange_clusters(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return own
 
 
-def class_steps(bigrams: np.ndarray, own: np.ndarray, distinct: np.ndarray, classes: int = CLASSES) -> np.ndarray:
+def class_steps(table: np.ndarray, distinct: np.ndarray) -> np.ndarray:
     """log10 of P(class | class before) / (weight of all the class's words and one unseen one)."""
-    member = np.eye(classes)[own]
-    table = member.T @ bigrams @ member
+    classes = len(table)
     share = (table.sum(0) + 1) / (table.sum() + classes)
     transition = (table + classes * share) / (table.sum(1, keepdims=True) + classes)
-    return np.log10(transition) - np.log10(table.sum(0) + 0.5 * (member.T @ distinct + 1))
+    return np.log10(transition) - np.log10(table.sum(0) + 0.5 * (distinct + 1))
+
+
+def words_by_class(counts: DataFrame, items: Items, own: np.ndarray) -> np.ndarray:
+    """How many different words each class has."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.bincount(own[items.of(batch["word"].to_pylist())], minlength=CLASSES)
+            yield pa.record_batch([pa.array(np.arange(CLASSES)), pa.array(sizes)], ["own", "n"])
+
+    out = np.zeros(CLASSES)
+    for group, n in counts.select("word").mapInArrow(number, "own long, n long").groupBy("own").agg(F.sum("n")).collect():
+        out[group] = n
+    return out
+
+
+def learned_classes(training: DataFrame, counts: DataFrame, words: dict[bytes, int], total: int) -> tuple[Items, np.ndarray, np.ndarray]:
+    """Items, their classes and the steps between classes."""
+    items = Items(list(words))
+    first = Items([w for w, n in words.items() if n >= total * FIRST_SHARE or w == END])
+    size = len(first) + ENDINGS
+    bigrams = pair_counts(training, first, np.arange(size), size)
+    start = exchange_clusters(bigrams)
+    member = np.eye(CLASSES)[start]
+    own = np.concatenate([start[first.of(list(words))], start[len(first):]])
+    own = moved_by_neighbours(training, items, own, class_steps(member.T @ bigrams @ member, words_by_class(counts, items, own)))
+    return items, own, class_steps(pair_counts(training, items, own, CLASSES), words_by_class(counts, items, own))
 
 
 def score_texts(docs: DataFrame, fold: int = 1) -> DataFrame:
@@ -161,44 +241,24 @@ def score_texts(docs: DataFrame, fold: int = 1) -> DataFrame:
     counts = word_counts(training)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    frequent = {bytes(r.word): r.n for r in counts.filter(F.col("n") >= max(2, total * FREQUENT_SHARE)).collect()}
-    items = Items(sorted({w for w, n in frequent.items() if n >= total * CLUSTERED_SHARE} | {END}))
-    bigrams = item_bigrams(training, items)
-    own = exchange_clusters(bigrams)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.bincount([items.of(w.as_py()) for w in batch["word"]], minlength=items.size)
-            found = np.flatnonzero(sizes)
-            yield pa.record_batch([pa.array(found), pa.array(sizes[found])], ["item", "n"])
-
-    words_in = np.zeros(items.size)
-    for item, n in counts.select("word").mapInArrow(number, "item long, n long").groupBy("item").agg(F.sum("n")).collect():
-        words_in[item] = n
-    known = spark.sparkContext.broadcast(
-        ({w: (int(own[items.of(w)]), math.log10(n + 0.5)) for w, n in frequent.items()}, own, class_steps(bigrams, own, words_in)))
+    words = vocabulary(counts)
+    items, own, steps = learned_classes(training, counts, words, total)
+    known = spark.sparkContext.broadcast((items, own, np.log10(np.array(list(words.values())) + 0.5), steps, words[END] > 0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, own, steps = known.value
-        end = int(own[items.of(END)])
-        end_log = frequent.get(END, (end, math.log10(0.5)))[1]
+        items, own, word_logs, steps, end_known = known.value
+        end = [items[END]]
         for batch in batches:
             out = []
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 words = words_of(text.as_py())
-                path, logs, rest = [end], end_log, []
-                for word in words:
-                    found = frequent.get(word)
-                    if found is None:
-                        path.append(own[items.of(word)])
-                        rest.append(word)
-                    else:
-                        path.append(found[0])
-                        logs += found[1]
-                path.append(end)
-                rare = Counter(rest)
-                out.append((row.as_py(), doc_id.as_py(), len(words) + 1, len(words) - len(rest) + (END in frequent), logs,
-                            float(steps[path[:-1], path[1:]].sum()), list(rare), list(rare.values())))
+                path = np.concatenate([end, items.of(words), end])
+                single = path < len(items)
+                rare = Counter(words[i - 1] for i in np.flatnonzero(~single))
+                near = own[path]
+                out.append((row.as_py(), doc_id.as_py(), len(words) + 1, int(single.sum()) - 2 + end_known,
+                            float(word_logs[path[1:][single[1:]]].sum()), float(steps[near[:-1], near[1:]].sum()),
+                            list(rare), list(rare.values())))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)],
                                   ["row", "doc_id", "n_tokens", "n_frequent", "logs", "steps", "rare", "times"])

@@ -232,6 +232,21 @@ def test_base_scores_equal_the_formula_and_classes_help(spark):
     assert sum(r.score - r.base_score for r in got if r.held_out) > 0
 
 
+def test_every_word_with_enough_occurrences_has_its_own_class(spark):
+    """Made-up words of two kinds that take turns. Rare ones end alike, so only their neighbours tell the kinds apart."""
+    random.seed(10)
+    kinds = [[f"{kind}{i}xx" for i in range(3000)] + [f"often-{kind}"] * 1000 for kind in "ab"]
+    rows = [(i, " ".join(random.choice(kinds[n % 2]) for n in range(800))) for i in range(400)]
+    counts = class_model.word_counts(spark.createDataFrame([(t.encode(),) for _, t in rows], "text binary"))
+    words = class_model.vocabulary(counts)
+    assert len(words) > 5900 and sum(n >= 320_000 * class_model.FIRST_SHARE for n in words.values()) == 3
+    assert len(class_model.vocabulary(counts, largest=3000)) <= 3001
+    got = class_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out").collect()
+    # knowing whose turn it is halves the choice, which is worth log10(2) = 0.30 for each word
+    gain = [(r.score - r.base_score) / r.n_tokens for r in got]
+    assert min(gain) > 0.25, min(gain)
+
+
 def test_quality_learns_without_labels(spark, odd):
     random.seed(4)
     words = "the of and river stone market window garden letter in to a".split()
