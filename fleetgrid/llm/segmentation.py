@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from fleetgrid.llm.staging import body
 from fleetgrid.llm.word_hashes import slices
 
-LONGEST_WORD = 48
 SPACE = "▁"
 NEWLINE = ord("\n")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -123,9 +122,6 @@ class Lattice:
         self.begins[1:size] = space[1:] & ~space[:-1] | newline[1:] | newline[:-1]
         self.begins[self.ends] = True
         bounds = np.flatnonzero(self.begins)
-        for n in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
-            self.begins[bounds[n]:bounds[n + 1]:LONGEST_WORD] = True
-        bounds = np.flatnonzero(self.begins)
         self.starts = bounds[:-1]
         words = pa.Array.from_buffers(pa.large_binary(), len(self.starts), [
             None, pa.py_buffer(bounds * 4), pa.py_buffer(self.codes)]).dictionary_encode()
@@ -134,7 +130,7 @@ class Lattice:
         rank = np.empty_like(longer_first)
         rank[longer_first] = np.arange(len(sizes))
         # words that reach each distance, and where the distance's block begins; block 0 is the words' ends
-        self.reach = np.searchsorted(-sizes[longer_first], -np.arange(LONGEST_WORD + 1), "right")
+        self.reach = np.searchsorted(-sizes[longer_first], -np.arange(sizes.max(initial=0) + 1), "right")
         self.blocks = np.cumsum(self.reach) - self.reach
         left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(size)
         self.place = self.blocks[left] + np.repeat(rank[words.indices], np.diff(bounds))
@@ -164,14 +160,15 @@ class Lattice:
 
     def _weigh(self) -> None:
         """Turn pieces' own chances into those of being next, by the weight of all that can follow them in the word."""
-        rest = np.ones(self.chances.shape[1])
-        for distance in range(1, LONGEST_WORD + 1):
-            n, start = self.reach[distance], self.blocks[distance]
-            block = self.chances[:distance, start:start + n]
-            for length, shares in enumerate(block, 1):
-                shares *= rest[self.blocks[distance - length]:][:n]
-            rest[start:start + n] = block.sum(0)
-            block /= rest[start:start + n]
+        # weights of what follows pieces of each length, in proportion to that of the last distance: no run is too long for them
+        rest = np.zeros((self.model.longest, self.reach[0]))
+        rest[0] = 1
+        for n, start in zip(self.reach[1:], self.blocks[1:]):
+            block = self.chances[:, start:start + n]
+            block *= rest[:, :n]
+            total = block.sum(0)
+            block /= total
+            rest = np.concatenate([np.ones((1, n)), rest[:-1, :n] / total])
 
     def walk(self, at: np.ndarray, uniform: np.ndarray, lengths: np.ndarray) -> None:
         """Segment the words' rests from these positions at random; writes each piece's length at its start."""
@@ -303,8 +300,8 @@ def sample_segmentations(docs: DataFrame, model_path: str, samples: int = 2, see
     probability that a draw of this size contains the segmentation), round_trip (whether
     the pieces decode to the text) and pieces, the piece ids. The draw depends on the
     seed, doc_id and text alone. A text with fewer segmentations gives as many rows as it
-    has; null and empty texts have one, without pieces. Unbroken runs over 48 characters
-    are cut there. Repeated rows give repeated results; an empty table an empty result.
+    has; null and empty texts have one, without pieces. Runs without a space are whole,
+    however long. Repeated rows give repeated results; an empty table an empty result.
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_path)

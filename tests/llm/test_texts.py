@@ -192,6 +192,28 @@ def test_segmentations_are_distinct_exact_and_follow_the_lattice(spark, odd):
     assert abs(draws[::2].count(best) / 2000 - lattice.chances[4, lattice.place[0]]) < 0.03
 
 
+def test_long_runs_are_one_lattice():
+    """Pieces may lie anywhere in a run without spaces; chances equal those of a plain sum over all segmentations."""
+    model = segmentation.PieceModel(tokenizer("piece_bpe_32k.model"))
+    text = "x" * 46 + "there"
+    lattice = segmentation.Lattice(model, [text, "then", text * 400])
+    marked = segmentation.SPACE + text
+    weights = [0.0] * len(marked) + [1.0]
+    for at in reversed(range(len(marked))):
+        own = [0.0] * model.longest
+        for length in range(1, min(model.longest, len(marked) - at) + 1):
+            piece = lattice.ids[length - 1, lattice.place[at]]
+            chance = model.chance[piece] if piece >= 0 else model.rarest if length == 1 else 0.0
+            own[length - 1] = float(chance) * weights[at + length]
+        weights[at] = sum(own)
+        assert lattice.chances[:, lattice.place[at]] == pytest.approx(np.array(own) / weights[at])
+    draws = list(segmentation.sampled(model, [text] * 200, list(range(200)), 1, 0))
+    whole = {model.spellings[int(i)].as_py() for r in draws for i in r[4]}
+    assert b"there" in whole  # it begins at character 47
+    (long,) = segmentation.sampled(model, [text * 400], [1], 1, 0)
+    assert np.isfinite(long[2]) and b"".join(model.spellings[int(i)].as_py() for i in long[4]).decode() == " " + text * 400
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "é" * 600
     pages = [(1, "http://a/1", long), (2, "http://a/2", long), (3, "http://a/3 x\r\n", "short"), (4, None, "short"), (5, "u", None), (9, "u", long)]
