@@ -7,11 +7,16 @@ falls back to a regular shuffle join.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from fleetgrid.functions.columns import HELSINKI, trip_key_columns
 from fleetgrid.functions.geocell import DEFAULT_RESOLUTION, geocell
+from fleetgrid.operators.ordering import join_one
 
 TRIP_KEY = ["route_id", "direction", "operating_day", "departure_seconds"]
 BROADCAST_MAX_ROWS = 2_000_000
@@ -82,3 +87,67 @@ def cache_lookups(positions: DataFrame, trips: DataFrame, ttl_minutes: int = 20,
     return resolved.select(*TRIP_KEY, "first_use", "last_use", "uses",
                            (F.col("uses") - 1).alias("cache_hits"),
                            F.col("final_lat").isNotNull().alias("resolved"), "final_lat", "final_lon")
+
+
+Resolver = Callable[[DataFrame], DataFrame]
+
+
+def table_resolver(trips: DataFrame) -> Resolver:
+    """Answers trip keys from a trip table: (trip key, found, final_lat, final_lon)."""
+    stops = broadcast_if_small(final_stops(trips).withColumn("_hit", F.lit(True)))
+    return lambda keys: keys.join(stops, TRIP_KEY, "left").select(
+        *TRIP_KEY, F.col("_hit").isNotNull().alias("found"), "final_lat", "final_lon")
+
+
+def service_resolver(lookup: Callable[..., tuple[float, float] | None], connections: int = 64) -> Resolver:
+    """Answers trip keys by calling a service, in at most `connections` tasks at a time.
+
+    `lookup(route_id, direction, operating_day, departure_seconds)` gives the final stop's
+    latitude and longitude, or None if there is no such trip. An OSError, such as a timeout,
+    leaves the key unanswered.
+    """
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            answers = []
+            for key in batch.itertuples(index=False, name=None):
+                try:
+                    stop = lookup(*key)
+                except OSError:
+                    continue
+                answers.append((*key, stop is not None, *(stop or (None, None))))
+            yield pd.DataFrame(answers, columns=[*TRIP_KEY, "found", "final_lat", "final_lon"])
+
+    def resolve(keys: DataFrame) -> DataFrame:
+        answer = [StructField("found", BooleanType()), StructField("final_lat", DoubleType()), StructField("final_lon", DoubleType())]
+        return keys.repartition(connections, *TRIP_KEY).mapInPandas(ask, StructType([*keys.schema, *answer]))
+    return resolve
+
+
+def refresh_trips(positions: DataFrame, known: DataFrame | None, resolver: Resolver, ttl_minutes: int = 20,
+                  zone: str = HELSINKI) -> DataFrame:
+    """The trip dimension after these positions: only keys that `known`, its last state, lacks are resolved.
+
+    Returns (trip key, found, final_lat, final_lon, last_use, uses, looked_up), where uses and
+    looked_up are those of this refresh. `found` is false for a trip that does not exist, which
+    is remembered, and null where the resolver gave no answer; such a key is asked again at its
+    next use. An entry expires `ttl_minutes` after its last use. Positions without a complete
+    trip key are left out. Write the result before reading it twice: each reading asks the resolver.
+    """
+    ttl = F.make_dt_interval(mins=F.lit(ttl_minutes))
+    used = (with_trip_key(positions.dropDuplicates(["seq"]), "event_time", zone).dropna(subset=TRIP_KEY)
+            .groupBy(*TRIP_KEY).agg(F.min("event_time").alias("first_use"), F.max("event_time").alias("last_use"),
+                                    F.count(F.lit(1)).alias("uses")))
+    columns = [*TRIP_KEY, "found", "final_lat", "final_lon", "last_use", "uses", "looked_up"]
+    if known is None:
+        hits, unseen = None, used
+    else:
+        remembered = known.filter(F.col("found").isNotNull()).select(*TRIP_KEY, "found", "final_lat", "final_lon", F.col("last_use").alias("before"))
+        alive = used.join(remembered, TRIP_KEY).filter(F.col("before") >= F.col("first_use") - ttl)
+        hits = alive.withColumns({"last_use": F.greatest("last_use", "before"), "looked_up": F.lit(False)}).select(columns)
+        idle = (join_one(remembered.join(used, TRIP_KEY, "left_anti"), used.agg(F.max("last_use").alias("now")))
+                .filter(F.col("now").isNull() | (F.col("before") >= F.col("now") - ttl))
+                .withColumns({"last_use": F.col("before"), "uses": F.lit(0).cast("long"), "looked_up": F.lit(False)}))
+        hits = hits.unionByName(idle.select(columns))
+        unseen = used.join(alive, TRIP_KEY, "left_anti")
+    asked = unseen.join(resolver(unseen.select(*TRIP_KEY)), TRIP_KEY, "left").withColumn("looked_up", F.lit(True)).select(columns)
+    return asked if hits is None else hits.unionByName(asked)
