@@ -29,12 +29,23 @@ BSD_CONDITIONS = (
     "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
     "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
     "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+NO_ENDORSEMENT = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to {endorse or promote products} "
+    "derived from this software without specific prior written permission.")
+# SPDX identifiers that files name in a line of their own
+IDENTIFIERS = (
+    "0BSD AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 "
+    "CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 "
+    "LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT MIT-0 MPL-2.0 Unlicense Zlib").split()
 # public licence notices, by SPDX identifier; several wordings of one licence are several entries.
 # Phrases in braces name the licence: a passage without them is of another one.
 TEMPLATES = [
     ("MIT", "Released under the {MIT License}."),
     ("MIT", "Licensed under the {MIT License}."),
     ("MIT", "This project is licensed under the terms of the {MIT license}."),
+    ("MIT", "{MIT License Copyright} (c)"),
+    ("MIT", "{The MIT License (MIT)}"),
+    ("MIT", "License: {MIT License}"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -53,14 +64,30 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2}.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a {BSD-style license} that can be found in the LICENSE file."),
     ("BSD-2-Clause", BSD_CONDITIONS),
-    ("BSD-3-Clause", BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used to "
-                     "{endorse or promote products} derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", BSD_CONDITIONS + NO_ENDORSEMENT),
+    ("BSD-4-Clause", BSD_CONDITIONS + " All {advertising materials} mentioning features or use of this software must display the "
+                     "following acknowledgement: This product includes software developed by the copyright holder." + NO_ENDORSEMENT),
+    ("BSL-1.0", "Distributed under the {Boost Software License, Version 1}.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+                "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties "
+                "to whom the Software is furnished to do so"),
+    ("Unlicense", "This is free and unencumbered software released into the {public domain}. Anyone is free to copy, modify, publish, "
+                  "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+                  "purpose, commercial or non-commercial, and by any means."),
     ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
-    ("CC-BY-4.0", "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
     ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
     ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
-    ("CC-BY-NC-4.0", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *((name, f"This work is licensed under a {{Creative Commons {terms} 4.0}} International License.")
+      for name, terms in [
+          ("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+          ("CC-BY-NC-4.0", "Attribution-NonCommercial"), ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+          ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives")]),
+    *((name, f"SPDX-License-{{Identifier: {name}}}") for name in IDENTIFIERS),
+    *((f"GPL-{version}.0", "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General "
+                           f"Public License}} as published by the Free Software Foundation; {{version {version} of the License}}.")
+      for version in (2, 3)),
     *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {licence}}} as "
              f"published by the Free Software Foundation, either {{version {version}}} of the License, or (at your option) "
              "{any later version}.")
@@ -164,6 +191,7 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """(doc_id, license, likeness, line, lines) for each licence passage of each document.
 
     A notice repeated in a document gives a row per occurrence. Documents without a
-    licence, null and empty texts give none; repeated rows give repeated results.
+    licence, null and empty texts and empty tables give none; repeated rows give repeated results.
+    Of several identifiers in one SPDX line the first is found.
     """
     return docs.select("doc_id", F.inline(licences_in(templates, likeness)))

@@ -306,3 +306,27 @@ def test_licences_inside_lines_and_their_relatives():
     assert (found("Copyright Acme. " + two), found("Copyright Acme. " + three)) == (["BSD-2-Clause"], ["BSD-3-Clause"])
     assert found("Licensed under CC BY-ND 4.0. Licensed under the Apache License, Version 1.1.") == []
     assert found("Released under the MIT License.\n" * 3) == ["MIT"] * 3
+
+
+@pytest.mark.parametrize("text, names", [
+    ("/* SPDX-License-Identifier: Apache-2.0 */ int x;", ["Apache-2.0"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later\nimport os", ["GPL-2.0-or-later"]),
+    ("# SPDX-License-Identifier: GPL-2.0\nimport os", ["GPL-2.0"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("MIT License\n\nCopyright (c) 2024 Acme", ["MIT"]),
+    ("## License\n\nMIT License\n", ["MIT"]),
+    ("The MIT license and others were compared.", []),
+    ("Foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation; version 2 of the License.", ["GPL-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", ["BSL-1.0"]),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish, use, "
+     "compile, sell, or\ndistribute this software, either in source code form or as a compiled\nbinary, for any purpose, commercial "
+     "or non-commercial, and by any\nmeans.", ["Unlicense"]),
+    (next(t for n, t in licenses.TEMPLATES if n == "BSD-4-Clause" and len(t) > 200).replace("the copyright holder.", "Acme Inc."),
+     ["BSD-4-Clause"]),
+])
+def test_common_notices_name_their_licence(text, names):
+    found = licenses.LicenceMatcher(licenses.TEMPLATES, licenses.LIKENESS).scan(text)
+    assert [f["license"] for f in found] == names
