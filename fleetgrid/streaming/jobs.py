@@ -14,7 +14,6 @@ import os
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -315,7 +314,7 @@ def late_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
                 lambda: late_row_split(spark, base_dir).schema)
 
 
-# --- raw feed archive and replay -----------------------------------------------------------------
+# --- raw feed archive ----------------------------------------------------------------------------
 
 def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: archive every raw message with its receipt time, partitioned by receipt date.
@@ -339,74 +338,6 @@ def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                               "qos", "retain", "payload")
 
 
-def feed_replay_job(spark: SparkSession, base_dir: str, skip: int = 0, slice_rows: int = 50_000) -> DataFrame:
-    """Stream job: replay the archive in receipt order after skipping `skip` messages.
-
-    Messages are ranked by (received_at, seq) without a single-task window and
-    stored in consecutive slices of `slice_rows`. Messages archived since the
-    last run are ranked after those replayed before. Each micro-batch emits the
-    first slice that has not been written yet, so a restart goes on where the
-    replay stopped and every message is delivered once.
-    """
-    import time
-    from fleetgrid.operators.ordering import with_global_rank
-    archive = feed_archive_job(spark, base_dir)
-    folder = job_folder(spark, f"feed_replay_skip{skip}_slice{slice_rows}", os.path.abspath(base_dir))
-    ranked_dir, out = os.path.join(folder, "ranked"), os.path.join(folder, "replayed")
-    ranked = _parquet_or_none(spark, ranked_dir)
-    ranked_to, next_slice = 0, 0
-    if ranked is not None:
-        last = ranked.agg(F.max("replay_index"), F.max("_slice")).first()
-        if last[0] is not None:
-            ranked_to, next_slice = last[0], last[1] + 1
-        archive = archive.join(ranked.select("seq"), "seq", "left_anti")
-        skipped = _parquet_or_none(spark, os.path.join(folder, "skipped"))
-        archive = archive if skipped is None else archive.join(skipped, "seq", "left_anti")
-    order = with_global_rank(archive, ["received_at", "seq"], "_rank", F.floor(F.unix_seconds("received_at") / 60))
-    if ranked is None:
-        order.filter(F.col("_rank") <= skip).select("seq").write.mode("overwrite").parquet(os.path.join(folder, "skipped"))
-        order = order.filter(F.col("_rank") > skip).withColumn("_rank", F.col("_rank") - skip)
-    (order.select("seq", (F.col("_rank") + ranked_to).alias("replay_index"), "received_at", "topic", "payload",
-                  (next_slice + F.floor((F.col("_rank") - 1) / slice_rows)).cast("long").alias("_slice"))
-     .write.mode("append").partitionBy("_slice").parquet(ranked_dir))
-    ranked = _parquet_or_none(spark, ranked_dir)
-    last_slice = None if ranked is None else ranked.agg(F.max("_slice")).first()[0]
-    if last_slice is None:
-        return archive.select("seq", F.lit(0).cast("long").alias("replay_index"), "received_at", "topic", "payload").limit(0)
-
-    def replayed_to() -> int:
-        written = _parquet_or_none(spark, out)
-        return -1 if written is None else written.agg(F.max("slice")).first()[0]
-
-    def emit(_: DataFrame, batch_id: int) -> None:
-        following = replayed_to() + 1
-        if following <= last_slice:
-            (ranked.filter(F.col("_slice") == following).drop("_slice")
-             .write.mode("overwrite").parquet(os.path.join(out, f"slice={following:09d}")))
-
-    if replayed_to() < last_slice:
-        ticks = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-                 .option("numPartitions", 1).load())
-        query = (ticks.writeStream.foreachBatch(emit).option("checkpointLocation", os.path.join(folder, "checkpoint"))
-                 .trigger(processingTime="0 seconds").start())
-        try:
-            while query.isActive and replayed_to() < last_slice:
-                time.sleep(0.2)
-            if query.exception() is not None:
-                raise query.exception()
-        finally:
-            query.stop()
-    return spark.read.parquet(out).select("seq", "replay_index", "received_at", "topic", "payload")
-
-
-def _parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table that an earlier run may have written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 # --- ingestion -----------------------------------------------------------------------------------
 
 def run_ingestion(spark: SparkSession, base_dir: str) -> str:

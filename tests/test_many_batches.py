@@ -11,7 +11,7 @@ from fleetgrid.operators.pooling import pickup_messages
 from fleetgrid.operators.profiling import minute_counts
 from fleetgrid.sources.feed import classify, normalized, positions as typed_positions
 from fleetgrid.sources.tables import FEED_MESSAGES, RECORDINGS, stream_table
-from fleetgrid.streaming import jobs
+from fleetgrid.streaming import jobs, replay
 
 HEADER = ("r1", "broker:1", "/hfp/#", "2026-10-24T20:00:00.000000+00:00")
 
@@ -45,7 +45,7 @@ def test_a_late_message_leaves_later_windows_whole(spark, feed):
 def test_replay_delivers_messages_archived_later(spark, feed):
     for first in (0, 10):
         append(spark, feed, "feed_messages", [message(i, i) for i in range(first, first + 10)], FEED_MESSAGES)
-        rows = jobs.feed_replay_job(spark, feed, skip=2, slice_rows=3).orderBy("replay_index").collect()
+        rows = replay.feed_replay_job(spark, feed, skip=2, slice_rows=3).orderBy("replay_index").collect()
         assert [(r.replay_index, r.seq) for r in rows] == [(i - 1, i) for i in range(2, first + 10)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import models
 from fleetgrid.sources.tables import SCHEMAS, read_table
-from fleetgrid.streaming import jobs
+from fleetgrid.streaming import jobs, replay
 
 
 def _split_table(spark, source_dir, name, target_dir, parts):
@@ -89,7 +89,7 @@ def test_feed_archive_holds_each_message_once(spark, data_root):
 
 def test_replay_is_in_receipt_order(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    rows = jobs.feed_replay_job(spark, base).orderBy("replay_index").collect()
+    rows = replay.feed_replay_job(spark, base).orderBy("replay_index").collect()
     keys = [(r.received_at, r.seq) for r in rows]
     assert keys == sorted(keys)
     assert [r.replay_index for r in rows] == list(range(1, len(rows) + 1))
@@ -199,7 +199,7 @@ def test_flow_direction_batch_and_stream_equal_the_model(spark, data_root):
 
 def test_replay_in_many_batches_keeps_order_and_skips_a_prefix(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
-    rows = jobs.feed_replay_job(spark, base, skip=7, slice_rows=1000).orderBy("replay_index").collect()
+    rows = replay.feed_replay_job(spark, base, skip=7, slice_rows=1000).orderBy("replay_index").collect()
     total = read_table(spark, base, "feed_messages").count()
     assert [r.replay_index for r in rows] == list(range(1, total - 7 + 1))
     keys = [(r.received_at, r.seq) for r in rows]
