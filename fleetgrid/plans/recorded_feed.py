@@ -318,33 +318,3 @@ SELECT size_s, window_start, event_type, mode,
          AS description
 FROM ({EVENT_COUNTS_SQL})
 """
-
-
-def replay_load_test(spark: SparkSession, base_dir: str, multiples=(1, 2, 4)) -> DataFrame:
-    """Throughput of ingestion plus vehicle distribution at several multiples of the feed volume.
-
-    Each multiple replays that many interleaved copies of the normalized feed
-    (distinct operators per copy) and times the vehicle-distribution job over
-    them. Timings depend on the cluster, so the result is a measurement.
-    """
-    import time
-    from fleetgrid.operators.scaling import scale_feed
-    rows = []
-    normalized = normalized_feed(spark, base_dir)
-    for m in multiples:
-        copies = scale_feed(normalized.filter(F.col("event_type") == "vp"), factor=m)
-        positions = copies.select(
-            "seq", "event_time", F.col("event_time").alias("ingestion_time"),
-            F.struct(F.lit("BUS").alias("type"), "operator", "number").alias("vehicle"),
-            F.struct(F.lit(None).cast("string").alias("id"), F.lit(False).alias("direction"),
-                     F.lit(None).cast("string").alias("operating_day"),
-                     F.lit(None).cast("string").alias("departure_time")).alias("route"),
-            "latitude", "longitude", F.lit(0).alias("heading"), F.lit(0.0).cast("float").alias("speed"),
-            F.lit(0.0).cast("float").alias("acceleration"))
-        start = time.perf_counter()
-        messages = copies.count()
-        results = analytics.vehicle_distribution(positions).count()
-        seconds = time.perf_counter() - start
-        rows.append((m, messages, results, seconds, messages / seconds if seconds > 0 else None))
-    return spark.createDataFrame(rows, "multiple int, messages long, result_rows long, seconds double, "
-                                       "messages_per_second double")

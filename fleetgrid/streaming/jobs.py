@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgrid.functions.columns import delay_minutes
 from fleetgrid.functions.geocell import geocell
@@ -340,8 +341,8 @@ def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- ingestion -----------------------------------------------------------------------------------
 
-def run_ingestion(spark: SparkSession, base_dir: str) -> str:
-    """Stream the recorded raw feed into typed topic tables and a rejects table; returns their folder.
+def start_ingestion(spark: SparkSession, base_dir: str) -> tuple[StreamingQuery, str]:
+    """Start streaming the recorded raw feed into typed topic tables and a rejects table; returns the query and their folder.
 
     Each micro-batch writes input.vehicle-position, input.arrival and
     input.departure tables in their topic schemas, plus rejected messages with
@@ -371,6 +372,12 @@ def run_ingestion(spark: SparkSession, base_dir: str) -> str:
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
+    return query, folder
+
+
+def run_ingestion(spark: SparkSession, base_dir: str) -> str:
+    """Ingest all messages there are; returns the folder of the tables."""
+    query, folder = start_ingestion(spark, base_dir)
     query.awaitTermination()
     return folder
 

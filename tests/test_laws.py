@@ -170,11 +170,3 @@ def test_probe_trace_finds_every_injected_arrival(spark, data_root):
     # the probe triple is one vehicle: a window counts it once, at its last row
     assert 0 < rows["vehicle-distribution"].traced <= rows["vehicle-distribution"].injected
     assert all(r.p50_ms >= 0 and r.p50_ms <= r.p90_ms <= r.p99_ms for r in rows.values())
-
-
-def test_replay_load_test_multiplies_the_feed(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
-    rows = recorded_feed.replay_load_test(spark, base, multiples=(1, 2)).orderBy("multiple").collect()
-    vp = recorded_feed.normalized_feed(spark, base).filter("event_type = 'vp'").count()
-    assert [(r.multiple, r.messages) for r in rows] == [(1, vp), (2, 2 * vp)]
-    assert all(r.messages_per_second > 0 for r in rows)
