@@ -26,7 +26,15 @@ from fleetgrid.sources import topics
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming.flows import flow_results, start_flow_direction
 from fleetgrid.streaming.pickups import pickup_results, start_ride_pooling
-from fleetgrid.streaming.runner import WATERMARK_DELAY_S, BatchContext, final_results, gated_windows, job_folder, run_gated
+from fleetgrid.streaming.runner import (
+    WATERMARK_DELAY_S,
+    BatchContext,
+    final_results,
+    gated_windows,
+    job_folder,
+    latest_in_gated_windows,
+    run_gated,
+)
 from fleetgrid.streaming.stops import emergency_stop_results, start_emergency_stops
 
 
@@ -48,6 +56,12 @@ def _touched(ctx: BatchContext, size_s: int, lateness_s: int, ts: str = "event_t
     return rows, (F.col("window_end") > _ts_lit(lo)) & (F.col("window_end") <= _ts_lit(hi, size_s))
 
 
+def _ends(slide_s: int) -> Column:
+    """A row for each window of `latest_in_gated_windows`."""
+    seconds = F.sequence("first_end_s", "last_end_s", F.lit(slide_s).cast("long"))
+    return F.explode(F.transform(seconds, F.timestamp_seconds)).alias("window_end")
+
+
 def _run(spark, base_dir, table, job, step, version_key, schema, ts="event_time", prepare=None,
          max_files_per_trigger=None):
     folder = job_folder(spark, job, os.path.abspath(base_dir))
@@ -119,9 +133,8 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
         rows = rows.select(
             "seq", "event_time", "_seen", "route", F.col("vehicle.operator").alias("operator"),
             F.col("vehicle.number").alias("number"))
-        windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
-        latest = windows.groupBy("window_end", "operator", "number").agg(
-            F.max_by(F.col("route"), F.struct("event_time", "seq")).alias("route"))
+        latest = latest_in_gated_windows(rows, ["operator", "number"], F.col("route"), size_s, slide_s, lateness_s)
+        latest = latest.select(F.col("value").alias("route"), _ends(slide_s)).filter(in_range)
         keyed = trips.with_trip_key(latest, F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"))
         joined = keyed.join(stops, on=trips.TRIP_KEY, how="inner")
         return joined.groupBy("window_end", "geocell").agg(F.count(F.lit(1)).alias("vehicle_count"))

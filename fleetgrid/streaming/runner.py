@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from fleetgrid.operators.ordering import sqrt_bucket, with_running_max_before
-from fleetgrid.operators.windows import window_ends_of
+from fleetgrid.operators.sequences import DEFAULT_CHUNK_S
+from fleetgrid.operators.windows import pane_start, window_ends_of
 from fleetgrid.session import checkpoint_path
 
 WATERMARK_DELAY_S = 1
@@ -108,6 +109,30 @@ def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
     return exploded.filter(F.col("_seen").isNull() | (deadline_us > seen_us))
 
 
+def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, size_s: int, slide_s: int, lateness_s: int,
+                            delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """(keys, value, first_end_s, last_end_s): the windows, by their ends, in which a row is the latest of its key.
+
+    They are the windows of `gated_windows`, but no row is copied to them. Of the rows of a key that share a
+    `slide_s` long pane and the first window they still count for, only the latest matters. It stays the
+    latest until a later row's first window.
+    """
+    row = rows.select(
+        *keys, value.alias("value"), F.struct("event_time", "seq").alias("at"), F.unix_seconds(pane_start(F.col("event_time"), slide_s)).alias("pane_s"),
+        (F.unix_micros("_seen") + 1000 - (delay_s + lateness_s) * 1_000_000).alias("closed_us"))
+    first_open = (F.floor(F.col("closed_us") / (slide_s * 1_000_000)) + 1) * slide_s
+    row = row.withColumn("first_end_s", F.greatest(F.col("pane_s") + slide_s, first_open)).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
+    latest = row.groupBy(*keys, "pane_s", "first_end_s").agg(F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
+    # a later row matters only within `size_s`, so the first panes of an hour are also copied to the hour before
+    chunk = F.floor(F.col("pane_s") / DEFAULT_CHUNK_S)
+    chunks = F.when(F.col("pane_s") - chunk * DEFAULT_CHUNK_S < size_s, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
+    later = Window.partitionBy(*keys, "chunk").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (latest.select("*", F.posexplode(chunks).alias("copy", "chunk")).withColumn("next_s", F.min("first_end_s").over(later))
+            .filter(F.col("copy") == 0)
+            .withColumn("last_end_s", F.least(F.col("pane_s") + size_s, F.col("next_s") - slide_s))
+            .filter("last_end_s >= first_end_s").select(*keys, "value", "first_end_s", "last_end_s"))
+
+
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
               order: str = "seq", wait: bool = True, every_s: int | None = None,
