@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fleetgrid.operators.ordering import sqrt_bucket, with_running_max_before
+from fleetgrid.operators.ordering import dealt, range_bucket, with_running_max_before
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S
 from fleetgrid.operators.windows import pane_start, window_ends_of
 from fleetgrid.session import checkpoint_path
@@ -47,6 +47,7 @@ class BatchContext:
     lo: object               # smallest event time in the batch
     hi: object               # greatest event time in the batch
     prior_max_us: int | None = None  # greatest event time of earlier batches (epoch us)
+    count: int = 0           # number of rows in the batch
 
     def staged(self) -> DataFrame:
         """Every labelled row staged so far, this batch included."""
@@ -85,13 +86,19 @@ def _prior_max(spark: SparkSession, folder: str, batch_id: int):
 
 
 def _save_max(spark: SparkSession, folder: str, batch_id: int, max_us) -> None:
-    state = spark.createDataFrame([(int(max_us),)], "max_us long")
+    state = spark.range(0, 1, 1, 1).select(F.lit(int(max_us)).cast("long").alias("max_us"))
     state.write.mode("overwrite").parquet(os.path.join(folder, "gate", f"batch_id={batch_id}"))
 
 
-def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str = "seq") -> DataFrame:
+def order_span(rows: DataFrame, order: str = "seq") -> tuple[int | None, int | None, int]:
+    """Smallest and greatest `order`, and the number of rows."""
+    return tuple(rows.agg(F.min(order), F.max(order), F.count(F.lit(1))).first())
+
+
+def label_rows(rows: DataFrame, prior_max_us, ts: str = "event_time", order: str = "seq", span: tuple | None = None) -> DataFrame:
     """Adds `_seen`: the greatest `ts` among rows with a smaller `order`, earlier batches included."""
-    labelled = with_running_max_before(rows, order, ts, "_seen_local", sqrt_bucket(rows, order))
+    lo, hi, count = span or order_span(rows, order)
+    labelled = with_running_max_before(rows, order, ts, "_seen_local", range_bucket(order, lo, hi), count)
     prior = F.lit(None).cast("timestamp") if prior_max_us is None else F.timestamp_micros(F.lit(int(prior_max_us)))
     return labelled.withColumn("_seen", F.greatest(F.col("_seen_local"), prior)).drop("_seen_local")
 
@@ -110,24 +117,26 @@ def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
 
 
 def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, size_s: int, slide_s: int, lateness_s: int,
-                            delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+                            delay_s: int = WATERMARK_DELAY_S, count: int = 0) -> DataFrame:
     """(keys, value, first_end_s, last_end_s): the windows, by their ends, in which a row is the latest of its key.
 
     They are the windows of `gated_windows`, but no row is copied to them. Of the rows of a key that share a
     `slide_s` long pane and the first window they still count for, only the latest matters. It stays the
-    latest until a later row's first window.
+    latest until a later row's first window. Give the `count` of rows if it is known: many are dealt to more tasks.
     """
     row = rows.select(
         *keys, value.alias("value"), F.struct("event_time", "seq").alias("at"), F.unix_seconds(pane_start(F.col("event_time"), slide_s)).alias("pane_s"),
         (F.unix_micros("_seen") + 1000 - (delay_s + lateness_s) * 1_000_000).alias("closed_us"))
     first_open = (F.floor(F.col("closed_us") / (slide_s * 1_000_000)) + 1) * slide_s
     row = row.withColumn("first_end_s", F.greatest(F.col("pane_s") + slide_s, first_open)).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
-    latest = row.groupBy(*keys, "pane_s", "first_end_s").agg(F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
+    row = row.withColumn("hour", F.floor(F.col("pane_s") / DEFAULT_CHUNK_S))
+    latest = dealt(row, count, *keys, "hour").groupBy(*keys, "hour", "pane_s", "first_end_s").agg(
+        F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
     # a later row matters only within `size_s`, so the first panes of an hour are also copied to the hour before
-    chunk = F.floor(F.col("pane_s") / DEFAULT_CHUNK_S)
-    chunks = F.when(F.col("pane_s") - chunk * DEFAULT_CHUNK_S < size_s, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
-    later = Window.partitionBy(*keys, "chunk").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (latest.select("*", F.posexplode(chunks).alias("copy", "chunk")).withColumn("next_s", F.min("first_end_s").over(later))
+    hour = F.col("hour")
+    hours = F.when(F.col("pane_s") - hour * DEFAULT_CHUNK_S < size_s, F.array(hour, hour - 1)).otherwise(F.array(hour))
+    later = Window.partitionBy(*keys, "of_hour").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (latest.select("*", F.posexplode(hours).alias("copy", "of_hour")).withColumn("next_s", F.min("first_end_s").over(later))
             .filter(F.col("copy") == 0)
             .withColumn("last_end_s", F.least(F.col("pane_s") + size_s, F.col("next_s") - slide_s))
             .filter("last_end_s >= first_end_s").select(*keys, "value", "first_end_s", "last_end_s"))
@@ -145,22 +154,21 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # the batch is read by several actions below; keep it for this call only
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            prior = _prior_max(spark, folder, batch_id)
-            labelled = label_rows(batch, prior, ts, order)
-            staged_dir = os.path.join(folder, "staged", f"batch_id={batch_id}")
-            if together:
-                labelled = labelled.repartition(*together)
-            labelled.write.mode("overwrite").parquet(staged_dir)
-        finally:
-            batch.unpersist()
+        # read again by each action: kept whole, the rows would take many times the room of their files
+        span = order_span(batch, order)
+        count = span[2]
+        if not count:
+            return
+        prior = _prior_max(spark, folder, batch_id)
+        labelled = label_rows(batch, prior, ts, order, span)
+        staged_dir = os.path.join(folder, "staged", f"batch_id={batch_id}")
+        if together:
+            by_key = dealt(labelled, count, *together)
+            labelled = labelled.repartition(*together) if by_key is labelled else by_key
+        labelled.write.mode("overwrite").parquet(staged_dir)
         rows = spark.read.parquet(staged_dir)
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
-        ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior)
+        ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior, count)
         result = step(ctx)
         if result is not None:
             written = os.path.join(folder, "results", f"batch_id={batch_id}")
