@@ -80,10 +80,8 @@ def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_
     rows = rows.select(
         "seq", "event_time", "_seen", F.col("vehicle.operator").alias("operator"),
         F.col("vehicle.number").alias("number"), "latitude", "longitude")
-    windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
-    latest = windows.groupBy("window_end", "operator", "number").agg(
-        F.max_by(F.struct("latitude", "longitude"), F.struct("event_time", "seq")).alias("p"))
-    return (latest.withColumn("geocell", geocell("p.latitude", "p.longitude"))
+    latest = latest_in_gated_windows(rows, ["operator", "number"], F.struct("latitude", "longitude"), size_s, slide_s, lateness_s, count=rows.count())
+    return (latest.withColumn("geocell", geocell("value.latitude", "value.longitude")).select("geocell", _ends(slide_s)).filter(in_range)
             .groupBy("window_end", "geocell").agg(F.count(F.lit(1)).alias("vehicle_count")))
 
 
@@ -133,7 +131,7 @@ def final_stop_distribution_step(trip_table: DataFrame, size_s=300, slide_s=5, l
         rows = rows.select(
             "seq", "event_time", "_seen", "route", F.col("vehicle.operator").alias("operator"),
             F.col("vehicle.number").alias("number"))
-        latest = latest_in_gated_windows(rows, ["operator", "number"], F.col("route"), size_s, slide_s, lateness_s)
+        latest = latest_in_gated_windows(rows, ["operator", "number"], F.col("route"), size_s, slide_s, lateness_s, count=rows.count())
         latest = latest.select(F.col("value").alias("route"), _ends(slide_s)).filter(in_range)
         keyed = trips.with_trip_key(latest, F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND"))
         joined = keyed.join(stops, on=trips.TRIP_KEY, how="inner")
