@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetgrid.functions.columns import delay_minutes
 from fleetgrid.functions.geocell import geocell
 from fleetgrid.operators import analytics, latency, pooling, profiling, trips
+from fleetgrid.operators.ordering import dealt
 from fleetgrid.sources import feed as feedsrc
 from fleetgrid.sources import topics
 from fleetgrid.sources.tables import read_table, stream_table
@@ -306,7 +307,7 @@ def late_split_step(size_s: int = 3, lateness_s: int = 4):
     def step(ctx: BatchContext) -> DataFrame:
         # a row that comes again keeps the verdict of its first copy
         earlier = ctx.staged().filter(F.col("batch_id") < ctx.batch_id).select("seq")
-        rows = ctx.rows.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti")
+        rows = dealt(ctx.rows, ctx.count, "seq").dropDuplicates(["seq"]).join(earlier, "seq", "left_anti")
         start_us = F.floor(F.unix_micros("event_time") / (size_s * 1_000_000)) * size_s * 1_000_000
         cutoff_us = start_us + size_s * 1_000_000 - 1000 + lateness_s * 1_000_000
         labelled = (rows.withColumn("window_start", F.timestamp_micros(start_us.cast("long")))
