@@ -353,6 +353,9 @@ def feed_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- ingestion -----------------------------------------------------------------------------------
 
+MESSAGES_PER_TASK = 100_000
+
+
 def start_ingestion(spark: SparkSession, base_dir: str) -> tuple[StreamingQuery, str]:
     """Start streaming the recorded raw feed into typed topic tables and a rejects table; returns the query and their folder.
 
@@ -366,7 +369,8 @@ def start_ingestion(spark: SparkSession, base_dir: str) -> tuple[StreamingQuery,
     stream = stream_table(spark, base_dir, "feed_messages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        timed = feedsrc.with_receipt_times(feedsrc.subscribed(batch), headers)
+        # payloads take many times the room of their files, so few messages go to one task
+        timed = feedsrc.with_receipt_times(feedsrc.subscribed(dealt(batch, batch.count(), "seq", per_task=MESSAGES_PER_TASK)), headers)
         classified = feedsrc.classify(timed).persist()
         kept = feedsrc.typed_topic_rows(feedsrc.normalized(classified))
         out = os.path.join(folder, "topics")
