@@ -28,20 +28,18 @@ def multiplied(messages: DataFrame, multiple: int) -> DataFrame:
                          F.coalesce(renamed, "payload").alias("payload"))
 
 
-def work_done(query) -> tuple[int, float]:
-    """Rows read and seconds spent by a streaming query, from its progress reports; a chain reads its rows once."""
+def seconds_spent(query) -> float:
+    """Seconds that a streaming query worked, from its progress reports. Their row counts hold a row again for each time a batch is read."""
     if isinstance(query, Chain):
-        rows, seconds = work_done(query.gate)
-        return rows, seconds + work_done(query.second)[1]
-    reports = query.recentProgress
-    return sum(r["numInputRows"] for r in reports), sum(r["durationMs"].get("triggerExecution", 0) for r in reports) / 1000
+        return seconds_spent(query.gate) + seconds_spent(query.second)
+    return sum(r["durationMs"].get("triggerExecution", 0) for r in query.recentProgress) / 1000
 
 
 def replay_load_test(spark: SparkSession, base_dir: str, multiples: tuple[int, ...] = (1, 4)) -> DataFrame:
     """(multiple, job, input_rows, seconds, rows_per_second) of ingestion and of every analysis, for each multiple of the feed.
 
     The raw messages are multiplied and ingested as a stream; all analyses then run at the same
-    time on the topics that this gives. Their figures come from the progress that the streaming queries report. The row
+    time on the topics that this gives. Their times come from the progress that the streaming queries report, their rows from the tables. The row
     "all" sets the raw messages against the time from the first message read to the last result written:
     the rate that the whole chain sustains. An empty feed has no rates. These are measurements and differ from run to run.
     """
@@ -67,7 +65,11 @@ def replay_load_test(spark: SparkSession, base_dir: str, multiples: tuple[int, .
                 query.stop()
         elapsed = time.perf_counter() - start
 
-        work = {"ingestion": work_done(ingestion)} | {name: work_done(query) for name, query in zip(jobs.LIVE_JOBS, queries)}
-        work["all"] = (work["ingestion"][0], elapsed)
+        size = {table: read_table(spark, base, table).count() for table in ("feed_messages", *TOPIC_TABLES.values())}
+        work = {"ingestion": (size["feed_messages"], seconds_spent(ingestion))}
+        for name, query in zip(jobs.LIVE_JOBS, queries):
+            table = jobs.WINDOW_JOBS[name][0] if name in jobs.WINDOW_JOBS else "vehicle_positions"
+            work[name] = (size[table], seconds_spent(query))
+        work["all"] = (size["feed_messages"], elapsed)
         rows += [(multiple, job, n, seconds, n / seconds if n and seconds else None) for job, (n, seconds) in work.items()]
     return spark.createDataFrame(rows, "multiple int, job string, input_rows long, seconds double, rows_per_second double")
