@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fleetgrid.functions.geocell import cell_distance, geocell
-from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed, vehicle_keys
-from fleetgrid.streaming.runner import gated_windows
+from fleetgrid.operators.windows import pane_start
+from fleetgrid.streaming.keyed import Chain, Gate, added_up, all_changes, packed, run_keyed, unpacked, vehicle_keys
+from fleetgrid.streaming.runner import first_open_end
 
 MOVE = "ms long, from_cell long, to_cell long, seen_ms long, change long"
 EDGES = "window_end timestamp, from_cell long, to_cell long, change long"
@@ -22,12 +23,13 @@ NOT_SEEN = -(1 << 62)
 class CellTracker(StatefulProcessor):
     """Gives a vehicle's changes of cell, in the order of its times.
 
-    Rows are kept by the minute. A batch reads the minutes that it has rows for and those beside
-    them, so a late row finds its neighbours and corrects the moves around it. Minutes more than
-    `keep_ms` older than the newest are forgotten.
+    Rows are kept by ten minutes, named by the first. A batch reads those that it has rows for and those
+    beside them, so a late row finds its neighbours and corrects the moves around it. What is more than
+    `keep_ms` older than the newest is forgotten.
     """
 
     MINUTE = 60_000
+    TOGETHER = 10  # each value of the state costs a call to the store, which takes longer than its rows
 
     def __init__(self, keep_ms: int = 7 * 24 * 3_600_000):
         self.keep = keep_ms // self.MINUTE
@@ -47,8 +49,8 @@ class CellTracker(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         known = np.frombuffer(self.minutes.get()[0], np.int64) if self.minutes.exists() else np.zeros(0, np.int64)
-        new = np.concatenate([batch[["ms", "seq", "cell", "seen_ms"]].fillna(NOT_SEEN).to_numpy(np.int64) for batch in rows])
-        of_row = new[:, 0] // self.MINUTE
+        new = np.column_stack(unpacked(rows, ["ms", "seq", "cell", "seen_ms"])).astype(np.int64)
+        of_row = new[:, 0] // self.MINUTE // self.TOGETHER * self.TOGETHER
         touched = np.unique(of_row)
         minutes = np.union1d(known, touched)
         at = np.searchsorted(minutes, touched)
@@ -84,20 +86,27 @@ def busiest_ways(edges: DataFrame) -> DataFrame:
     return best.select("window_end", "from_cell", F.col("b.to_cell").alias("to_cell"), F.col("b.change").alias("transition_count"))
 
 
-def start_flow_direction(spark: SparkSession, stream: DataFrame, folder: str, size_s: int = 300, slide_s: int = 5, lateness_s: int = 5,
+def start_flow_direction(spark: SparkSession, stream: DataFrame | Gate, folder: str, size_s: int = 300, slide_s: int = 5, lateness_s: int = 5,
                          every_s: int | None = None, publish: Callable[[int, DataFrame], None] | None = None) -> Chain:
     """Start the job that counts moves per edge and window; `publish` gets the results of the windows and cells a batch changed."""
     def narrow(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *[key.alias(name) for name, key in vehicle_keys().items()], F.unix_millis("event_time").alias("ms"),
-            "seq", geocell("latitude", "longitude").alias("cell"), F.unix_millis("_seen").alias("seen_ms"))
+        values = {"ms": F.unix_millis("event_time"), "seq": F.col("seq"), "cell": geocell("latitude", "longitude"), "seen_ms": F.unix_millis("_seen")}
+        return packed(rows.select(
+            *[key.alias(name) for name, key in vehicle_keys().items()],
+            *[F.coalesce(value, F.lit(NOT_SEEN)).alias(name) for name, value in values.items()]), list(vehicle_keys()))
 
     def counted(moves: DataFrame) -> DataFrame:
         seen = F.when(F.col("seen_ms") != NOT_SEEN, F.timestamp_millis("seen_ms"))
         between_neighbours = moves.filter(cell_distance("from_cell", "to_cell") == 1).select(
-            "from_cell", "to_cell", "change", F.timestamp_millis("ms").alias("event_time"), seen.alias("_seen"))
-        return gated_windows(between_neighbours, size_s, slide_s, lateness_s).groupBy("window_end", "from_cell", "to_cell") \
-            .agg(F.sum("change").alias("change")).filter("change != 0")
+            "from_cell", "to_cell", "change", F.unix_seconds(pane_start(F.timestamp_millis("ms"), slide_s)).alias("pane_s"), seen.alias("_seen"))
+        # moves of a pane that count for the same windows are added up before they are copied to these
+        first_end = F.greatest(F.col("pane_s") + slide_s, first_open_end(slide_s, lateness_s))
+        panes = (between_neighbours.withColumn("first_end_s", first_end).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
+                 .groupBy("from_cell", "to_cell", "pane_s", "first_end_s").agg(F.sum("change").alias("change")))
+        ends = F.sequence("first_end_s", F.col("pane_s") + size_s, F.lit(slide_s).cast("long"))
+        return (panes.select("from_cell", "to_cell", "change", F.explode(ends).alias("end_s"))
+                .groupBy(F.timestamp_seconds("end_s").alias("window_end"), "from_cell", "to_cell")
+                .agg(F.sum("change").alias("change")).filter("change != 0"))
 
     def changed_results(batch_id: int, changes: DataFrame) -> None:
         first, last = changes.agg(F.min("window_end"), F.max("window_end")).first()

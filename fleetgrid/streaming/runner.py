@@ -48,10 +48,11 @@ class BatchContext:
     hi: object               # greatest event time in the batch
     prior_max_us: int | None = None  # greatest event time of earlier batches (epoch us)
     count: int = 0           # number of rows in the batch
+    source: str | None = None  # folder of the staged rows, if another gate staged them
 
     def staged(self) -> DataFrame:
         """Every labelled row staged so far, this batch included."""
-        return self.spark.read.parquet(os.path.join(self.folder, "staged"))
+        return self.spark.read.parquet(self.source or os.path.join(self.folder, "staged"))
 
     def previous_results(self, version_key: list[str]) -> DataFrame | None:
         """The latest result rows per key written by earlier batches, or None before any."""
@@ -116,6 +117,12 @@ def gated_windows(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int,
     return exploded.filter(F.col("_seen").isNull() | (deadline_us > seen_us))
 
 
+def first_open_end(slide_s: int, lateness_s: int, delay_s: int = WATERMARK_DELAY_S) -> Column:
+    """End, in epoch seconds, of the first window that a row is not too late for, by its `_seen`; null if it is the first row."""
+    closed_us = F.unix_micros("_seen") + 1000 - (delay_s + lateness_s) * 1_000_000
+    return (F.floor(closed_us / (slide_s * 1_000_000)) + 1) * slide_s
+
+
 def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, size_s: int, slide_s: int, lateness_s: int,
                             delay_s: int = WATERMARK_DELAY_S, count: int = 0) -> DataFrame:
     """(keys, value, first_end_s, last_end_s): the windows, by their ends, in which a row is the latest of its key.
@@ -126,9 +133,8 @@ def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, siz
     """
     row = rows.select(
         *keys, value.alias("value"), F.struct("event_time", "seq").alias("at"), F.unix_seconds(pane_start(F.col("event_time"), slide_s)).alias("pane_s"),
-        (F.unix_micros("_seen") + 1000 - (delay_s + lateness_s) * 1_000_000).alias("closed_us"))
-    first_open = (F.floor(F.col("closed_us") / (slide_s * 1_000_000)) + 1) * slide_s
-    row = row.withColumn("first_end_s", F.greatest(F.col("pane_s") + slide_s, first_open)).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
+        first_open_end(slide_s, lateness_s, delay_s).alias("open_s"))
+    row = row.withColumn("first_end_s", F.greatest(F.col("pane_s") + slide_s, "open_s")).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
     row = row.withColumn("hour", F.floor(F.col("pane_s") / DEFAULT_CHUNK_S))
     latest = dealt(row, count, *keys, "hour").groupBy(*keys, "hour", "pane_s", "first_end_s").agg(
         F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
@@ -142,6 +148,17 @@ def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, siz
             .filter("last_end_s >= first_end_s").select(*keys, "value", "first_end_s", "last_end_s"))
 
 
+def write_results(ctx: BatchContext, step: Callable[[BatchContext], DataFrame | None],
+                  publish: Callable[[BatchContext, DataFrame], None] | None = None) -> None:
+    """Write what a step makes of a batch, in place of what the batch wrote before."""
+    result = step(ctx)
+    if result is not None:
+        written = os.path.join(ctx.folder, "results", f"batch_id={ctx.batch_id}")
+        result.write.mode("overwrite").parquet(written)
+        if publish is not None:
+            publish(ctx, ctx.spark.read.schema(result.schema).parquet(written))
+
+
 def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
               step: Callable[[BatchContext], DataFrame | None], ts: str = "event_time",
               order: str = "seq", wait: bool = True, every_s: int | None = None,
@@ -168,13 +185,7 @@ def run_gated(spark: SparkSession, stream: DataFrame, folder: str,
         labelled.write.mode("overwrite").parquet(staged_dir)
         rows = spark.read.parquet(staged_dir)
         bounds = rows.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.max(F.unix_micros(ts)).alias("m")).first()
-        ctx = BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior, count)
-        result = step(ctx)
-        if result is not None:
-            written = os.path.join(folder, "results", f"batch_id={batch_id}")
-            result.write.mode("overwrite").parquet(written)
-            if publish is not None:
-                publish(ctx, spark.read.schema(result.schema).parquet(written))
+        write_results(BatchContext(spark, batch_id, folder, rows, bounds["lo"], bounds["hi"], prior, count), step, publish)
         new_max = bounds["m"] if prior is None else max(prior, bounds["m"])
         _save_max(spark, folder, batch_id, new_max)
 
