@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from fleetgrid.streaming.keyed import Chain, added_up, all_changes, run_keyed, vehicle_keys
+from fleetgrid.streaming.keyed import Chain, Gate, added_up, all_changes, packed, run_keyed, unpacked, vehicle_keys
 
 STOP = ("stop_seq long, operator int, number int, vehicle_type string, event_time timestamp, latitude float, longitude float, "
         "speed_diff float, max_deceleration float")
@@ -49,7 +51,15 @@ class EmergencyStopMatcher(StatefulProcessor):
         Coming rows are not older than `settled`, so what lies before it is decided.
         """
         final, open_, keep, i = [], [], None, 0
+        decided = bisect_left(rows, settled - self.within_ms, key=itemgetter(0))  # up to here only matches count
+        speed, acceleration = (np.array([row[field] for row in rows]) for field in (2, 3))
+        starts = np.flatnonzero(~(speed[:-1] < self.cruise) & ~(acceleration[1:] >= 0)).tolist()
         while i < len(rows):
+            if i < decided:
+                start = bisect_left(starts, i)
+                i = min(starts[start], decided) if start < len(starts) else decided
+                if i == len(rows):
+                    break
             j = self.end_of(rows, i)
             last = rows[i][0] if rows[i][2] < self.cruise else rows[i][0] + self.within_ms - 1 if j is None else rows[j][0]
             if keep is None and last >= settled:
@@ -64,12 +74,12 @@ class EmergencyStopMatcher(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         settled, waiting, reported = self.state.get() if self.state.exists() else (-(1 << 62), [], [])
         known = {row[1]: tuple(row) for row in waiting}
-        for batch in rows:
-            seen = batch["seen_ms"].fillna(-(1 << 62)).astype("int64")
-            settled = max(settled, int(max(seen.max(), batch["ms"].max())) - self.delay_ms)
-            for row in batch.loc[batch["ms"] >= seen - self.delay_ms, self.FIELDS].itertuples(index=False, name=None):
-                known.setdefault(row[1], row)
-        ordered = sorted(known.values(), key=lambda row: row[:2])
+        seen, *values = unpacked(rows, ["seen_ms", *self.FIELDS])
+        settled = max(settled, int(max(seen.max(), values[0].max())) - self.delay_ms)
+        in_time = values[0] >= seen - self.delay_ms
+        for row in zip(*(value[in_time].tolist() for value in values)):
+            known.setdefault(row[1], row)
+        ordered = sorted(known.values(), key=itemgetter(0, 1))
         final, open_, keep = self.matches(ordered, settled)
         before, now = set(map(tuple, reported)), set(final + open_)
         self.state.update((settled, ordered[keep:], open_))
@@ -82,14 +92,14 @@ class EmergencyStopMatcher(StatefulProcessor):
         pass
 
 
-def start_emergency_stops(spark: SparkSession, stream: DataFrame, folder: str, strict: bool = False, every_s: int | None = None,
+def start_emergency_stops(spark: SparkSession, stream: DataFrame | Gate, folder: str, strict: bool = False, every_s: int | None = None,
                           publish: Callable[[int, DataFrame], None] | None = None) -> Chain:
     """Start the job that finds emergency stops; `publish` gets those that are new in a batch."""
     def narrow(rows: DataFrame) -> DataFrame:
-        return rows.select(
+        return packed(rows.select(
             *[key.alias(name) for name, key in vehicle_keys().items()], F.unix_millis("event_time").alias("ms"),
             "seq", "speed", "acceleration", "latitude", "longitude", F.col("vehicle.type").alias("vehicle_type"),
-            F.unix_millis("_seen").alias("seen_ms"))
+            F.coalesce(F.unix_millis("_seen"), F.lit(-(1 << 62))).alias("seen_ms")), list(vehicle_keys()))
 
     def timed(changes: DataFrame) -> DataFrame:
         return changes.select(
