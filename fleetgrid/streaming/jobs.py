@@ -26,6 +26,7 @@ from fleetgrid.sources import feed as feedsrc
 from fleetgrid.sources import topics
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming.flows import flow_results, start_flow_direction
+from fleetgrid.streaming.keyed import Gate, await_all, run_windows, start_gate, vehicle_keys
 from fleetgrid.streaming.pickups import pickup_results, start_ride_pooling
 from fleetgrid.streaming.runner import (
     WATERMARK_DELAY_S,
@@ -52,7 +53,7 @@ def _touched(ctx: BatchContext, size_s: int, lateness_s: int, ts: str = "event_t
     accepted = ctx.rows.filter(F.col("_seen").isNull() | (reach_us > F.unix_micros("_seen")))
     lo, hi = accepted.agg(F.min(ts), F.max(ts)).first()
     if lo is None:
-        return ctx.rows.limit(0), F.lit(False)
+        return ctx.staged().limit(0), F.lit(False)
     rows = ctx.staged().filter((F.col(ts) >= _ts_lit(lo, -size_s)) & (F.col(ts) < _ts_lit(hi, size_s)))
     return rows, (F.col("window_end") > _ts_lit(lo)) & (F.col("window_end") <= _ts_lit(hi, size_s))
 
@@ -425,49 +426,60 @@ KEYED_JOBS = {
 LIVE_JOBS = (*WINDOW_JOBS, *KEYED_JOBS)
 
 
+def positions_gate(spark: SparkSession, base_dir: str, folder: str, every_s: int | None, max_files_per_trigger: int | None) -> Gate:
+    """Label and stage the positions once, for all analyses that run together."""
+    # nothing that the analyses do not read
+    stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger).drop("ingestion_time", "heading")
+    return start_gate(spark, stream, folder, vehicle_keys(), every_s)
+
+
+def analytics_folder(spark: SparkSession, base_dir: str, job: str) -> str:
+    return job_folder(spark, f"analytics/{job}", os.path.abspath(base_dir))
+
+
 def start_analytics(spark: SparkSession, base_dir: str, every_s: int | None = 5,
                     max_files_per_trigger: int | None = 1) -> list:
     """Start the analytics stream jobs on a processing-time trigger and return the running queries.
 
-    Without `every_s` each ends when it has read all input there is.
-    They share job folders with the `*_job` functions, so a restart resumes from
-    the same checkpoints, gate state and results.
+    Without `every_s` each ends when it has read all input there is; `await_all` waits for that.
+    Those on positions stand behind one gate. Each has a folder of its own, apart from
+    those of the `*_job` functions, and a restart resumes from its checkpoint, state and results.
     """
+    gate = positions_gate(spark, base_dir, analytics_folder(spark, base_dir, "positions"), every_s, max_files_per_trigger)
     queries = []
     for table, folder_name, make_step in WINDOW_JOBS.values():
-        folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
-        stream = stream_table(spark, base_dir, table, max_files_per_trigger)
-        queries.append(run_gated(spark, stream, folder, make_step(read_table(spark, base_dir, "trip_stops")),
-                                 wait=False, every_s=every_s))
+        folder = analytics_folder(spark, base_dir, folder_name)
+        step = make_step(read_table(spark, base_dir, "trip_stops"))
+        if table == "vehicle_positions":
+            queries.append(run_windows(spark, gate, folder, step))
+        else:
+            queries.append(run_gated(spark, stream_table(spark, base_dir, table, max_files_per_trigger), folder, step, wait=False, every_s=every_s))
     for folder_name, start in KEYED_JOBS.values():
-        folder = job_folder(spark, folder_name, os.path.abspath(base_dir))
-        stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
-        queries.append(start(spark, stream, folder, every_s=every_s))
+        queries.append(start(spark, gate, analytics_folder(spark, base_dir, folder_name), every_s=every_s))
     return queries
 
 
-ANALYTICS_JOBS = {
-    "vehicle-distribution": vehicle_distribution_job,
-    "delay-distribution": delay_distribution_job,
-    "flow-direction": flow_direction_job,
-    "final-stop-distribution": final_stop_distribution_job,
-    "emergency-stop-streaming": emergency_stop_job,
-    "emergency-stop-table": emergency_stop_sql_job,
+CELL_COUNTS = "window_end timestamp, geocell long, vehicle_count long"
+WINDOW_RESULTS = {
+    "vehicle-distribution": CELL_COUNTS,
+    "delay-distribution": "window_end timestamp, geocell long, p50 long, p90 long, p99 long",
+    "final-stop-distribution": CELL_COUNTS,
 }
 
 
+def live_results(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The final results of one of LIVE_JOBS, from its folder."""
+    if job in WINDOW_RESULTS:
+        return final_results(spark, folder, ["window_end"], lambda: WINDOW_RESULTS[job])
+    return flow_results(spark, folder) if job == "flow-direction" else emergency_stop_results(spark, folder)
+
+
 def analytics_entry_point(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run all analytics stream jobs at the same time; each resumes from its own job folder.
+    """Run all analytics stream jobs at the same time; each resumes from its own folder.
 
     Returns one row per job with the number of final result rows.
     """
-    queries = start_analytics(spark, base_dir, every_s=None, max_files_per_trigger=None)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    # the input is read by now, so each job only hands out its results
-    rows = [(name, job(spark, base_dir).count()) for name, job in ANALYTICS_JOBS.items()]
+    await_all(start_analytics(spark, base_dir, every_s=None, max_files_per_trigger=None))
+    folders = {**{name: folder for name, (_, folder, _) in WINDOW_JOBS.items()}, **{name: folder for name, (folder, _) in KEYED_JOBS.items()}}
+    rows = [(name, live_results(spark, analytics_folder(spark, base_dir, folder), name).count()) for name, folder in folders.items()]
     return spark.createDataFrame(rows, "job string, result_rows long")

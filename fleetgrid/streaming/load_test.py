@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetgrid.session import checkpoint_path
 from fleetgrid.sources.tables import SCHEMAS, read_table, table_path
 from fleetgrid.streaming import jobs
-from fleetgrid.streaming.keyed import Chain
+from fleetgrid.streaming.keyed import Chain, await_all
 
 OPERATOR = r'"oper" *: *([0-9]+)'
 TOPIC_TABLES = {"input.vehicle-position": "vehicle_positions", "input.arrival": "stop_arrivals"}
@@ -57,12 +57,7 @@ def replay_load_test(spark: SparkSession, base_dir: str, multiples: tuple[int, .
             typed = spark.read.schema(SCHEMAS[table]).parquet(os.path.join(folder, "topics", topic))
             typed.select(*SCHEMAS[table].names).write.parquet(table_path(base, table))
         queries = jobs.start_analytics(spark, base, every_s=None, max_files_per_trigger=None)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        await_all(queries)
         elapsed = time.perf_counter() - start
 
         size = {table: read_table(spark, base, table).count() for table in ("feed_messages", *TOPIC_TABLES.values())}
