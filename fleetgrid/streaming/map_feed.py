@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from fleetgrid.operators import serving
 from fleetgrid.sources.tables import read_table, stream_table
 from fleetgrid.streaming import jobs
-from fleetgrid.streaming.flows import flow_results
-from fleetgrid.streaming.runner import BatchContext, final_results, job_folder, run_gated
-from fleetgrid.streaming.stops import emergency_stop_results
+from fleetgrid.streaming.keyed import await_all, run_windows
+from fleetgrid.streaming.runner import BatchContext, job_folder, run_gated
 
 MESSAGE = ("topic string, timestamp bigint, place string, count bigint, p50 bigint, p90 bigint, p99 bigint, "
            "veh_type string, lat float, lon float, max_dec float, speed_diff float")
@@ -35,16 +34,13 @@ class Layer:
     job: str  # a name in jobs.LIVE_JOBS
     view: Callable[[DataFrame], DataFrame]
     place: str | None  # the message's name for the place
-    result: str = ""  # the schema of results that windows give
 
 
-CELL_COUNTS = "window_end timestamp, geocell long, vehicle_count long"
 LAYERS = [
-    Layer("analytics.vehicle-distribution", "vehicle-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
-    Layer("analytics.delay-distribution", "delay-distribution", serving.delay_view, "geocell",
-          "window_end timestamp, geocell long, p50 long, p90 long, p99 long"),
+    Layer("analytics.vehicle-distribution", "vehicle-distribution", serving.vehicle_view, "geocell"),
+    Layer("analytics.delay-distribution", "delay-distribution", serving.delay_view, "geocell"),
     Layer("analytics.flow-direction", "flow-direction", serving.flow_view, "edge"),
-    Layer("analytics.final-stop-distribution", "final-stop-distribution", serving.vehicle_view, "geocell", CELL_COUNTS),
+    Layer("analytics.final-stop-distribution", "final-stop-distribution", serving.vehicle_view, "geocell"),
     Layer("analytics.emergency-stop-detection-streaming", "emergency-stop-streaming", stop_view, None),
 ]
 
@@ -91,40 +87,35 @@ def layer_folder(spark: SparkSession, base_dir: str, layer: Layer) -> str:
 def start_map_feed(spark: SparkSession, base_dir: str, every_s: int | None = 5, max_files_per_trigger: int | None = 1) -> list:
     """Start the five analyses together, all writing messages; without `every_s` each ends with the available input.
 
-    Each has its own checkpoint under the feed's job folder, so a restart goes on where it stopped.
+    Each has its own checkpoint under the feed's job folder, so a restart goes on where it stopped. Those on positions
+    stand behind one gate.
     """
     trip_table = read_table(spark, base_dir, "trip_stops")
+    gate = jobs.positions_gate(spark, base_dir, job_folder(spark, "map_feed/positions", os.path.abspath(base_dir)), every_s, max_files_per_trigger)
     queries = []
     for layer in LAYERS:
         write = message_writer(layer, message_folder(spark, base_dir))
+        folder = layer_folder(spark, base_dir, layer)
         if layer.job in jobs.KEYED_JOBS:
-            stream = stream_table(spark, base_dir, "vehicle_positions", max_files_per_trigger)
-            start = jobs.KEYED_JOBS[layer.job][1]
-            queries.append(start(spark, stream, layer_folder(spark, base_dir, layer), every_s=every_s, publish=write))
+            queries.append(jobs.KEYED_JOBS[layer.job][1](spark, gate, folder, every_s=every_s, publish=write))
             continue
         table, _, make_step = jobs.WINDOW_JOBS[layer.job]
-        queries.append(run_gated(
-            spark, stream_table(spark, base_dir, table, max_files_per_trigger), layer_folder(spark, base_dir, layer), make_step(trip_table),
-            wait=False, every_s=every_s, publish=lambda ctx, results, write=write: write(ctx.batch_id, new_results(ctx, results))))
+
+        def publish(ctx: BatchContext, results: DataFrame, write=write) -> None:
+            write(ctx.batch_id, new_results(ctx, results))
+        if table == "vehicle_positions":
+            queries.append(run_windows(spark, gate, folder, make_step(trip_table), publish))
+        else:
+            queries.append(run_gated(spark, stream_table(spark, base_dir, table, max_files_per_trigger), folder, make_step(trip_table),
+                                     wait=False, every_s=every_s, publish=publish))
     return queries
 
 
 def layer_results(spark: SparkSession, base_dir: str, layer: Layer) -> DataFrame:
-    folder = layer_folder(spark, base_dir, layer)
-    if layer.job == "flow-direction":
-        return flow_results(spark, folder)
-    if layer.job == "emergency-stop-streaming":
-        return emergency_stop_results(spark, folder)
-    return final_results(spark, folder, ["window_end"], lambda: layer.result)
+    return jobs.live_results(spark, layer_folder(spark, base_dir, layer), layer.job)
 
 
 def map_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: the five analyses run together to the end of the input; returns their final results as the map's rows."""
-    queries = start_map_feed(spark, base_dir, every_s=None, max_files_per_trigger=None)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    await_all(start_map_feed(spark, base_dir, every_s=None, max_files_per_trigger=None))
     return reduce(DataFrame.unionByName, [map_rows(layer, layer_results(spark, base_dir, layer)) for layer in LAYERS])
