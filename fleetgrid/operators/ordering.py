vehicle_distribution_job: sort narrower rows, and fewer in each task

Symptom: tasks of vehicle_distribution_job spill to disk while they sort positions by arrival, when a task has about 100 MB to work with.
Evidence: on 9.0 million positions with 108 MB a task, 16 of 19 sorting tasks spilled, 208 MB in all; each held up to 546,000 whole rows, with routes and speeds that the job never reads.
Fix: the stream keeps only the columns that the job reads, tasks that sort get a third as many rows, and the latest position per window is found with one shuffle by vehicle and hour instead of two.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 410 -> 320 s, shuffle 1.92 -> 0.85 GB, spill 0.96 -> 0.01 GB, read 3.16 -> 2.43 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 906 -> 638 MB; at 6 GB of input CPU 1338 -> 963 s, shuffle 11.19 -> 4.84 GB, spill 7.65 -> 0.38 GB, read 18.92 -> 14.53 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 973 -> 705 MB; with hot keys, at 1 GB of input CPU 441 -> 326 s, shuffle 1.92 -> 0.85 GB, spill 0.96 -> 0.01 GB, read 3.16 -> 2.43 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 906 -> 638 MB.

@@ -30,6 +30,11 @@ def dealt(df: DataFrame, rows: int, *keys: Column | str, per_task: int | None =
     return df.repartition(max(cores, -(-rows // per_task)), *keys)
 
 
+def dealt_to_sort(df: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
+    """`dealt` for rows that each task sorts. A sort holds all rows of its task in memory, so they are a third as many."""
+    return dealt(df, rows, *keys, per_task=max(1, ROWS_PER_TASK // 3))
+
+
 def join_one(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row (broadcast equi-join)."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
@@ -60,7 +65,7 @@ def with_running_max_before(df: DataFrame, order: str, value: str, out: str, buc
     prefix = per_bucket.withColumn(
         "_before", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
     w = Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    local = dealt(b, rows, "_bucket").withColumn("_local", F.max(value).over(w))
+    local = dealt_to_sort(b, rows, "_bucket").withColumn("_local", F.max(value).over(w))
     # one row per bucket: Spark broadcasts it when its measured size allows
     return (local.join(prefix.select("_bucket", "_before"), "_bucket")
             .withColumn(out, F.greatest("_local", "_before")).drop("_bucket", "_local", "_before"))

@@ -145,7 +145,8 @@ def vehicle_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream job: vehicles per cell in 30 s windows by 5 s, no allowed lateness."""
     from fleetgrid.plans.telemetry import vehicle_distribution
     return _run(spark, base_dir, "vehicle_positions", "vehicle_distribution", vehicle_distribution_step,
-                ["window_end"], lambda: vehicle_distribution(spark, base_dir).schema)
+                ["window_end"], lambda: vehicle_distribution(spark, base_dir).schema,
+                prepare=lambda positions: positions.select("seq", "event_time", "vehicle", "latitude", "longitude"))
 
 
 def delay_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from fleetgrid.operators.ordering import dealt, range_bucket, with_running_max_before
+from fleetgrid.operators.ordering import dealt, dealt_to_sort, range_bucket, with_running_max_before
 from fleetgrid.operators.sequences import DEFAULT_CHUNK_S
 from fleetgrid.operators.windows import pane_start, window_ends_of
 from fleetgrid.session import checkpoint_path
@@ -135,15 +135,16 @@ def latest_in_gated_windows(rows: DataFrame, keys: list[str], value: Column, siz
         *keys, value.alias("value"), F.struct("event_time", "seq").alias("at"), F.unix_seconds(pane_start(F.col("event_time"), slide_s)).alias("pane_s"),
         first_open_end(slide_s, lateness_s, delay_s).alias("open_s"))
     row = row.withColumn("first_end_s", F.greatest(F.col("pane_s") + slide_s, "open_s")).filter(F.col("first_end_s") <= F.col("pane_s") + size_s)
-    row = row.withColumn("hour", F.floor(F.col("pane_s") / DEFAULT_CHUNK_S))
-    latest = dealt(row, count, *keys, "hour").groupBy(*keys, "hour", "pane_s", "first_end_s").agg(
-        F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
-    # a later row matters only within `size_s`, so the first panes of an hour are also copied to the hour before
-    hour = F.col("hour")
+    # a later row matters only within `size_s`, so the first panes of an hour are also copied to the hour before; as
+    # this comes first, one deal by hour serves both steps below
+    hour = F.floor(F.col("pane_s") / DEFAULT_CHUNK_S)
     hours = F.when(F.col("pane_s") - hour * DEFAULT_CHUNK_S < size_s, F.array(hour, hour - 1)).otherwise(F.array(hour))
+    row = row.withColumn("of_hour", F.explode(hours))
+    latest = dealt_to_sort(row, count, *keys, "of_hour").groupBy(*keys, "of_hour", "pane_s", "first_end_s").agg(
+        F.max("at").alias("at"), F.max_by("value", "at").alias("value"))
     later = Window.partitionBy(*keys, "of_hour").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    return (latest.select("*", F.posexplode(hours).alias("copy", "of_hour")).withColumn("next_s", F.min("first_end_s").over(later))
-            .filter(F.col("copy") == 0)
+    return (latest.withColumn("next_s", F.min("first_end_s").over(later))
+            .filter(hour == F.col("of_hour"))
             .withColumn("last_end_s", F.least(F.col("pane_s") + size_s, F.col("next_s") - slide_s))
             .filter("last_end_s >= first_end_s").select(*keys, "value", "first_end_s", "last_end_s"))
 

@@ -38,6 +38,23 @@ def test_rows_for_one_task_stay_and_more_are_dealt(spark):
     assert tasks(ordering.dealt(rows, 1000, "id", per_task=50)) == 20
 
 
+def test_rows_that_a_task_sorts_are_fewer(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 300)
+    rows = spark.range(0, 1000, 1, 1).withColumn("value", F.col("id") % 7)
+    seen = ordering.with_running_max_before(rows, "id", "value", "seen", F.floor(F.col("id") / 10), 1000)
+    sizes = [r["count"] for r in seen.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_vehicles_are_counted_from_narrow_rows_whatever_is_null(spark, many):
+    unknown = positions(spark, [dict(seq=1000 + n, t=3, number=None, operator=None) for n in range(3)])
+    unknown.write.mode("append").parquet(f"{many}/vehicle_positions.parquet")
+    counts = jobs.vehicle_distribution_job(spark, many).groupBy("window_end").agg(F.sum("vehicle_count").alias("n")).collect()
+    assert {r.n for r in counts} == {VEHICLES + 1}  # vehicles without a number are one
+    staged = spark.read.parquet(os.path.join(job_folder(spark, "vehicle_distribution", many), "staged"))
+    assert set(staged.columns) == {"seq", "event_time", "vehicle", "latitude", "longitude", "_seen", "batch_id"}
+
+
 @pytest.mark.parametrize("job, folder", [(jobs.emergency_stop_job, "emergency_stop"), (jobs.emergency_stop_sql_job, "emergency_stop_sql")])
 def test_every_vehicle_of_a_large_batch_is_staged_whole_in_one_of_many_files(spark, many, job, folder):
     assert sorted(r.number for r in job(spark, many).collect()) == list(range(VEHICLES))

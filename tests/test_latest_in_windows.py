@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import positions
+from fleetgrid.operators import ordering
 from fleetgrid.streaming.runner import gated_windows, label_rows, latest_in_gated_windows
 
 SIZE_S, SLIDE_S = 300, 5
@@ -32,3 +33,12 @@ def test_late_rows_and_gaps_give_the_same_latest_rows_as_copies_in_every_window(
 def test_a_vehicle_that_reports_every_second_is_kept_once_in_each_slide(spark):
     rows = labelled(spark, [dict(seq=t, t=t) for t in range(600)])
     assert latest_in_gated_windows(rows, ["number"], F.col("seq"), SIZE_S, SLIDE_S, 0).count() == 600 / SLIDE_S
+
+
+def test_large_tables_are_dealt_once(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 300)
+    times = [(n, n % 3 or None, 3300 + n) for n in range(600)]  # over the turn of an hour; one vehicle has no number
+    rows = label_rows(spark.createDataFrame(times, "seq long, number int, s long").select("seq", "number", F.timestamp_seconds("s").alias("event_time")), None)
+    few, many = (latest_in_gated_windows(rows, ["number"], F.col("seq"), SIZE_S, SLIDE_S, 0, count=count) for count in (0, 600))
+    assert many._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(number") == 1
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
