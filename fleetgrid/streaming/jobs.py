emergency_stop_job: keep less of each position while it is sorted

Symptom: tasks of emergency_stop_job spill to disk while they sort positions, first by arrival and then by vehicle for the state, when a task has about 100 MB to work with.
Evidence: on 9.0 million positions with 108 MB a task, 16 of 19 tasks spilled while they sorted by arrival, 208 MB in all, and the largest sort for the state held 98 MB. With 30 million positions that second sort spilled too, 756 MB before that run was ended.
Fix: routes, headings and ingestion times are not read, late positions are dropped before the shuffle to the state, and the vehicle's type travels once for many positions instead of with each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 571 -> 406 s, shuffle 3.91 -> 2.09 GB, spill 0.88 -> 0.14 GB, read 2.93 -> 2.41 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 906 -> 705 MB; at 6 GB of input CPU 2244 -> 1152 s, shuffle 23.04 -> 11.91 GB, spill 14.01 -> 3.10 GB, read 17.44 -> 14.33 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1812 -> 1644 MB; with hot keys, at 1 GB of input CPU 604 -> 367 s, shuffle 3.91 -> 2.09 GB, spill 0.96 -> 0.07 GB, read 2.93 -> 2.41 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 906 -> 705 MB.

@@ -184,7 +184,8 @@ def flow_direction_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _emergency_stops(spark: SparkSession, base_dir: str, job: str, strict: bool) -> DataFrame:
     folder = job_folder(spark, job, os.path.abspath(base_dir))
-    start_emergency_stops(spark, stream_table(spark, base_dir, "vehicle_positions"), folder, strict=strict).awaitTermination()
+    stream = stream_table(spark, base_dir, "vehicle_positions").drop("ingestion_time", "route", "heading")
+    start_emergency_stops(spark, stream, folder, strict=strict).awaitTermination()
     return emergency_stop_results(spark, folder)
 
 

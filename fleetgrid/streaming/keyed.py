@@ -15,7 +15,7 @@ because a row that came later belongs before it. What remains is the result.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -90,7 +90,7 @@ def packed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.mapInArrow(pack, schema)
 
 
-def unpacked(rows: Iterator[pd.DataFrame], fields: list[str]) -> list[np.ndarray]:
+def unpacked(rows: Iterable[pd.DataFrame], fields: list[str]) -> list[np.ndarray]:
     """These columns of a key's rows, from `packed` ones."""
     frames = list(rows)
     return [np.concatenate([values for frame in frames for values in frame[field]]) for field in fields]

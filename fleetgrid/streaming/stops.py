@@ -74,10 +74,11 @@ class EmergencyStopMatcher(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         settled, waiting, reported = self.state.get() if self.state.exists() else (-(1 << 62), [], [])
         known = {row[1]: tuple(row) for row in waiting}
-        seen, *values = unpacked(rows, ["seen_ms", *self.FIELDS])
-        settled = max(settled, int(max(seen.max(), values[0].max())) - self.delay_ms)
-        in_time = values[0] >= seen - self.delay_ms
-        for row in zip(*(value[in_time].tolist() for value in values)):
+        frames = list(rows)
+        values = unpacked(frames, self.FIELDS[:-1])
+        kinds = [None if pd.isna(kind) else kind for frame in frames for kind, times in zip(frame["vehicle_type"], frame["ms"]) for _ in times]
+        settled = max(settled, int(values[0].max()) - self.delay_ms)
+        for row in zip(*(value.tolist() for value in values), kinds):
             known.setdefault(row[1], row)
         ordered = sorted(known.values(), key=itemgetter(0, 1))
         final, open_, keep = self.matches(ordered, settled)
@@ -95,11 +96,14 @@ class EmergencyStopMatcher(StatefulProcessor):
 def start_emergency_stops(spark: SparkSession, stream: DataFrame | Gate, folder: str, strict: bool = False, every_s: int | None = None,
                           publish: Callable[[int, DataFrame], None] | None = None) -> Chain:
     """Start the job that finds emergency stops; `publish` gets those that are new in a batch."""
+    matcher = EmergencyStopMatcher(strict)
+
     def narrow(rows: DataFrame) -> DataFrame:
-        return packed(rows.select(
+        # all rows that wait for a part of the state are sorted in one task: late ones stay out, and a vehicle's type is not repeated for each
+        in_time = F.col("_seen").isNull() | (F.unix_millis("event_time") >= F.unix_millis("_seen") - matcher.delay_ms)
+        return packed(rows.filter(F.col("event_time").isNotNull() & in_time).select(
             *[key.alias(name) for name, key in vehicle_keys().items()], F.unix_millis("event_time").alias("ms"),
-            "seq", "speed", "acceleration", "latitude", "longitude", F.col("vehicle.type").alias("vehicle_type"),
-            F.coalesce(F.unix_millis("_seen"), F.lit(-(1 << 62))).alias("seen_ms")), list(vehicle_keys()))
+            "seq", "speed", "acceleration", "latitude", "longitude", F.col("vehicle.type").alias("vehicle_type")), [*vehicle_keys(), "vehicle_type"])
 
     def timed(changes: DataFrame) -> DataFrame:
         return changes.select(
@@ -109,7 +113,7 @@ def start_emergency_stops(spark: SparkSession, stream: DataFrame | Gate, folder:
     def new_stops(batch_id: int, changes: DataFrame) -> None:
         publish(batch_id, changes.filter("change > 0").drop("change"))
 
-    return run_keyed(spark, stream, folder, vehicle_keys(), narrow, EmergencyStopMatcher(strict), STOP.replace("event_time timestamp", "ms long") + ", change int",
+    return run_keyed(spark, stream, folder, vehicle_keys(), narrow, matcher, STOP.replace("event_time timestamp", "ms long") + ", change int",
                      timed, every_s, publish and new_stops)
 
 

@@ -10,7 +10,7 @@ from fleetgrid.operators import ordering
 from fleetgrid.operators.trips import cache_lookups
 from fleetgrid.plans import telemetry
 from fleetgrid.sources.tables import FEED_MESSAGES, RECORDINGS, TRIP_STOPS, read_table
-from fleetgrid.streaming import jobs
+from fleetgrid.streaming import jobs, keyed, stops
 from fleetgrid.streaming.keyed import state_partitions
 from fleetgrid.streaming.runner import job_folder
 from test_many_batches import HEADER, append, message
@@ -63,6 +63,19 @@ def test_every_vehicle_of_a_large_batch_is_staged_whole_in_one_of_many_files(spa
     assert {r["count"] for r in files} == {1} and staged.select("file").distinct().count() > 8
 
 
+def test_rows_wait_for_the_state_without_what_it_does_not_need(spark, tmp_path, monkeypatch):
+    waiting = []
+    monkeypatch.setattr(stops, "packed", lambda rows, keys: waiting.append((rows.columns, keys)) or keyed.packed(rows, keys))
+    braking = [dict(seq=10 * t + number, t=t, number=number, type=kind, speed=speed, acc=acc)
+               for number, kind in ((1, "BUS"), (2, None)) for t, speed, acc in BRAKING]
+    late = [dict(seq=90, t=-60, number=1), dict(seq=91, t=-60, number=3)]
+    positions(spark, braking + late).write.parquet(str(tmp_path / "vehicle_positions.parquet"))
+    found = jobs.emergency_stop_job(spark, str(tmp_path)).collect()
+    assert {(r.number, r.vehicle_type) for r in found} == {(1, "BUS"), (2, None)} and len(found) == 2
+    assert waiting == [(["operator", "number", "ms", "seq", "speed", "acceleration", "latitude", "longitude", "vehicle_type"],
+                        ["operator", "number", "vehicle_type"])]
+
+
 def test_state_has_more_partitions_when_many_rows_wait(spark):
     assert state_partitions(spark, 0) == 4
     assert state_partitions(spark, 200_000_000) == 100
