@@ -89,9 +89,12 @@ def vehicle_distribution_step(ctx: BatchContext, size_s=30, slide_s=5, lateness_
 
 def delay_distribution_step(ctx: BatchContext, size_s=300, slide_s=5, lateness_s=5) -> DataFrame:
     rows, in_range = _touched(ctx, size_s, lateness_s)
+    arrivals = rows.count()
     rows = (rows.filter(F.col("scheduled_arrival").isNotNull()).dropDuplicates(["seq"])
             .select("event_time", "_seen", geocell("latitude", "longitude").alias("geocell"),
                     delay_minutes("event_time", "scheduled_arrival").alias("delay")))
+    # a task counts the copies of its rows for all their windows in memory, so copies decide how many rows it gets
+    rows = dealt(rows, arrivals * (size_s // slide_s), "geocell", F.date_trunc("hour", "event_time"))
     windows = gated_windows(rows, size_s, slide_s, lateness_s).filter(in_range)
     hist = windows.groupBy("window_end", "geocell", "delay").agg(F.count(F.lit(1)).alias("n"))
     grouped = hist.groupBy("window_end", "geocell").agg(

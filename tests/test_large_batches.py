@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import positions
+from builders import arrivals, at, positions
 from fleetgrid.operators import ordering
 from fleetgrid.operators.trips import cache_lookups
 from fleetgrid.plans import telemetry
@@ -76,6 +76,17 @@ def test_rows_wait_for_the_state_without_what_it_does_not_need(spark, tmp_path,
                         ["operator", "number", "vehicle_type"])]
 
 
+def test_arrivals_are_dealt_by_the_windows_they_are_copied_to(spark, tmp_path, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(jobs, "dealt", lambda df, rows, *keys: dealt.append(ordering.dealt(df, rows, *keys)) or dealt[-1])
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
+    rows = [dict(seq=n, t=n, lat=60.1 + n % 20 / 100, scheduled=at(0) if n else None) for n in range(41)]
+    arrivals(spark, rows + rows[:5]).coalesce(1).write.parquet(str(tmp_path / "stop_arrivals.parquet"))
+    found = jobs.delay_distribution_job(spark, str(tmp_path))
+    assert dealt[0].rdd.getNumPartitions() == 28  # 46 arrivals in 60 windows each
+    assert found.groupBy("window_end").count().count() == 68 and found.filter("p50 is null").isEmpty()
+
+
 def test_state_has_more_partitions_when_many_rows_wait(spark):
     assert state_partitions(spark, 0) == 4
     assert state_partitions(spark, 200_000_000) == 100
